@@ -44,7 +44,9 @@ def to_epoch_seconds(ts: Column | str) -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The timestamp at so many epoch seconds, to the nearest microsecond."""
-    return F.timestamp_micros((seconds.try_cast("decimal(18,6)") * SECOND).cast("bigint"))
+    # Scaling only the fraction keeps the digits that a double of this size would lose.
+    whole = F.floor(seconds).cast("bigint")
+    return F.timestamp_micros(whole * SECOND + F.rint((seconds - whole) * SECOND).cast("bigint"))
 
 
 def plausible_time(seconds: Column) -> Column:

@@ -13,19 +13,13 @@ from cardwatch.sources.tables import replace_table
 
 
 def write_user_dashboards(
-    messages: DataFrame,
-    users: DataFrame,
-    output: str,
-    user_id: int | None = None,
-    capacity: int = DASHBOARD_POINTS,
+    messages: DataFrame, users: DataFrame, output: str, capacity: int = DASHBOARD_POINTS
 ) -> DataFrame:
-    """Pool the latest payments of the cards in each user's list, for one user or all.
+    """Pool the latest payments of the cards in the list of each given user, be it one or all.
 
     Writes `series` and `card_activity` per listed card, `heat_points` and `summary` per user, and
     `unreadable_lists` for the users who get no dashboard. Returns the summary.
     """
-    if user_id is not None:
-        users = users.where(F.col("user_id") == user_id)
     replace_table(users.where(F.isnull("cards")).select("user_id"), f"{output}/unreadable_lists")
     users = users.dropna(subset="cards")
     listed = listed_cards(users)

@@ -24,7 +24,8 @@ def card_usage(payments: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
 
 def train_segments(usage: DataFrame, n_segments: int = 6) -> PipelineModel:
     """A pipeline that holds the scaling and the k-means centres, and adds `segment` to usage."""
-    if usage.isEmpty():
+    if len(usage.drop("card_id").distinct().take(2)) < 2:
+        # Spark's k-means fails unless there are two different points.
         return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")])
     stages = [
         SQLTransformer(statement=_LOGARITHMS),

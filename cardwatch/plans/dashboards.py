@@ -64,7 +64,10 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that the sender labelled anomalous."""
-    return DataFolder(spark, data_dir).valid_payments().where("anomaly").drop("user_id", "anomaly")
+    anomalies = DataFolder(spark, data_dir).valid_payments().where("anomaly")
+    return anomalies.select(
+        "seq", "card_id", "ts", "value", "available_limit", "latitude", "longitude", "anomaly_type"
+    )
 
 
 def card_series(spark: SparkSession, data_dir: str) -> DataFrame:

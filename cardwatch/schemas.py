@@ -6,7 +6,7 @@ PAYMENTS = (
     "anomaly BOOLEAN, anomaly_type STRING"
 )
 TOPIC_MESSAGES = "msg_seq BIGINT, topic STRING, appended_at TIMESTAMP, payload STRING"
-PROFILE_STORE = "store_key STRING, entries MAP<STRING, STRING>"
+PROFILE_STORE = "store_key STRING, entries MAP<STRING,STRING>"
 CARD_PROFILES = (
     "card_id BIGINT, user_id BIGINT, avg_value DOUBLE, std_dev DOUBLE, credit_limit DOUBLE, "
     "available_limit DOUBLE, last_lat DOUBLE, last_lon DOUBLE, last_ts TIMESTAMP, "

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cardwatch import schemas
@@ -15,12 +16,20 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def without_nulls(result: DataFrame) -> list[dict]:
+    return [{k: v for k, v in row.items() if v is not None} for row in rows_of(result)]
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     """What DuckDB returns for SQL over a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
         for table in schemas.TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return database.sql(sql).to_arrow_table().to_pylist()
 
 
