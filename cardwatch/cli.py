@@ -16,7 +16,7 @@ from cardwatch.session import build_session
 from cardwatch.sources import kafka, profile_hashes
 from cardwatch.sources.tables import read_files, stream_files
 from cardwatch.streaming import dashboards
-from cardwatch.streaming.detection import detect_in_messages
+from cardwatch.streaming.detection import detect_in_messages, hand_over_archive
 from cardwatch.streaming.runner import StreamJob
 from cardwatch.thresholds import Thresholds
 
@@ -51,7 +51,7 @@ def _initialize(spark: SparkSession, args: Arguments) -> None:
 
 
 def _open_cards(spark: SparkSession, args: Arguments) -> None:
-    """Write the next profile store, with newly opened cards added."""
+    """Add newly opened cards to the profiles, and write the store."""
     profile_store.open_cards(
         read_files(spark, args.profiles, schemas.CARD_PROFILES),
         read_files(spark, args.users, schemas.USER_PROFILES),
@@ -68,8 +68,7 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Run all rules over the archive and write the alarm table."""
     payments = read_files(spark, args.payments, schemas.PAYMENTS)
-    profiles = read_files(spark, args.profiles, schemas.CARD_PROFILES)
-    archive.backfill(payments, profiles, args.output, Thresholds(**dict(args.set)))
+    archive.backfill(payments, _card_profiles(spark, args), args.output, _limits(args))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -80,23 +79,25 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
         kafka.send(kafka.payment_records(messages), args.kafka)
 
 
+def _hand_over(spark: SparkSession, args: Arguments) -> None:
+    """Save the rules' memory at the end of the archive, for detect to carry on from."""
+    payments = read_files(spark, args.payments, schemas.PAYMENTS)
+    hand_over_archive(payments, _card_profiles(spark, args), args.restart, _limits(args))
+
+
 def _detect(spark: SparkSession, args: Arguments) -> None:
     """Run all rules over the message stream and publish alarms."""
-    if args.profile_store:
-        profiles = profile_hashes.card_profiles(_hashes(spark, args))
-    else:
-        profiles = read_files(spark, args.profiles, schemas.CARD_PROFILES)
-    limits, memory = Thresholds(**dict(args.set)), None
-    if args.after_archive:
-        archived = read_files(spark, args.after_archive, schemas.PAYMENTS)
-        memory = archive.memory_for_going_live(archived, profiles, limits)
 
     def to_kafka(alarms: DataFrame) -> None:
         kafka.send(kafka.alarm_records(alarms), args.kafka)
 
-    messages = _message_stream(spark, args, [schemas.TRANSACTIONS_TOPIC])
-    forward = to_kafka if args.kafka else None
-    live = detect_in_messages(messages, profiles, _stream_job(args), limits, memory, forward)
+    live = detect_in_messages(
+        _message_stream(spark, args, [schemas.TRANSACTIONS_TOPIC]),
+        _card_profiles(spark, args),
+        _stream_job(args),
+        _limits(args),
+        forward=to_kafka if args.kafka else None,
+    )
     live.query.awaitTermination()
 
 
@@ -140,6 +141,16 @@ def _hashes(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_files(spark, args.profile_store, schemas.PROFILE_STORE)
 
 
+def _card_profiles(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.profile_store:
+        return profile_hashes.card_profiles(_hashes(spark, args))
+    return read_files(spark, args.profiles, schemas.CARD_PROFILES)
+
+
+def _limits(args: Arguments) -> Thresholds:
+    return Thresholds(**dict(args.set))
+
+
 def _user_with_cards(spark: SparkSession, args: Arguments) -> DataFrame:
     users = profile_hashes.user_profiles(_hashes(spark, args))
     user = users.where(F.col("user_id") == args.user).dropna(subset="cards")
@@ -181,19 +192,14 @@ def _parser() -> argparse.ArgumentParser:
     initialize.add_argument("--force", action="store_true", help="replace an existing store")
     command("open-cards", _open_cards, "profiles", "users", "applications", "output")
     command("validate", _validate, "payments", "output")
-    _add_thresholds(command("backfill", _backfill, "payments", "profiles", "output"))
+    _add_rule_options(command("backfill", _backfill, "payments", "output"))
     publish = command("publish", _publish, "payments", "output")
     publish.add_argument("--kafka", metavar="SERVERS", help="also send the messages to Kafka")
 
+    _add_rule_options(command("hand-over", _hand_over, "payments", "restart"))
     detect = command("detect", _detect, "output", "restart")
     _add_stream_options(detect)
-    _add_thresholds(detect)
-    start = detect.add_mutually_exclusive_group(required=True)
-    for location in ("profiles", "profile-store"):
-        start.add_argument(f"--{location}", help=_LOCATIONS[location])
-    detect.add_argument(
-        "--after-archive", metavar="PAYMENTS", help="on the first start, carry on from this archive"
-    )
+    _add_rule_options(detect)
 
     dashboard = command("dashboard", _dashboard, "profile-store", "output", "restart")
     _add_stream_options(dashboard)
@@ -211,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_thresholds(options: argparse.ArgumentParser) -> None:
+def _add_rule_options(options: argparse.ArgumentParser) -> None:
+    start = options.add_mutually_exclusive_group(required=True)
+    for location in ("profiles", "profile-store"):
+        start.add_argument(f"--{location}", help=_LOCATIONS[location])
     options.add_argument(
         "--set",
         action="append",

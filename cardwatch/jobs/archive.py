@@ -1,14 +1,12 @@
 """Jobs over the payment archive: cleaning it, raising its alarms and publishing both."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.functions.times import utc_date
 from cardwatch.operators.detection import Detector, Memory
 from cardwatch.operators.validation import invalid_payments, valid_payments
 from cardwatch.sources import encoding
-from cardwatch.sources.decoding import with_log_position
 from cardwatch.sources.tables import replace_table
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -35,20 +33,8 @@ def backfill(
     return replace_table(table, f"{output}/alarms", partition_by="alarm_date")
 
 
-def memory_for_going_live(
-    payments: DataFrame, profiles: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
-) -> Memory:
-    """The rules' memory at the end of the archive, from which a message stream can carry on."""
-    start = Memory.from_profiles(profiles)
-    # A live payment's position is a message and an item; an archived one becomes item 0.
-    positioned = valid_payments(payments).withColumns({"msg_seq": F.col("seq"), "item_pos": F.lit(0)})
-    end = Detector.of(limits=limits).memory_after(with_log_position(positioned), start, "msg_seq")
-    never_paid = start.cards.join(positioned.select("card_id").distinct(), "card_id", "anti")
-    return Memory(end.cards.unionByName(never_paid, allowMissingColumns=True), end.users)
-
-
 def publish_payments(payments: DataFrame, output: str) -> DataFrame:
-    """Write and return the valid payments as the message log `messages`, which detection can read."""
+    """Write and return the valid payments as the log `messages`, which detection can read."""
     messages = encoding.payment_messages(valid_payments(payments))
     return replace_table(messages, f"{output}/messages")
 

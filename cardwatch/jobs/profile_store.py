@@ -9,8 +9,8 @@ from cardwatch import schemas
 from cardwatch.operators import applications as opening
 from cardwatch.operators import profiles
 from cardwatch.operators.validation import valid_payments
-from cardwatch.sources import folders
-from cardwatch.sources.tables import read_files, replace_table
+from cardwatch.sources import folders, profile_hashes
+from cardwatch.sources.tables import read_files, replace_table, table_exists
 
 _log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def initialize_store(
     An existing store is left alone unless `force` is set, which replaces all of it. The counters
     are written last, so a first attempt that failed halfway does not count as a store.
     """
-    if folders.is_written(users.sparkSession, f"{store}/counters") and not force:
+    if table_exists(users.sparkSession, f"{store}/counters") and not force:
         _log.warning("A profile store exists at %s; it is kept, since force is not set.", store)
         return False
     cards = opening.new_cards(opening.screened(applications, users))
@@ -45,10 +45,10 @@ def read_counters(spark: SparkSession, store: str) -> dict[str, int]:
 def open_cards(
     cards: DataFrame, users: DataFrame, applications: DataFrame, store: str
 ) -> DataFrame:
-    """Write the next store, with the accepted applications added; return its cards with `is_new`.
+    """Store the cards and users with the accepted applications added; return the cards.
 
-    The others go to the table `refused_applications`. A card that exists is refused, so merging the
-    same applications into the result adds nothing.
+    New cards have `is_new` set, and the other applications go to the table `refused_applications`.
+    A card that exists is refused, so merging the same applications again adds nothing.
     """
     screened = opening.screened(applications, users, cards)
     replace_table(opening.refused(screened), f"{store}/refused_applications")
@@ -75,7 +75,7 @@ def apply_payments(cards: DataFrame, payments: DataFrame, output: str) -> DataFr
     included = [
         int(name.removeprefix("through_"))
         for name in folders.child_names(spark, output)
-        if name.startswith("through_") and folders.is_written(spark, f"{output}/{name}")
+        if name.startswith("through_") and table_exists(spark, f"{output}/{name}")
     ]
     if included:
         cards = read_files(spark, f"{output}/through_{max(included)}", schemas.CARD_PROFILES)
@@ -91,6 +91,11 @@ def refit_cards(cards: DataFrame, payments: DataFrame, output: str) -> DataFrame
     return replace_table(refitted, f"{output}/refitted_cards")
 
 
+def export_hashes(cards: DataFrame, users: DataFrame, output: str) -> DataFrame:
+    """Write and return the table `hashes`, for services that look profiles up by key."""
+    return replace_table(profile_hashes.as_hashes(cards, users), f"{output}/hashes")
+
+
 def _write_users_and_counters(cards: DataFrame, users: DataFrame, store: str) -> None:
     users = replace_table(users, f"{store}/users")
     replace_table(profiles.profile_counts(cards, users), f"{store}/counters")

@@ -3,26 +3,25 @@
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.models import classifiers, features, segments
 from cardwatch.operators.detection import Memory
 from cardwatch.operators.validation import valid_payments
 from cardwatch.sources.folders import checkpointed
-from cardwatch.sources.tables import replace_table
-
-
-def model_path(output: str) -> str:
-    return f"{output}/model"
+from cardwatch.sources.tables import next_version, replace_table
 
 
 def score_anomalies(
     payments: DataFrame, profiles: DataFrame, cutoff: datetime, output: str
 ) -> DataFrame:
-    """Train before the cutoff and score from then on; write `scores`, returned, and `quality`."""
+    """Train before the cutoff and score the payments from then on.
+
+    Writes and returns the table `scores`, with their `quality` beside it.
+    """
     past, future = _split(payments, profiles, cutoff)
-    model = _saved(classifiers.train_anomaly_model(past), output)
+    model = PipelineModel.load(_save(classifiers.train_anomaly_model(past), output))
     scored = classifiers.with_score(future, model).select("seq", "card_id", "anomaly", "score")
     scores = replace_table(scored, f"{output}/scores")
     replace_table(classifiers.score_quality(scores), f"{output}/quality")
@@ -32,9 +31,12 @@ def score_anomalies(
 def name_scenarios(
     payments: DataFrame, profiles: DataFrame, cutoff: datetime, output: str
 ) -> DataFrame:
-    """Train before the cutoff and name later anomalies; write `scenarios`, returned, and `confusion`."""
+    """Train before the cutoff and name the anomalies from then on.
+
+    Writes and returns the table `scenarios`, with their `confusion` beside it.
+    """
     past, future = _split(payments, profiles, cutoff)
-    model = _saved(classifiers.train_scenario_model(past), output)
+    model = PipelineModel.load(_save(classifiers.train_scenario_model(past), output))
     named = classifiers.with_predicted_scenario(future.where("anomaly"), model)
     named = named.select("seq", "card_id", "scenario", "predicted")
     scenarios = replace_table(named, f"{output}/scenarios")
@@ -42,28 +44,30 @@ def name_scenarios(
     return scenarios
 
 
-def train_for_stream(payments: DataFrame, output: str) -> Memory:
-    """Train on the whole archive; return the feature memory that live scoring starts from."""
+def train_for_stream(payments: DataFrame, output: str) -> tuple[str, Memory]:
+    """Train on the whole archive; return the model's path and the feature memory at its end."""
     featured, memory = features.with_features(valid_payments(payments))
-    classifiers.train_anomaly_model(featured).write().overwrite().save(model_path(output))
-    return memory
+    return _save(classifiers.train_anomaly_model(featured), output), memory
 
 
 def segment_cards(payments: DataFrame, output: str) -> DataFrame:
     """Cluster the cards; write and return `segments`, their usage with a `segment` number."""
     usage = checkpointed(segments.card_usage(valid_payments(payments)))
-    model = _saved(segments.train_segments(usage), output)
+    model = PipelineModel.load(_save(segments.train_segments(usage), output))
     segmented = model.transform(usage).select(*usage.columns, "segment")
     return replace_table(segmented, f"{output}/segments")
 
 
-def _split(payments: DataFrame, profiles: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+def _split(
+    payments: DataFrame, profiles: DataFrame, cutoff: datetime
+) -> tuple[DataFrame, DataFrame]:
     start = features.memory_from_profiles(profiles)
     featured, _ = features.with_features(valid_payments(payments), start)
     is_past = F.col("ts") < F.lit(cutoff)
     return featured.where(is_past), featured.where(~is_past)
 
 
-def _saved(model: PipelineModel, output: str) -> PipelineModel:
-    model.write().overwrite().save(model_path(output))
-    return PipelineModel.load(model_path(output))
+def _save(model: PipelineModel, output: str) -> str:
+    path = next_version(SparkSession.active(), f"{output}/model")
+    model.save(path)
+    return path

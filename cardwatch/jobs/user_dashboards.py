@@ -26,9 +26,8 @@ def write_user_dashboards(
 
     marks = summaries.label_marks()
     cards = Timelines.of(checkpointed(live_payments(messages)), "card_id")
-    points = summaries.most_recent(cards, capacity).withColumns(marks).select(
-        "card_id", "seq", "ts", "value", "available_limit", "latitude", "longitude", "anomaly", *marks
-    )
+    points = summaries.most_recent(cards, capacity).withColumns(marks)
+    points = points.select("card_id", "seq", *summaries.POINT_FIELDS, *marks)
     series = replace_table(points.join(listed, "card_id", "semi"), f"{output}/series")
     activity = replace_table(summaries.activity(series), f"{output}/card_activity")
     pooled = series.join(listed, "card_id").select("user_id", "latitude", "longitude")

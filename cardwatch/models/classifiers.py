@@ -61,7 +61,8 @@ def score_quality(scored: DataFrame) -> DataFrame:
 
 def train_scenario_model(featured: DataFrame) -> PipelineModel:
     """Learn from the labelled anomalies which fraud scenario a payment belongs to."""
-    named = featured.where(is_anomaly()).withColumn("scenario", scenario()).dropna(subset="scenario")
+    named = featured.withColumn("scenario", scenario())
+    named = named.where(is_anomaly() & F.isnotnull("scenario"))
     by_frequency = named.groupBy("scenario").count().orderBy(F.desc("count"), "scenario")
     names = [row.scenario for row in by_frequency.take(_MAX_SCENARIOS)]
     if not names:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import running
 from cardwatch.operators.timelines import Timelines
+from cardwatch.sources.folders import checkpointed
 
 # The features that are scored, and the size up to which each counts as about zero.
 _SIGNAL_UNITS = {
@@ -28,8 +29,9 @@ _N_BINS = 2 * _BINS_PER_SIGN + 2
 
 def outlier_scores(featured: DataFrame, top_percent: int = 1) -> DataFrame:
     """Each payment's `score`, and `is_top` for the highest so many percent, ties to the earlier."""
-    bins = F.array(*(_bin(F.col(name) / unit) for name, unit in _SIGNAL_UNITS.items()))
-    binned = featured.select("seq", "card_id", bins.alias("bins"))
+    signals = F.array(*(F.col(name) / unit for name, unit in _SIGNAL_UNITS.items()))
+    bins = F.transform(signals, _bin).alias("bins")
+    binned = checkpointed(featured.select("seq", "card_id", bins))
     histogram = binned.select(F.posexplode("bins")).groupBy("pos", "col").count().collect()
     n_payments = sum(count for signal, _, count in histogram if signal == 0)
     surprise = [[0.0] * _N_BINS for _ in _SIGNAL_UNITS]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-_LOGARITHMS = (
-    "SELECT *, ln(n_payments) AS log_payments, log1p(mean_amount) AS log_amount FROM __THIS__"
-)
+# Absurd amounts can add up to infinity, which would spoil the scaling for all cards.
+_LOGARITHMS = """
+    SELECT *, ln(n_payments) AS log_payments, log1p(least(mean_amount, 1e308)) AS log_amount
+    FROM __THIS__
+"""
 
 
 def card_usage(payments: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

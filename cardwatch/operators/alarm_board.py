@@ -18,17 +18,8 @@ from cardwatch.operators.matching import MATCH_REACH
 from cardwatch.operators.summaries import DASHBOARD_POINTS
 from cardwatch.operators.timelines import Timelines
 
-_EVENT_FIELDS = {
-    "is_alarm": "BOOLEAN",
-    "micros": "BIGINT",
-    "msg_seq": "BIGINT",
-    "item_pos": "INT",
-    "value": "DOUBLE",
-    "available_limit": "DOUBLE",
-    "alarm_type": "STRING",
-}
+_FIELDS = ("is_alarm", "micros", "msg_seq", "item_pos", "value", "available_limit", "alarm_type")
 _IS_ALARM, _MICROS = 0, 1
-_STATE_TYPE = "ARRAY<STRUCT<" + ", ".join(map(": ".join, _EVENT_FIELDS.items())) + ">>"
 
 # A segment of a busy card is this many times the board's capacity, so that even alarms, which are
 # far rarer than payments, normally replace the whole board within it.
@@ -52,10 +43,10 @@ def updated_boards(
         F.unix_micros("alarm_time").alias("micros"),
     )
     events = paid.unionByName(alarmed, allowMissingColumns=True).select(
-        "card_id", F.struct("msg_seq", "item_pos").alias("seq"), *_EVENT_FIELDS
+        "card_id", F.struct("msg_seq", "item_pos").alias("seq"), *_FIELDS
     )
     cards = Timelines.of(events, "card_id", min_segment_rows=_BOARDS_PER_SEGMENT * capacity)
-    spec = state_machine.MachineSpec(partial(_Board, capacity), tuple(_EVENT_FIELDS), _STATE_TYPE)
+    spec = state_machine.MachineSpec(partial(_Board, capacity), _FIELDS)
     return state_machine.final_states(state_machine.run_machine(cards, spec, boards), "card_id")
 
 
@@ -113,10 +104,10 @@ class _Held:
 class _Board:
     """One card's held events. The last field of a payment is the type of alarm that marks it."""
 
-    def __init__(self, capacity: int, saved: list[dict] | None):
+    def __init__(self, capacity: int, events: list[tuple]):
         self.payments, self.alarms = _Held(capacity), _Held(capacity)
-        for event in saved or ():
-            (self.alarms if event["is_alarm"] else self.payments).add(tuple(event.values()))
+        for event in events:
+            (self.alarms if event[_IS_ALARM] else self.payments).add(event)
 
     def step(self, event: tuple) -> None:
         if event[_IS_ALARM]:

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.skew import salted_join
+
 # A new card's expected deviation, as a share of its expected payment.
 INITIAL_DEVIATION_SHARE = 0.2
 
 
-def screened(applications: DataFrame, users: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+def screened(
+    applications: DataFrame, users: DataFrame, cards: DataFrame | None = None
+) -> DataFrame:
     """Each application once, with its holder's place and, if it is refused, the `reason`.
 
     `cards` are the cards that exist already.
     """
     holders = users.select("user_id", "last_lat", "last_lon", F.lit(True).alias("user_exists"))
-    checked = applications.distinct().join(holders, "user_id", "left")
+    checked = salted_join(applications.distinct(), holders, "user_id", "left", "application_seq")
     reason = F.when(F.isnull("card_id"), "no_card_id").when(F.isnull("user_exists"), "unknown_user")
     if cards is not None:
         taken = cards.select("card_id", F.lit(True).alias("card_exists"))
-        checked = checked.join(taken, "card_id", "left")
+        checked = salted_join(checked, taken, "card_id", "left", "application_seq")
         reason = reason.when(F.col("card_exists"), "card_exists")
     return checked.select(*applications.columns, "last_lat", "last_lon", reason.alias("reason"))
 

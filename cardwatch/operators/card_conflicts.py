@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import geo
+from cardwatch.functions.planning import computed_once
 from cardwatch.functions.times import SECOND, period_number, seconds_between
 from cardwatch.sources.folders import checkpointed
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -49,7 +50,7 @@ def card_conflicts(
     n_hits = F.aggregate("hits.copies", F.lit(0).cast("bigint"), lambda a, b: a + b)
     return (
         probes.join(chunks, [*_FRAME, "chunk"])
-        .withColumn("hits", F.explode(F.array(hits)))
+        .withColumn("hits", computed_once(hits))
         .where(F.size("hits") > 0)
         .groupBy("seq", "user_id", "card_id", "ts", "latitude", "longitude")
         .agg(F.sum(n_hits).alias("n_conflicts"), F.min(F.array_min("hits")).alias("other"))
@@ -67,7 +68,7 @@ def card_conflicts(
 
 
 def _contested(payments: DataFrame, period_seconds: int) -> DataFrame:
-    """The payments of every frame, a period and the one before it, in which a user has two cards."""
+    """The payments of each frame, a period and the one before, in which a user used two cards."""
     framed = payments.select(
         "seq",
         "user_id",

@@ -126,10 +126,11 @@ def order_effects(
     payments: DataFrame, memory: Memory, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The flags raised only in arrival order or only in event-time order, as `found_in` says."""
-    depends_on_order = [name for name in schemas.ALARM_TYPES if name not in schemas.THRESHOLD_ALARMS]
+    depends_on_order = sorted(set(schemas.ALARM_TYPES) - set(schemas.THRESHOLD_ALARMS))
     detector = Detector.of(depends_on_order, limits)
     as_arrived = detector.alarms(payments, memory)
-    as_made = detector.alarms(payments.withColumn("moment", F.struct("ts", "seq")), memory, "moment")
+    timed = payments.withColumn("moment", F.struct("ts", "seq"))
+    as_made = detector.alarms(timed, memory, order="moment")
     flag = ["payment_seq", "alarm_type", "card_id"]
     return (
         as_arrived.select(*flag, F.lit(True).alias("on_arrival"))

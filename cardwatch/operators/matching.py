@@ -30,7 +30,11 @@ def candidates(alarms: DataFrame, payments: DataFrame) -> DataFrame:
     )
     instants = (
         payments.groupBy("card_id", "ts")
-        .agg(F.count("*").alias("n"), F.min("seq").alias("seq"), F.min_by("value", "seq").alias("value"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("seq").alias("seq"),
+            F.min_by("value", "seq").alias("value"),
+        )
         .withColumn("micros", F.unix_micros("ts"))
         .withColumn("bucket", bucket)
         .join(edges, ["card_id", "bucket"], "semi")
@@ -65,7 +69,7 @@ def unmatched_alarms(alarms: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def alarm_timeline(payments: DataFrame, alarms: DataFrame) -> DataFrame:
-    """Every payment with the alarms that mark it. An alarm marks its first match, not its nearest."""
+    """Every payment with the alarms that mark it. Each marks its first match, not its nearest."""
     per_type = alarms.groupBy(*_ALARM_POINT, "alarm_type").agg(
         F.count("*").alias("n_alarms"), F.max("alarm_seq").alias("alarm_seq")
     )

@@ -20,13 +20,8 @@ from cardwatch.operators import state_machine
 from cardwatch.operators.timelines import Timelines
 from cardwatch.thresholds import Thresholds
 
-# A remembered payment. Its place is also given on the unit sphere, where comparing is cheapest.
-_ENTRY_FIELDS = ("micros", "card_id", "latitude", "longitude", "x", "y", "z")
-_ENTRY_TYPE = (
-    "STRUCT<micros: BIGINT, card_id: BIGINT, latitude: DOUBLE, longitude: DOUBLE, "
-    "x: DOUBLE, y: DOUBLE, z: DOUBLE>"
-)
-_TIME, _CARD, _POINT = itemgetter(0), itemgetter(1), itemgetter(4, 5, 6)
+_ENTRY_FIELDS = ("micros", "card_id", "latitude", "longitude")
+_BY_TIME = itemgetter(0)
 
 
 def follow_users(
@@ -41,16 +36,10 @@ def follow_users(
     def latest_of_both(earlier: Column, later: Column) -> Column:
         return F.reverse(F.slice(F.sort_array(F.concat(earlier, later), asc=False), 1, size))
 
-    spec = state_machine.MachineSpec(
-        start=partial(_RecentPayments, size, limits.multi_card_kmh),
-        inputs=_ENTRY_FIELDS,
-        state_type=f"ARRAY<{_ENTRY_TYPE}>",
-        output_type=_ENTRY_TYPE,
-        guess=latest_of_both,
-    )
-    derived = {"micros": F.unix_micros("ts"), **dict(zip("xyz", geo.unit_vector(geo.place())))}
+    start = partial(_RecentPayments, size, limits.multi_card_kmh)
+    spec = state_machine.MachineSpec(start, _ENTRY_FIELDS, guess=latest_of_both)
     needed = dict.fromkeys(["seq", order, "user_id", *_ENTRY_FIELDS])
-    entries = payments.withColumns(derived).select(*needed)
+    entries = payments.withColumn("micros", F.unix_micros("ts")).select(*needed)
     return state_machine.run_machine(Timelines.of(entries, "user_id", order), spec, memory)
 
 
@@ -83,30 +72,40 @@ def user_memory(followed: DataFrame) -> DataFrame:
 class _RecentPayments:
     """A user's few latest payments by event time, since the last alarm."""
 
-    def __init__(self, size: int, max_kmh: float, saved: list[dict] | None):
+    def __init__(self, size: int, max_kmh: float, entries: list[tuple]):
         self.size = size
-        self.max_kmh = max_kmh
-        self.entries = [tuple(entry.values()) for entry in saved or ()]
+        self.degrees_per_micro = math.degrees(max_kmh / EARTH_RADIUS_KM) / HOUR
+        self.entries = entries
 
     def step(self, payment: tuple) -> tuple | None:
         """Return the oldest entry that conflicts with the payment.
 
         The entry with the latest time is never a partner, even when the payment itself is late.
         """
-        insort(self.entries, payment, key=_TIME)
+        micros, card_id, lat, lon = payment
+        insort(self.entries, payment, key=_BY_TIME)
         for entry in self.entries[:-1]:
-            if _CARD(entry) != _CARD(payment) and self._out_of_reach(entry, payment):
-                self.entries.clear()
-                return entry
+            other_micros, other_card_id, other_lat, other_lon = entry
+            if other_card_id != card_id and other_micros != micros:
+                reach = abs(micros - other_micros) * self.degrees_per_micro
+                if _at_least_apart(reach, lat, lon, other_lat, other_lon):
+                    self.entries.clear()
+                    return entry
         del self.entries[: -self.size]
         return None
 
     def state(self) -> list[tuple]:
         return self.entries
 
-    def _out_of_reach(self, one: tuple, other: tuple) -> bool:
-        hours = abs(_TIME(one) - _TIME(other)) / HOUR
-        reachable_angle = hours * self.max_kmh / EARTH_RADIUS_KM
-        if hours == 0 or reachable_angle > math.pi:
-            return False
-        return math.dist(_POINT(one), _POINT(other)) >= 2 * math.sin(reachable_angle / 2)
+
+def _at_least_apart(degrees: float, lat1: float, lon1: float, lat2: float, lon2: float) -> bool:
+    """Whether two places are so many degrees of arc apart; most pairs need no trigonometry."""
+    if degrees > 180 or degrees > abs(lat1 - lat2) + abs(lon1 - lon2):
+        return False
+    chord = math.dist(_unit_vector(lat1, lon1), _unit_vector(lat2, lon2))
+    return chord >= 2 * math.sin(math.radians(degrees) / 2)
+
+
+def _unit_vector(latitude: float, longitude: float) -> tuple[float, float, float]:
+    lat, lon = math.radians(latitude), math.radians(longitude)
+    return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)

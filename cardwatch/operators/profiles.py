@@ -39,7 +39,7 @@ def with_profile(payments: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def rolled_forward(cards: DataFrame, payments: DataFrame) -> DataFrame:
-    """The cards with the time, place and limit of their last arrival, and their payments counted."""
+    """The cards with the time, place and limit of their last arrival, and all arrivals counted."""
     from_payment = {
         "last_ts": "ts",
         "last_lat": "latitude",

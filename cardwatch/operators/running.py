@@ -76,12 +76,9 @@ def trailing(value: Column, n: int) -> Running:
         return F.collect_list(value).over(window.rowsBetween(-n, -1))
 
     def merge(earlier: Column, later: Column) -> Column:
-        excess = F.greatest(F.size(earlier) + F.size(later) - n, F.lit(0))
-        return (
-            F.when(earlier.isNull() | (F.size(later) == n), later)
-            .when(later.isNull(), earlier)
-            .otherwise(F.slice(F.concat(earlier, later), excess + 1, n))
-        )
+        excess = F.size(earlier) + F.size(later) - n
+        both = F.filter(F.concat(earlier, later), lambda _, index: index >= excess)
+        return F.when(F.size(later) == n, later).otherwise(F.coalesce(both, earlier, later))
 
     return Running(F.array(value), before, merge)
 

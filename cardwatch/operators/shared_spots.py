@@ -37,7 +37,7 @@ def card_rings(payments: DataFrame) -> DataFrame:
 
 
 def hotspot_regions(payments: DataFrame, min_payments: int = 5) -> DataFrame:
-    """Regions of touching spots that each have at least `min_payments`, named by their first cell."""
+    """Regions of touching spots with at least `min_payments` each, named by their first cell."""
     visits = checkpointed(
         _at_spots(payments)
         .groupBy("spot", "cell_lat", "cell_lon", "card_id")

@@ -89,13 +89,13 @@ def _sample(rows: DataFrame, key: str, row_id: str, min_rows: int) -> tuple[Data
 
 
 def _busy_keys(sample: DataFrame, key: str, min_samples: int) -> _BusyKeys:
+    """The keys that are both large and more than an even share of the shuffle partitions."""
     counts = sample.rollup(key).count().where(F.col("count") > _TOLERATED_SEGMENTS * min_samples)
     largest = counts.orderBy(F.desc("count")).limit(MAX_SEGMENTS // _TOLERATED_SEGMENTS + 1)
     sizes = dict(largest.collect())
-    per_segment = max(min_samples, math.ceil(sizes.pop(None, 0) / MAX_SEGMENTS))
-    segments = {
-        value: size // per_segment
-        for value, size in sizes.items()
-        if size > _TOLERATED_SEGMENTS * per_segment
-    }
+    total = sizes.pop(None, 0)
+    per_segment = max(min_samples, math.ceil(total / MAX_SEGMENTS))
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tolerated = max(_TOLERATED_SEGMENTS * per_segment, total / partitions)
+    segments = {value: size // per_segment for value, size in sizes.items() if size > tolerated}
     return _BusyKeys(segments, per_segment)

@@ -11,12 +11,14 @@ forgets would need one pass per segment.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, Protocol
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 import cardwatch
 from cardwatch.operators.running import Merge
@@ -32,27 +34,28 @@ cloudpickle.register_pickle_by_value(cardwatch)
 
 
 class Machine(Protocol):
-    """The state of one key. Its size must not grow with the number of rows."""
+    """The state of one key: a list of entries that must not grow with the number of rows.
 
-    def step(self, inputs: tuple) -> tuple | None:
+    Rows, entries and outputs are all tuples of the same fields.
+    """
+
+    def step(self, row: tuple) -> tuple | None:
         """Take in one row, and return its output if it has one."""
 
-    def state(self) -> Any:
-        """The value from which an equal machine can be started."""
+    def state(self) -> list[tuple]:
+        """The entries from which an equal machine can be started."""
 
 
 @dataclass(frozen=True)
 class MachineSpec:
-    """How to start a machine from a saved state or None, and the types of what it exchanges.
+    """How to `start` a machine from a state, and the columns that are its `fields`.
 
     `guess` optionally estimates the state after two stretches of rows from their separate states,
     given that the later stretch had no output. A good guess saves passes.
     """
 
-    start: Callable[[Any], Machine]
-    inputs: Sequence[str]
-    state_type: str
-    output_type: str = "BOOLEAN"
+    start: Callable[[list[tuple]], Machine]
+    fields: Sequence[str]
     guess: Merge | None = None
 
 
@@ -61,30 +64,23 @@ def run_machine(timelines: Timelines, spec: MachineSpec, memory: DataFrame | Non
 
     Split the result with `outputs` and `final_states`.
     """
-    blank = F.lit(None)
-    rows = timelines.rows.withColumns(
-        {
-            OUTPUT: blank.cast(spec.output_type),
-            STATE: blank.cast(spec.state_type),
-            _FIRED: blank.cast("boolean"),
-        }
-    )
+    entry_type = timelines.rows.select(*spec.fields).schema.toNullable()
+    # Rows carry an empty state rather than a null, which Arrow takes many times longer to write.
+    rows = timelines.rows.withColumn(STATE, F.array().cast(ArrayType(entry_type)))
     if memory is not None:
         rows = rows.unionByName(timelines.at_first_segment(memory), allowMissingColumns=True)
-    uncut = _run_segments(timelines, spec, rows.where(F.col(N_SEGMENTS) == 1))
-    if timelines.cuts is None:
-        return uncut
-    return uncut.unionByName(_run_until_settled(timelines, spec, rows.where(F.col(N_SEGMENTS) > 1)))
+    run = _run_segments if timelines.cuts is None else _run_until_settled
+    return run(timelines, spec, rows)
 
 
 def outputs(result: DataFrame) -> DataFrame:
     """The input rows for which the machine returned something, which is in `OUTPUT`."""
-    return result.where(F.col(OUTPUT).isNotNull())
+    return result.where(F.isnotnull(OUTPUT))
 
 
 def final_states(result: DataFrame, key: str) -> DataFrame:
     """Each key's `STATE` after its last row."""
-    is_final = F.col(STATE).isNotNull() & (F.col(SEGMENT) == F.col(N_SEGMENTS) - 1)
+    is_final = F.isnull(OUTPUT) & (F.col(SEGMENT) == F.col(N_SEGMENTS) - 1)
     return result.where(is_final).select(key, STATE)
 
 
@@ -92,7 +88,7 @@ def _run_until_settled(timelines: Timelines, spec: MachineSpec, rows: DataFrame)
     segment = timelines.segment_key
     result = checkpointed(_run_segments(timelines, spec, rows))
     stale = starts = _first_guess(timelines, spec, _handed_on(result)).select(*segment, STATE)
-    while not stale.isEmpty():
+    while not (stale := checkpointed(stale)).isEmpty():
         # One row per segment of a busy key, which `skew.MAX_SEGMENTS` bounds.
         repeated = F.broadcast(stale.select(segment))
         again = rows.join(repeated, segment, "semi").unionByName(stale, allowMissingColumns=True)
@@ -105,7 +101,7 @@ def _run_until_settled(timelines: Timelines, spec: MachineSpec, rows: DataFrame)
 
 def _handed_on(result: DataFrame) -> DataFrame:
     """For every segment but the first, the state in which the one before it ended."""
-    ends = result.where(F.col(STATE).isNotNull()).withColumn(SEGMENT, F.col(SEGMENT) + 1)
+    ends = result.where(F.isnull(OUTPUT)).withColumn(SEGMENT, F.col(SEGMENT) + 1)
     return ends.where(F.col(SEGMENT) < F.col(N_SEGMENTS))
 
 
@@ -115,25 +111,30 @@ def _first_guess(timelines: Timelines, spec: MachineSpec, handed_on: DataFrame)
 
     def merge(earlier: Column, later: Column) -> Column:
         carried = earlier.withField(STATE, spec.guess(earlier[STATE], later[STATE]))
-        return F.when(earlier.isNull() | later[_FIRED], later).otherwise(carried)
+        return F.when(later[_FIRED], later).otherwise(carried)
 
     ends = handed_on.withColumn("end", F.struct(STATE, _FIRED))
     return timelines.accumulate(ends, {"end": merge}).withColumn(STATE, F.col("end")[STATE])
 
 
 def _run_segments(timelines: Timelines, spec: MachineSpec, rows: DataFrame) -> DataFrame:
-    """One pass over the rows. A starting state has a null order, and so comes first."""
-    segment = timelines.segment_key
-    ordered = rows.repartition(*segment).sortWithinPartitions(*segment, timelines.order)
-    run = partial(_run_partition, segment_key=segment, inputs=spec.inputs, start=spec.start)
-    return ordered.mapInArrow(run, ordered.schema.toNullable())
+    """One pass over the rows. A starting state is a row with a null order, and so comes first."""
+    segment, order = timelines.segment_key, timelines.order
+    ordered = rows.repartition(*segment).sortWithinPartitions(*segment, order)
+    entry_type = ordered.schema[STATE].dataType.elementType
+    schema = StructType([*ordered.schema]).add(OUTPUT, entry_type).add(_FIRED, BooleanType())
+    schema = schema.toNullable()
+    run = partial(_run_partition, segment, order, spec.fields, spec.start, to_arrow_schema(schema))
+    return ordered.mapInArrow(run, schema)
 
 
 def _run_partition(
-    batches: Iterator[pa.RecordBatch],
     segment_key: Sequence[str],
-    inputs: Sequence[str],
-    start: Callable[[Any], Machine],
+    order: str,
+    fields: Sequence[str],
+    start: Callable[[list[tuple]], Machine],
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Stream through sorted rows; emit those with an output, and each segment's last state."""
     current, machine, fired = None, None, False
@@ -143,33 +144,26 @@ def _run_partition(
 
     for batch in batches:
         found, ends = {}, []
-        states = batch[STATE]
-        rows = zip(_tuples(batch, segment_key), _tuples(batch, inputs))
-        for index, (segment, values) in enumerate(rows):
+        rows = zip(_tuples(batch, segment_key), _tuples(batch, fields))
+        for index, (segment, row) in enumerate(rows):
             if segment != current:
                 if machine is not None:
                     ends.append(segment_end())
-                saved = states[index].as_py()
+                saved = [tuple(entry.values()) for entry in batch[STATE][index].as_py()]
                 current, machine, fired = segment, start(saved), False
-                if saved is not None:
+                if not batch[order][index].is_valid:
                     continue
-            output = machine.step(values)
+            output = machine.step(row)
             if output is not None:
                 found[index], fired = output, True
-        yield _with_outputs(batch, found)
-        yield pa.RecordBatch.from_pylist(ends, batch.schema)
+        columns = batch.take(pa.array(found.keys(), pa.int64())).columns
+        yield pa.record_batch([*columns, [*found.values()], [True] * len(found)], schema=schema)
+        yield pa.RecordBatch.from_pylist(ends, schema)
     if machine is not None:
-        yield pa.RecordBatch.from_pylist([segment_end()], batch.schema)
+        yield pa.RecordBatch.from_pylist([segment_end()], schema)
 
 
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
-    """Rows as Python tuples. Nulls are filled so that NumPy keeps integers exact."""
+    """Rows as Python tuples. Nulls become zeros, so that NumPy keeps integers exact."""
     columns = (batch[name].fill_null(pa.scalar(0).cast(batch[name].type)) for name in names)
     return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-
-
-def _with_outputs(batch: pa.RecordBatch, found: dict[int, tuple]) -> pa.RecordBatch:
-    position = batch.schema.get_field_index(OUTPUT)
-    field = batch.schema.field(position)
-    rows = batch.take(pa.array(found.keys(), pa.int64()))
-    return rows.set_column(position, field, pa.array(found.values(), field.type))

@@ -16,6 +16,8 @@ from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 # How many of a card's latest payments, and of its alarms, a dashboard holds.
 DASHBOARD_POINTS = 10_000
+# What a dashboard keeps of each payment.
+POINT_FIELDS = ("ts", "value", "available_limit", "latitude", "longitude", "anomaly")
 
 _HEAT_CELLS_PER_DEGREE = 10
 

@@ -18,9 +18,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.planning import computed_once
 from cardwatch.operators import skew
 from cardwatch.operators.running import Merge, Running
 from cardwatch.operators.skew import CUTS
+from cardwatch.sources.folders import checkpointed
 
 SEGMENT = "_segment"
 N_SEGMENTS = "_n_segments"
@@ -37,7 +39,6 @@ class Timelines:
     key: str
     order: str
     cuts: DataFrame | None = None
-    most_cuts: int = 0
     summaries: Mapping[str, Running] = field(default_factory=dict)
 
     @classmethod
@@ -51,9 +52,10 @@ class Timelines:
         spark = rows.sparkSession
         cuts = skew.cut_points(rows, key, order, min_segment_rows or skew.min_segment_rows(spark))
         if not cuts:
-            return cls(rows, key, order)._with_segments()
-        most_cuts = max(map(len, cuts[CUTS]))
-        return cls(rows, key, order, spark.createDataFrame(cuts), most_cuts)._with_segments()
+            uncut = cls(rows, key, order)
+            return replace(uncut, rows=uncut.at_first_segment(rows))
+        cut = cls(rows, key, order, spark.createDataFrame(cuts))
+        return replace(cut, rows=cut._numbered(most_cuts=max(map(len, cuts[CUTS]))))
 
     @property
     def segment_key(self) -> list[str]:
@@ -76,7 +78,8 @@ class Timelines:
         rows = self._scan(summaries, start, backward=False)
         is_last = self.is_last()
         # Memory needs the summaries of last rows only, so these copies are all that travels on.
-        rows = rows.withColumns({_at_last(name): F.when(is_last, F.col(name)) for name in summaries})
+        copies = {_at_last(name): F.when(is_last, F.col(name)) for name in summaries}
+        rows = rows.withColumns(copies)
         return replace(self, rows=rows, summaries={**self.summaries, **summaries})
 
     def scan_backward(self, summaries: Mapping[str, Running]) -> Timelines:
@@ -105,26 +108,25 @@ class Timelines:
     def accumulate(
         self, per_segment: DataFrame, merges: Mapping[str, Merge], backward: bool = False
     ) -> DataFrame:
-        """Merge into each segment's summaries those of all segments before it.
+        """Merge into each segment's summaries those of all segments before it."""
 
-        Every step doubles the number of segments that a row covers.
-        """
-        segments = Window.partitionBy(self.key).orderBy(_sorted(SEGMENT, backward))
-        for step in range(self.most_cuts.bit_length()):
-            per_segment = per_segment.withColumns(
-                {
-                    name: merge(F.lag(name, 2**step).over(segments), F.col(name))
-                    for name, merge in merges.items()
-                }
-            )
-        return per_segment
+        def extend(done: Column, segment: Column) -> Column:
+            so_far = F.element_at(done, -1)
+            merged = [merges[name](so_far[name], segment[name]).alias(name) for name in merges]
+            return F.concat(done, F.array(F.struct(segment[SEGMENT].alias(SEGMENT), *merged)))
+
+        in_order = F.sort_array(F.collect_list(F.struct(SEGMENT, *merges)), asc=not backward)
+        first, rest = F.slice("segments", 1, 1), F.slice("segments", 2, F.size("segments"))
+        keys = per_segment.groupBy(self.key, N_SEGMENTS).agg(in_order.alias("segments"))
+        return keys.select(self.key, N_SEGMENTS, F.inline(F.aggregate(rest, first, extend)))
 
     def _scan(
         self, summaries: Mapping[str, Running], start: DataFrame | None, backward: bool
     ) -> DataFrame:
         """Run the window within segments, then merge in what came before each segment."""
         is_end = _STARTS_SEGMENT if backward else _ENDS_SEGMENT
-        window = Window.partitionBy(*self.segment_key).orderBy(_sorted(self.order, backward))
+        order = F.desc(self.order) if backward else F.asc(self.order)
+        window = Window.partitionBy(*self.segment_key).orderBy(order)
         columns = {name: summary.before(window) for name, summary in summaries.items()}
         rows = self.rows.withColumns(columns | {is_end: F.lead(self.key).over(window).isNull()})
         if self.cuts is not None:
@@ -155,13 +157,15 @@ class Timelines:
             (F.col(SEGMENT) + (-1 if backward else 1)).alias(SEGMENT),
             *(summary.including_own(name).alias(name) for name, summary in summaries.items()),
         )
+        is_cut = F.col(N_SEGMENTS) > 1
+        if memory is not None:
+            handed_on = handed_on.unionByName(memory.where(is_cut), allowMissingColumns=True)
         merges = {name: summary.merge for name, summary in summaries.items()}
+        # One row per segment of a busy key, which `skew.MAX_SEGMENTS` bounds. Without the
+        # checkpoint, every further scan would compute it again.
+        starts = checkpointed(self.accumulate(handed_on, merges, backward))
         if memory is None:
-            # One row per segment of a busy key, which `skew.MAX_SEGMENTS` bounds.
-            return F.broadcast(self.accumulate(handed_on, merges, backward))
-        is_cut = F.col(N_SEGMENTS) > 1
-        handed_on = handed_on.unionByName(memory.where(is_cut), allowMissingColumns=True)
-        starts = self.accumulate(handed_on, merges, backward)
+            return F.broadcast(starts)
         return starts.unionByName(memory.where(~is_cut), allowMissingColumns=True)
 
     def _with_cuts(self, keyed: DataFrame) -> DataFrame:
@@ -170,22 +174,15 @@ class Timelines:
         joined = keyed.join(F.broadcast(self.cuts), self.key, "left")
         return joined.withColumn(N_SEGMENTS, F.coalesce(F.array_size(CUTS), F.lit(0)) + 1)
 
-    def _with_segments(self) -> Timelines:
+    def _numbered(self, most_cuts: int) -> DataFrame:
         """Number each row's segment from 0, by binary search in its key's cut points."""
         rows = self._with_cuts(self.rows).withColumn(SEGMENT, F.lit(0))
-        for step in reversed(range(self.most_cuts.bit_length())):
+        for step in reversed(range(most_cuts.bit_length())):
             further = F.col(SEGMENT) + 2**step
             reached = F.get(CUTS, further - 1) <= F.col(self.order)
             rows = rows.withColumn(SEGMENT, F.when(reached, further).otherwise(F.col(SEGMENT)))
-        if self.cuts is not None:
-            # A filter pushed through the search would repeat each step for every use of it in the
-            # next. Filters stop at a generator.
-            rows = rows.drop(CUTS).withColumn(SEGMENT, F.explode(F.array(SEGMENT)))
-        return replace(self, rows=rows)
-
-
-def _sorted(column: str, backward: bool) -> Column:
-    return F.desc(column) if backward else F.asc(column)
+        # A filter pushed through the search would repeat each step for every use of it in the next.
+        return rows.drop(CUTS).withColumn(SEGMENT, computed_once(F.col(SEGMENT)))
 
 
 def _at_last(summary: str) -> str:

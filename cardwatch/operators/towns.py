@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import geo
 from cardwatch.functions.labels import is_anomaly
 from cardwatch.functions.numbers import is_finite
+from cardwatch.functions.planning import computed_once
 
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 
@@ -29,9 +30,9 @@ def with_nearest_town(payments: DataFrame, towns: DataFrame, max_km: float = 50.
         return F.struct(km.alias("km"), town["town_id"].alias("town_id"))
 
     candidates = payments.where(geo.on_map()).withColumns(cube).join(nearby, _CUBE)
-    nearest = F.array_min(F.transform("towns", measured))
-    attributed = candidates.select(*payments.columns, F.inline(F.array(nearest)))
-    return attributed.where(F.col("km") <= max_km).drop("km")
+    nearest = computed_once(F.array_min(F.transform("towns", measured)))
+    attributed = candidates.withColumn("nearest", nearest).where(F.col("nearest.km") <= max_km)
+    return attributed.select(*payments.columns, "nearest.town_id")
 
 
 def town_activity(payments: DataFrame, towns: DataFrame) -> DataFrame:

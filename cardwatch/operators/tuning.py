@@ -71,7 +71,7 @@ def tune_thresholds(
     n_payments, n_anomalies = payments.agg(F.count("*"), F.count_if(is_anomaly())).first()
     budget = int(alarms_per_payment * n_payments)
 
-    menus = [[0, *(option.bit for option in options if option.alarm_type == name)] for name in space]
+    menus = [[0] + [each.bit for each in options if each.alarm_type == name] for name in space]
     chosen = _climb(patterns, menus, cost, budget)
     caught = _caught(patterns, [*chosen, sum(chosen)])
     totals = (sum(cost.get(bit, 0) for bit in chosen), budget, caught[sum(chosen)], n_anomalies)

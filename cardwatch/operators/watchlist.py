@@ -27,7 +27,8 @@ def resolved_requests(requests: DataFrame, cards: DataFrame, users: DataFrame) -
         .otherwise("ok")
     )
     followed = F.when(status == "ok", F.coalesce("listed", F.array("card_id"))).otherwise(F.array())
-    looked_up = requests.join(known_cards, "card_id", "left").join(known_users, "user_id", "left")
+    looked_up = salted_join(requests, known_cards, "card_id", "left", "request_id")
+    looked_up = salted_join(looked_up, known_users, "user_id", "left", "request_id")
     return looked_up.select(
         "request_id",
         status.alias("status"),
@@ -53,7 +54,9 @@ def watched_card_events(requests: DataFrame, payments: DataFrame, alarms: DataFr
     )
     alarmed = salted_join(alarms, watched.where("use_alarms"), "card_id", "semi", "alarm_seq")
     return paid.union(
-        alarmed.select(F.lit("alarm"), "alarm_seq", "card_id", "alarm_time", "alarm_type", F.lit(None))
+        alarmed.select(
+            F.lit("alarm"), "alarm_seq", "card_id", "alarm_time", "alarm_type", F.lit(None)
+        )
     )
 
 

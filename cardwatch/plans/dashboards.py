@@ -12,7 +12,7 @@ from cardwatch.streaming.dashboards import keep_alarm_dashboards, keep_label_das
 
 
 def card_dashboard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log into card dashboards that go by the sender's labels; return their summaries."""
+    """Replay the log into card dashboards that go by labels; return their summaries."""
     data = DataFolder(spark, data_dir)
     cards = profile_hashes.card_profiles(data.table("profile_store"))
     live = keep_label_dashboards(data.stream("topic_messages"), cards, data.new_job("dashboards"))
@@ -28,7 +28,7 @@ def card_dashboard_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log into user dashboards that go by the sender's labels; return their summaries."""
+    """Replay the log into user dashboards that go by labels; return their summaries."""
     data = DataFolder(spark, data_dir)
     users = profile_hashes.user_profiles(data.table("profile_store"))
     return write_user_dashboards(data.table("topic_messages"), users, data.new_output("dashboards"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.jobs import archive
 from cardwatch.operators.card_history import seconds_since_previous
 from cardwatch.operators.detection import NO_MEMORY, Detector, Memory
 from cardwatch.plans import profiles
@@ -20,20 +19,26 @@ _ALARM_HEAD = ("seq", "alarm_type", "card_id", "alarm_time")
 def detect_alarms_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON alarms of the whole detection job, started from the key-value store's profiles."""
     data = DataFolder(spark, data_dir)
-    return _detect_in_messages(data, profile_hashes.card_profiles(data.table("profile_store")))
+    cards = profile_hashes.card_profiles(data.table("profile_store"))
+    job = data.new_job("detection")
+    return detection.detect_in_messages(data.stream("topic_messages"), cards, job).final()
 
 
 def restart_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live alarms after a cold start, with only the profiles that the archive run wrote back."""
-    written_back = profiles.profile_writeback(spark, data_dir)
-    return _detect_in_messages(DataFolder(spark, data_dir), written_back).drop("message")
+    """The live alarms after a cold start from the profiles that the archive run wrote back."""
+    data = DataFolder(spark, data_dir)
+    written_back, job = profiles.profile_writeback(spark, data_dir), data.new_job("detection")
+    live = detection.detect_in_messages(data.stream("topic_messages"), written_back, job)
+    return live.final().drop("message")
 
 
 def backfill_then_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alarms after a warm start, with everything the rules remember from the archive."""
     data = DataFolder(spark, data_dir)
-    memory = archive.memory_for_going_live(data.table("payments"), data.cards())
-    return _detect_in_messages(data, data.cards(), memory).drop("message")
+    job = data.new_job("detection")
+    detection.hand_over_archive(data.table("payments"), data.cards(), job.restart)
+    live = detection.detect_in_messages(data.stream("topic_messages"), data.cards(), job)
+    return live.final().drop("message")
 
 
 def stream_all_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +137,8 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.drop_resends(data.stream("payments"), data.new_job("resends")).final()
 
 
-def _detect_in_messages(data: DataFolder, cards: DataFrame, memory: Memory | None = None) -> DataFrame:
-    messages, job = data.stream("topic_messages"), data.new_job("detection")
-    return detection.detect_in_messages(messages, cards, job, memory=memory).final()
-
-
-def _detect_in_payments(data: DataFolder, detector: Detector, memory: Memory = NO_MEMORY) -> DataFrame:
+def _detect_in_payments(
+    data: DataFolder, detector: Detector, memory: Memory = NO_MEMORY
+) -> DataFrame:
     payments, job = data.stream("payments"), data.new_job("detection")
     return detection.detect_in_payments(payments, detector, job, memory).final()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import from_epoch_seconds, utc_date
-from cardwatch.jobs import archive, ingestion
+from cardwatch.jobs import archive, ingestion, profile_store
 from cardwatch.plans import rules
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.streaming import intake
@@ -49,6 +49,13 @@ def load_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.load_users(data.table("profile_store"), data.new_output("profiles"))
 
 
+def export_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the typed profiles as key-value hashes; return them with one row per field."""
+    data = DataFolder(spark, data_dir)
+    hashes = profile_store.export_hashes(data.cards(), data.users(), data.new_output("export"))
+    return hashes.select("store_key", F.explode("entries").alias("field", "text"))
+
+
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each topic of the log in its own folder; report what each received per day."""
     data = DataFolder(spark, data_dir)

@@ -46,7 +46,6 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every live payment, from a model trained on the whole archive."""
     data = DataFolder(spark, data_dir)
-    trained = data.new_output("anomaly-model")
-    memory = training.train_for_stream(data.table("payments"), trained)
+    model, memory = training.train_for_stream(data.table("payments"), data.new_output("live-model"))
     messages, job = data.stream("topic_messages"), data.new_job("scoring")
-    return score_messages(messages, training.model_path(trained), job, memory).final()
+    return score_messages(messages, model, job, memory).final()

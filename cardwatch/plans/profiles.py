@@ -77,7 +77,9 @@ def user_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_last_activity(data.users(), data.cards(), data.valid_payments())
 
 
-def dormant_cards(spark: SparkSession, data_dir: str, as_of: datetime = PROFILES_AS_OF) -> DataFrame:
+def dormant_cards(
+    spark: SparkSession, data_dir: str, as_of: datetime = PROFILES_AS_OF
+) -> DataFrame:
     """The cards whose profile shows no use for 30 days or more."""
     return profiles.dormant_cards(DataFolder(spark, data_dir).cards(), as_of)
 

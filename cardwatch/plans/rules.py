@@ -67,7 +67,7 @@ def many_no_pin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_card_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that would take 900 km/h or more to reach from a recent one on the user's other cards."""
+    """Payments that would take 900 km/h or more to reach from another card of the user."""
     return _on_payments(spark, data_dir, schemas.MULTI_CARD_DISTANCE)
 
 

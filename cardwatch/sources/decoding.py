@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.functions import strict_json
+from cardwatch.functions.planning import computed_once
 from cardwatch.functions.strict_json import as_boolean, as_finite, as_integer, as_string, member
 from cardwatch.functions.times import plausible_time
 
@@ -133,9 +134,8 @@ def decode_alarms(messages: DataFrame) -> DataFrame:
     """
     keys = [*_ALARM_KEYS, *_ALARM_LOCATION_KEYS.values()]
     parsed = strict_json.parse_object(strict_json.tag_strings(F.col("payload")), keys)
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
     alarms = messages.where(F.col("topic") == schemas.ALARMS_TOPIC).select(
-        "msg_seq", "payload", F.explode(F.array(parsed)).alias("alarm")
+        "msg_seq", "payload", computed_once(parsed).alias("alarm")
     )
     alarm = F.col("alarm")
     coordinates = []

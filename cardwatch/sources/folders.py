@@ -35,10 +35,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def is_written(spark: SparkSession, table: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
-    file_system, marker = _resolve(spark, f"{table}/_SUCCESS")
-    return file_system.exists(marker)
+def completed(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and in which a Spark write ran to its end."""
+    file_system, markers = _resolve(spark, f"{pattern}/_SUCCESS")
+    found = file_system.globStatus(markers) or ()
+    return [marker.getPath().getParent().toString() for marker in found]
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

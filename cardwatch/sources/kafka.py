@@ -45,7 +45,7 @@ def as_message_log(records: DataFrame) -> DataFrame:
 def payment_records(messages: DataFrame) -> DataFrame:
     """The rows of `payment_messages` as records, each user's in order."""
     ordered = messages.repartition("message_key").sortWithinPartitions("msg_seq")
-    return ordered.select("topic", F.col("message_key").alias("key"), F.col("payload").alias("value"))
+    return ordered.select("topic", "message_key", "payload").toDF("topic", "key", "value")
 
 
 def alarm_records(alarms: DataFrame) -> DataFrame:

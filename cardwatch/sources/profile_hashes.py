@@ -1,4 +1,4 @@
-"""Typed profiles from an export of the key-value store, where every field is text.
+"""Between typed profiles and the hashes of the key-value store, where every field is text.
 
 An unreadable field becomes null and never drops its profile.
 """
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import strict_json
 from cardwatch.functions.numbers import finite_or_null
-from cardwatch.functions.times import plausible_time
+from cardwatch.functions.times import plausible_time, to_epoch_seconds
 
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 _DECIMAL = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
@@ -42,6 +42,38 @@ def user_profiles(store: DataFrame) -> DataFrame:
     )
 
 
+def as_hashes(cards: DataFrame, users: DataFrame) -> DataFrame:
+    """Profiles as rows to load into the key-value store. A null field is left out of its hash."""
+    card_fields = {
+        "id": F.col("card_id"),
+        "user_id": F.col("user_id"),
+        "avg_value": F.col("avg_value"),
+        "std_dev": F.col("std_dev"),
+        "limit": F.col("credit_limit"),
+        "available_limit": F.col("available_limit"),
+        "last_lat": F.col("last_lat"),
+        "last_lon": F.col("last_lon"),
+        "last_transaction_time": to_epoch_seconds("last_ts"),
+        "transaction_count": F.col("transaction_count"),
+    }
+    user_fields = {
+        "id": F.col("user_id"),
+        "cards": F.to_json(F.array_compact("cards")),
+        "last_lat": F.col("last_lat"),
+        "last_lon": F.col("last_lon"),
+    }
+    return _as_hashes(cards, "card", card_fields).union(_as_hashes(users, "user", user_fields))
+
+
+def _as_hashes(profiles: DataFrame, kind: str, fields: dict[str, Column]) -> DataFrame:
+    texts = F.array(*(value.cast("string") for value in fields.values()))
+    entries = F.map_from_arrays(F.lit(list(fields)), texts)
+    return profiles.select(
+        F.concat(F.lit(f"{kind}:"), f"{kind}_id").alias("store_key"),
+        F.map_filter(entries, lambda _, text: text.isNotNull()).alias("entries"),
+    )
+
+
 def _hashes(store: DataFrame, kind: str) -> DataFrame:
     """The non-empty hashes of one kind. The id in the key counts, not the one in the hash."""
     id_in_key = F.regexp_substr("store_key", F.lit(rf"(?<=^{kind}:)(0|[1-9][0-9]*)\z"))

@@ -1,10 +1,23 @@
-"""Parquet tables, always read with a declared schema."""
+"""Parquet tables.
+
+A job replaces a table by writing its next version into a new numbered folder. Readers take the
+newest complete version, so a failed run leaves the table as it was, a job may replace the table
+that it reads, and the library never deletes anything.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.sources import folders
+
+_VERSION_NAME = re.compile(r"version-(\d+)")
 
-def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+
+def read_files(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet file or folder, or a table that a job wrote. Input should declare its schema."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current_version(spark, path))
 
 
 def stream_files(
@@ -19,17 +32,34 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # The file source accepts a single file only when a glob pattern names it.
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if folders.is_file(spark, path):
+        # The file source accepts a single file only when a glob pattern names it.
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(current_version(spark, path))
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's output in place of its earlier output, and return the written table."""
+    """Make the rows the table's whole content, and return them as read back."""
     if partition_by is None:
         writer = rows.write
     else:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    version = next_version(rows.sparkSession, path)
+    writer.parquet(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version).select(rows.columns)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(folders.completed(spark, f"{path}/version-*"))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds a table's rows; a path without versions is its own."""
+    return max(folders.completed(spark, f"{path}/version-*"), default=path)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A folder for a new version, numbered after all earlier ones, complete or not."""
+    names = filter(None, map(_VERSION_NAME.fullmatch, folders.child_names(spark, path)))
+    return f"{path}/version-{1 + max((int(name[1]) for name in names), default=0):06d}"

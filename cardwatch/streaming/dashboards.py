@@ -95,11 +95,6 @@ def _newest_points(payments: DataFrame, counted: DataFrame | None, capacity: int
         "card_id",
         (F.col("n_earlier") % capacity).alias("slot"),
         (F.col("n_earlier") + 1).alias("point_no"),
-        "ts",
-        "value",
-        "available_limit",
-        "latitude",
-        "longitude",
-        "anomaly",
+        *summaries.POINT_FIELDS,
         *(mark.alias(name) for name, mark in marks.items()),
     )

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwatch.operators.card_history import History, card_history
 from cardwatch.operators.detection import NO_MEMORY, Detector, Memory
@@ -21,14 +22,13 @@ def detect_in_messages(
     profiles: DataFrame,
     job: StreamJob,
     limits: Thresholds = DEFAULT_THRESHOLDS,
-    memory: Memory | None = None,
     forward: Callable[[DataFrame], None] | None = None,
 ) -> LiveTable:
     """The whole detection job, from raw messages to JSON alarms.
 
     It keeps three output tables: `alarms`, the `rejects` among the messages, and `card_profiles`,
-    a copy of `profiles` into which it writes back what it learns. The rules start from `memory`,
-    or else from the profiles; both are read at the very first start only. `forward` is also given
+    a copy of `profiles` into which it writes back what it learns. Profiles are read at the very
+    first start only, and seed the rules unless `hand_over_archive` has. `forward` is also given
     each batch's alarms, and may see a batch again after a failure.
     """
     spark = messages.sparkSession
@@ -37,7 +37,7 @@ def detect_in_messages(
     rejects = AppendTable(spark, f"{job.output}/rejects")
     cards = _profile_table(profiles, job)
     stored = StoredMemory(spark, job.restart)
-    stored.initialize(memory or Memory.from_profiles(profiles))
+    stored.initialize(Memory.from_profiles(profiles))
 
     def process(batch: MicroBatch) -> None:
         items = batch.cache(decoding.decode_items(batch.rows))
@@ -55,6 +55,23 @@ def detect_in_messages(
     return LiveTable(job.start_batches(messages, process), alarms.read)
 
 
+def hand_over_archive(
+    payments: DataFrame, profiles: DataFrame, restart: str, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> None:
+    """Save the rules' memory at the end of the archive, for `detect_in_messages` to carry on from.
+
+    `restart` is that job's restart location. Memory that is there already is kept.
+    """
+    start = Memory.from_profiles(profiles)
+    # A live payment's position is a message and an item; an archived one becomes item 0.
+    archive = valid_payments(payments).withColumns({"msg_seq": F.col("seq"), "item_pos": F.lit(0)})
+    archive = decoding.with_log_position(archive)
+    end = Detector.of(limits=limits).memory_after(archive, start, order="msg_seq")
+    never_paid = start.cards.join(archive.select("card_id").distinct(), "card_id", "anti")
+    cards = end.cards.unionByName(never_paid, allowMissingColumns=True)
+    StoredMemory(payments.sparkSession, restart).initialize(Memory(cards, end.users))
+
+
 def detect_in_payments(
     payments: DataFrame, detector: Detector, job: StreamJob, memory: Memory = NO_MEMORY
 ) -> LiveTable:

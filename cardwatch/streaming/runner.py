@@ -68,7 +68,8 @@ class StreamJob:
         path = f"{self.output}/{name}"
         writer = stream.writeStream.format("parquet").option("path", path)
         query = self.start(writer.partitionBy(*partition_by))
-        return LiveTable(query, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+        reader = stream.sparkSession.read.schema(stream.schema)
+        return LiveTable(query, lambda: reader.parquet(path))
 
 
 @dataclass(frozen=True)

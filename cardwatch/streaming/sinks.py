@@ -1,10 +1,11 @@
 """Parquet tables that micro-batches append to or upsert into, safely when a batch is replayed.
 
-Every batch writes one folder named after its id. A folder counts once its write has completed, and
-a replayed batch rewrites that same folder with the same rows.
+Every batch has a folder named after its id, and every attempt to write it a new folder inside.
+Only a completed attempt is read, and a replayed batch that finds one writes nothing.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,21 +15,23 @@ from pyspark.sql import functions as F
 from cardwatch.sources import folders
 
 _VERSION = "_version"
-_VERSION_FOLDER = re.compile(r"(snapshot|changes)-(\d+)")
+_VERSION_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>snapshot|changes)")
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows; other tools can read it as Parquet partitioned by `batch`."""
+    """A table that only grows."""
 
     spark: SparkSession
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        _write_once(rows, f"{self.path}/batch={batch_id}")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("batch")
+    def read(self) -> DataFrame | None:
+        """All rows so far; None if no batch was written yet."""
+        paths = folders.completed(self.spark, f"{self.path}/batch=*/attempt=*")
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class KeyedTable:
 
     A batch writes only its changed rows, and reading takes each key's newest. Every so many
     batches a full snapshot is written instead, so a read never opens more folders than that.
-    Folders before the second-newest snapshot are no longer read and may be expired.
+    Folders before the second-newest snapshot are no longer needed.
     """
 
     spark: SparkSession
@@ -47,12 +50,9 @@ class KeyedTable:
 
     def initialize(self, rows: DataFrame | None) -> None:
         """Set the content that the first batch starts from, unless the table exists already."""
-        if rows is not None and not self.exists():
+        if rows is not None and not self._folders(None):
             self._write(rows, "snapshot", 0)
 
-    def exists(self) -> bool:
-        return bool(self._folders(None))
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, of which there must be one per key."""
         version = batch_id + 1
@@ -60,7 +60,7 @@ class KeyedTable:
         if earlier is None:
             self._write(rows, "changes", version)
         else:
-            both = _versioned(earlier, batch_id).unionByName(_versioned(rows, version), True)
+            both = _versioned(rows, version).unionByName(earlier, allowMissingColumns=True)
             self._write(self._newest(both), "snapshot", version)
 
     def read(
@@ -83,22 +83,28 @@ class KeyedTable:
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = f"{self.path}/{kind}-{version:010d}"
-        _versioned(rows, version).write.mode("overwrite").parquet(folder)
+        _write_once(_versioned(rows, version), f"{self.path}/{version:010d}-{kind}")
 
     def _folders(self, last_version: int | None) -> list[str]:
         """The completed folders from the newest back to the latest snapshot."""
-        names = map(_VERSION_FOLDER.fullmatch, folders.child_names(self.spark, self.path))
+        names = sorted(folders.child_names(self.spark, self.path), reverse=True)
         paths = []
-        for name in sorted(filter(None, names), key=lambda name: int(name[2]), reverse=True):
-            path = f"{self.path}/{name[0]}"
-            in_range = last_version is None or int(name[2]) <= last_version
-            if in_range and folders.is_written(self.spark, path):
-                paths.append(path)
-                if name[1] == "snapshot":
+        for name in filter(None, map(_VERSION_NAME.fullmatch, names)):
+            if last_version is None or int(name["version"]) <= last_version:
+                written = folders.completed(self.spark, f"{self.path}/{name[0]}/attempt=*")
+                paths += written
+                if written and name["kind"] == "snapshot":
                     break
         return paths
 
 
+def _write_once(rows: DataFrame, folder: str) -> None:
+    if folders.completed(rows.sparkSession, f"{folder}/attempt=*"):
+        # Stateful operators upstream commit their state only when their rows are consumed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        rows.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
 def _versioned(rows: DataFrame, version: int) -> DataFrame:
     return rows.withColumn(_VERSION, F.lit(version).cast("bigint"))

@@ -34,7 +34,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_segments(spark):
-    """Make keys count as busy from a hundred rows, so that small tables exercise the splitting."""
+    """Let keys count as busy from a hundred rows, so that small tables exercise the splitting."""
     spark.conf.set(MIN_SEGMENT_SETTING, "25")
     yield
     spark.conf.unset(MIN_SEGMENT_SETTING)

@@ -30,7 +30,7 @@ _PLACES = [
 ]
 _SCENARIOS = ["high_value", "HIGH_VALUE", "pin_avoidance ", " ", "Éclair", None]
 _ALARM_TYPES = [*schemas.THRESHOLD_ALARMS, "limitexceeded", "LimitExceeded ", "Żuraw", ""]
-_NUMBER_TEXTS = ["12.5", " 7 ", "1e2", "-.5", "+3.", "0", "", "n/a", "nan", "1,5", "1e999", "4d", None]
+_NUMBER_TEXTS = [*"12.5 1e2 -.5 +3. 0 n/a nan 1,5 1e999 4d".split(), " 7 ", "", None]
 
 
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
@@ -105,14 +105,15 @@ def _near(draw: random.Random, paid: dict):
 def _messages(draw: random.Random, payments: list[dict]) -> list[dict]:
     payloads, position = [], 0
     while position < len(payments):
-        items = [wire_fields(paid) for paid in payments[position : position + draw.choice([1, 1, 4])]]
+        items = list(map(wire_fields, payments[position : position + draw.choice([1, 1, 4])]))
         payloads.append((items[0] if len(items) == 1 else items, schemas.TRANSACTIONS_TOPIC))
         position += len(items)
         while draw.random() < 0.5:
             about = draw.choice(payments[max(0, position - 30) : position + 30])
             time = _near(draw, about)
             alarm = {"alarm_time": time and time.timestamp(), "card_id": about["card_id"]}
-            payloads.append((alarm | {"alarm_type": draw.choice(_ALARM_TYPES)}, schemas.ALARMS_TOPIC))
+            alarm["alarm_type"] = draw.choice(_ALARM_TYPES)
+            payloads.append((alarm, schemas.ALARMS_TOPIC))
         if draw.random() < 0.1:
             junk = draw.choice([None, "", "{}", "[]", "zażółć", json.dumps(items)[:-3]])
             payloads.append((junk, draw.choice(["Transactions", "Alarms", "transactions"])))
@@ -120,17 +121,18 @@ def _messages(draw: random.Random, payments: list[dict]) -> list[dict]:
 
 
 def _hashes(draw: random.Random) -> list[dict]:
-    store = {"card:007": {"id": "7"}, "CARD:7": {"id": "7"}, "card:7:old": {"id": "7"}, "card:8": {}}
+    store = dict.fromkeys(["card:007", "CARD:7", "card:7:old"], {"id": "7"}) | {"card:8": {}}
     store |= {f"card:{2**63}": {"id": "0"}, "card:9\n": {"id": "9"}, "card:0": {"limit": "1"}}
     for card_id in _CARDS[:-2]:
         numeric = ["user_id", "avg_value", "std_dev", "limit", "last_lat", "transaction_count"]
         store[f"card:{card_id}"] = {field: draw.choice(_NUMBER_TEXTS) for field in numeric} | {
             "last_transaction_time": draw.choice(["1735689600.1234567", "1.7e9", "1.7e12", "-1"])
         }
-    lists = [str(_CARDS[:5]), str([FLEET_CARD, FLEET_CARD, _CARDS[-1], 5]), " [ ] ", "[1,null]", "7"]
+    lists = [str(_CARDS[:5]), str([FLEET_CARD] * 2 + [_CARDS[-1], 5]), " [ ] ", "[1,null]", "7"]
     lists += ["[1.0]", '["1"]', "[1] x", "[1],[2]", f"[{2**63}]", "[[1]]", "[true]", "[", None]
     for offset, cards in enumerate(lists):
-        store[f"user:{_USERS[0] + offset}"] = {"cards": cards, "last_lat": draw.choice(_NUMBER_TEXTS)}
+        latitude = draw.choice(_NUMBER_TEXTS)
+        store[f"user:{_USERS[0] + offset}"] = {"cards": cards, "last_lat": latitude}
     store[f"processor_user:{_USERS[0]}"] = {"cards": "[1]"}
     return [{"store_key": key, "entries": entries} for key, entries in store.items()]
 
@@ -143,7 +145,7 @@ def _cards(draw: random.Random) -> list[dict]:
             "avg_value": draw.choice([10.0, 10.0, 0.0, -2.0, math.nan, math.inf, None]),
             "available_limit": draw.choice([*_LIMITS, math.nan, None]),
             "last_lat": draw.choice([50.0, None]),
-            "last_ts": draw.choice([at(-_MONTH), at(1e-6 - _MONTH), at(-3 * _MONTH), at(9e7), None]),
+            "last_ts": draw.choice([*map(at, [-_MONTH, 1e-6 - _MONTH, -3 * _MONTH, 9e7]), None]),
             "transaction_count": draw.choice([0, 12, None]),
         }
         for card_id in [*_CARDS[:-2], *range(90, 97)]

@@ -12,7 +12,8 @@ def card_summaries(payments: list[dict], known: set[int], capacity: int) -> list
     for card_id, arrivals in grouped(payments, "card_id").items():
         held = arrivals[-capacity:]
         hours = Counter(paid["ts"].hour for paid in held)
-        own = {"last_limit": held[-1]["available_limit"], "hour_counts": [hours[h] for h in range(24)]}
+        hour_counts = [hours[hour] for hour in range(24)]
+        own = {"last_limit": held[-1]["available_limit"], "hour_counts": hour_counts}
         if card_id in known:
             summaries.append({"card_id": card_id, **own, **_pooled(held)})
     return summaries
@@ -24,12 +25,15 @@ def user_summaries(payments: list[dict], users: list[dict], capacity: int) -> li
         if user["cards"] is not None:
             cards = set(user["cards"])
             held = [paid for card_id in cards for paid in by_card[card_id][-capacity:]]
-            own = {"n_cards": len(cards), "multi_day": len({paid["ts"].date() for paid in held}) > 1}
+            dates = {paid["ts"].date() for paid in held}
+            own = {"n_cards": len(cards), "multi_day": len(dates) > 1}
             summaries.append({"user_id": user["user_id"], **own, **_pooled(held)})
     return summaries
 
 
-def timelines(payments: list[dict], alarms: list[dict], known: set[int], capacity: int) -> list[dict]:
+def timelines(
+    payments: list[dict], alarms: list[dict], known: set[int], capacity: int
+) -> list[dict]:
     log = sorted(payments + alarms, key=lambda event: (event["msg_seq"], event.get("item_pos")))
     shown = ("msg_seq", "item_pos", "card_id", "ts", "value", "available_limit")
     rows = []

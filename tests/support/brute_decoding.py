@@ -135,7 +135,8 @@ def _integer(value) -> int | None:
 def _time(seconds: float | None) -> datetime | None:
     if seconds is None or not 0 <= seconds < 253402300800:
         return None
-    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=round(Decimal(seconds) * 10**6))
+    micros = round(Decimal(seconds) * 10**6)
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
 
 
 def _decimal_text(text: str | None) -> float | None:

@@ -118,7 +118,8 @@ def _window(seen: list[dict], stored_mean: float | None, limits: Thresholds) ->
 
 def _burst(seen: list[dict], stored_time, limits: Thresholds) -> Iterator[dict]:
     known = filter(None, [stored_time, *(paid["ts"] for paid in seen)])
-    steps = [(b, (b - a).total_seconds()) for a, b in pairwise(sorted(known)[-limits.times_per_card :])]
+    remembered = sorted(known)[-limits.times_per_card :]
+    steps = [(later, (later - earlier).total_seconds()) for earlier, later in pairwise(remembered)]
     pauses = [index for index, (_, gap) in enumerate(steps) if gap > limits.dormant_seconds]
     if pauses:
         (start, _), *following = steps[pauses[0] :]

@@ -3,6 +3,7 @@
 import pytest
 
 from cardwatch.cli import main
+from cardwatch.sources.tables import read_files
 from cardwatch.streaming.sinks import KeyedTable
 from tests.support.builders import at, message, payment, wire_fields, write_folder
 
@@ -37,7 +38,10 @@ def run(spark, tmp_path):
 
 @pytest.fixture
 def column(spark, tmp_path):
-    return lambda table, name: [row[name] for row in spark.read.parquet(f"{tmp_path}/{table}").collect()]
+    def values(table, name):
+        return [row[name] for row in read_files(spark, f"{tmp_path}/{table}").collect()]
+
+    return values
 
 
 def test_initialize_reports_what_it_did(run, capsys):
@@ -51,7 +55,8 @@ def test_initialize_reports_what_it_did(run, capsys):
 def test_archive_commands(run, column):
     run("validate --payments @payments --output %valid")
     assert column("valid/quarantine", "bad_fields") == ["value"]
-    run("backfill --payments @payments --profiles @card_profiles --output %o --set very_high_value=500")
+    inputs = "--payments @payments --profiles @card_profiles"
+    run(f"backfill {inputs} --output %o --set very_high_value=500")
     assert column("o/alarms", "alarm_type") == ["VeryHighValue"]
     run("publish --payments %valid/clean --output %sent")
     assert column("sent/messages", "msg_seq") == [1]
@@ -64,7 +69,8 @@ def test_open_cards(run, column):
 
 
 def test_detect_carries_on_from_an_archive(run, column):
-    inputs = "--messages @topic_messages --profile-store @profile_store --after-archive @payments"
+    run("hand-over --payments @payments --profiles @card_profiles --restart %restart")
+    inputs = "--messages @topic_messages --profile-store @profile_store"
     run(f"detect {inputs} --output %out --restart %restart")
     assert column("out/alarms", "alarm_type") == ["RapidTransactions"]
 

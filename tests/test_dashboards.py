@@ -8,6 +8,7 @@ from cardwatch.operators.alarm_board import board_timelines, updated_boards
 from cardwatch.plans import dashboards as queries
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import decoding, profile_hashes
+from cardwatch.sources.tables import read_files
 from cardwatch.streaming.dashboards import keep_alarm_dashboards, keep_label_dashboards
 from cardwatch.streaming.sinks import KeyedTable
 from tests.support import brute_dashboards, brute_decoding
@@ -86,9 +87,9 @@ def test_user_dashboards_pool_the_listed_cards(spark, awkward_dir, tmp_path, sma
     summary = write_user_dashboards(data.table("topic_messages"), profiles, str(tmp_path), 15)
     expected = brute_dashboards.user_summaries(PAYMENTS, users, 15)
     assert_same_rows(summary, expected)
-    assert spark.read.parquet(f"{tmp_path}/unreadable_lists").count() == len(users) - len(expected)
+    assert read_files(spark, f"{tmp_path}/unreadable_lists").count() == len(users) - len(expected)
     n_points = sum(user["n_payments"] for user in expected)
-    assert spark.read.parquet(f"{tmp_path}/heat_points").count() == n_points
+    assert read_files(spark, f"{tmp_path}/heat_points").count() == n_points
 
 
 def test_dashboard_queries(spark, sample_dir):

@@ -9,6 +9,7 @@ from cardwatch import schemas
 from cardwatch.jobs import ingestion
 from cardwatch.plans import messages
 from cardwatch.sources import decoding
+from cardwatch.sources.tables import read_files
 from tests.support import brute_decoding
 from tests.support.builders import at, frame, message, payment, wire_fields
 from tests.support.compare import assert_same_rows, rows_of, table_rows
@@ -18,7 +19,8 @@ ALARM = json.dumps(
     {"alarm_time": 1735689600.5, "card_id": 7, "alarm_type": "X", "current_location": {"lat": 1.5}}
 )
 ODD_VALUES = [
-    *"null true false NaN Infinity -Infinity +Infinity -INF +INF -NaN 1e999 -0 -0.0 5.0 5e0".split(),
+    *"null true false NaN Infinity -Infinity +Infinity -INF +INF -NaN".split(),
+    *"1e999 -0 -0.0 5.0 5e0".split(),
     *"01 1. .5 +1 0x1F 9223372036854775807 9223372036854775808 -9223372036854775808".split(),
     *"0 -0.000001 1735689600000 253402300799 253402300800 1735689600.1234564 1.7356896e9".split(),
     *['"5"', '"NaN"', '"true"', '""', '"~"', '"-INF +I"', r'"é\"\\"', r'"\q"', '"a\tb"', "'a'"],
@@ -33,7 +35,7 @@ def with_member(body: str, key: str, value: str) -> str:
 
 def damaged(text: str, draw: random.Random) -> str:
     position = draw.randrange(len(text))
-    inserted = draw.choice(["", *'"\\{}[],: \n\t~0e-', "null", "NaN", "\x00", " ", "/**/"])
+    inserted = draw.choice(["", *'"\\{}[],: \n\t~0e-', "null", "NaN", "\x00", "\u2028", "/**/"])
     return text[:position] + inserted + text[position + draw.choice([0, 1, 1, 5]) :]
 
 
@@ -75,14 +77,14 @@ def test_a_message_ends_at_its_first_bad_item(spark, payload, outcomes):
 
 
 def test_every_key_with_every_odd_value(spark):
-    keys = [*json.loads(GOOD), "VALUE", "extra", r"value"]
+    keys = [*json.loads(GOOD), "VALUE", "extra", r"\u0076alue"]
     objects = [with_member(GOOD, key, value) for key in keys for value in ODD_VALUES]
     assert_decodes_like_python(spark, objects + [f"[{GOOD}, {item}, {GOOD}]" for item in objects])
 
 
 def test_odd_shapes(spark):
     shapes = [
-        *["", " ", "{bad", f"﻿{GOOD}", f"{GOOD},{GOOD}", f"[{GOOD},]", f"[[{GOOD}]]"],
+        *["", " ", "{bad", f"\ufeff{GOOD}", f"{GOOD},{GOOD}", f"[{GOOD},]", f"[[{GOOD}]]"],
         *[f"[{GOOD}]]", f"[{GOOD}],[]", GOOD.replace('"', "'"), f'{GOOD}],"complete":true}}'],
         *[json.dumps(GOOD), json.dumps([GOOD]), '{"value": "x", ' + GOOD[1:]],
         with_member(GOOD, "receipt", json.dumps('ż"\\' * 50_000)),
@@ -106,7 +108,7 @@ def test_odd_alarms_are_kept_or_quarantined(spark, tmp_path):
     expected = brute_decoding.alarms(log)
     alarms = ingestion.ingest_alarms(frame(spark, "topic_messages", log), str(tmp_path))
     assert_same_rows(alarms.select(*expected[0]), expected)
-    assert spark.read.parquet(f"{tmp_path}/rejected_alarms").count() == len(log) - len(expected)
+    assert read_files(spark, f"{tmp_path}/rejected_alarms").count() == len(log) - len(expected)
 
 
 def test_times_keep_their_microseconds(spark):

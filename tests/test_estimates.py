@@ -38,14 +38,15 @@ def test_quantiles_of_a_card_spread_over_many_tasks(spark):
 
 
 def test_active_cards(spark, data_dir):
-    dated = [paid | {"date": paid["ts"].date()} for paid in usable(table_rows(data_dir, "payments"))]
+    payments = usable(table_rows(data_dir, "payments"))
+    dated = [paid | {"date": paid["ts"].date()} for paid in payments]
     days = grouped(dated, "date")
     estimates = reports.active_cards_estimate(spark, data_dir).collect()
     assert {row.payment_date: row.n_payments for row in estimates} == {
         date: len(payments) for date, payments in days.items()
     }
     for row in estimates:
-        month = [paid for date in days if 0 <= (row.payment_date - date).days < 30 for paid in days[date]]
+        month = [paid for paid in dated if 0 <= (row.payment_date - paid["date"]).days < 30]
         for estimate, payments, key in [
             (row.cards_day, days[row.payment_date], "card_id"),
             (row.cards_30d, month, "card_id"),

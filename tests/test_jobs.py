@@ -8,6 +8,7 @@ from cardwatch.jobs import archive, profile_store
 from cardwatch.operators.detection import Detector, Memory
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.plans.sql import equivalent_sql
+from cardwatch.sources.tables import read_files, replace_table
 from tests.support import brute_rules
 from tests.support.builders import frame, payment
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, table_rows
@@ -39,7 +40,7 @@ def test_each_payment_is_either_clean_or_quarantined(spark, data, tmp_path):
     quarantine = archive.split_archive(data.table("payments"), str(tmp_path))
     payments = table_rows(data.path, "payments")
     clean = [paid | {"payment_date": paid["ts"].date()} for paid in brute_rules.usable(payments)]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/clean"), clean)
+    assert_same_rows(read_files(spark, f"{tmp_path}/clean"), clean)
     rest = [paid for paid in payments if not brute_rules.usable([paid])]
     assert_same_rows(quarantine.drop("bad_fields"), rest)
 
@@ -48,8 +49,19 @@ def test_a_second_backfill_replaces_the_first(spark, data, tmp_path):
     for seconds in (0, 86400):
         payments = [payment(1, seconds, value=-1.0), payment(2, value=None)]
         alarms = archive.backfill(frame(spark, "payments", payments), data.cards(), str(tmp_path))
-    assert alarms.count() == spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
-    assert [path.name for path in tmp_path.glob("alarms/*=*")] == ["alarm_date=2025-01-02"]
+    assert alarms.count() == read_files(spark, f"{tmp_path}/quarantine").count() == 1
+    (file,) = read_files(spark, f"{tmp_path}/alarms").inputFiles()
+    assert "/alarm_date=2025-01-02/" in file
+
+
+def test_a_failed_run_leaves_the_table_as_it_was(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="on purpose"):
+        failing = spark.range(9).where(F.raise_error("on purpose").cast("boolean"))
+        replace_table(failing, str(tmp_path))
+    assert read_files(spark, str(tmp_path)).count() == 3
+    own_input = read_files(spark, str(tmp_path)).where("id > 0")
+    assert replace_table(own_input, str(tmp_path)).count() == 2
 
 
 def test_a_store_is_only_replaced_by_force(spark, tmp_path, caplog):
@@ -63,7 +75,7 @@ def test_a_store_is_only_replaced_by_force(spark, tmp_path, caplog):
 
     assert profile_store.initialize_store(*second, store, force=True)
     assert card_lists(spark, store) == {3: [30]}
-    assert [card.card_id for card in spark.read.parquet(f"{store}/cards").collect()] == [30]
+    assert [card.card_id for card in read_files(spark, f"{store}/cards").collect()] == [30]
     assert profile_store.read_counters(spark, store) == {"card_count": 1, "user_count": 1}
 
 
@@ -71,20 +83,22 @@ def test_opening_cards_extends_lists_and_can_be_repeated(spark, tmp_path):
     cards = frame(spark, "card_profiles", [{"card_id": 5, "user_id": 1}])
     holders = users(spark, {1: [9, 5, 5, None], 2: None, 3: None})
     requests = applications(spark, (9, 1), (8, 1), (7, 2), (5, 2), (6, 4), (None, 1))
-    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
-    merged = profile_store.open_cards(cards, holders, requests, first).drop("is_new")
-    assert card_lists(spark, first) == {1: [9, 5, 5, None, 8], 2: [7], 3: None}
-    refused = spark.read.parquet(f"{first}/refused_applications").select("card_id", "reason")
+    store, lists = str(tmp_path), {1: [9, 5, 5, None, 8], 2: [7], 3: None}
+    merged = profile_store.open_cards(cards, holders, requests, store).drop("is_new")
+    assert card_lists(spark, store) == lists
+    refused = read_files(spark, f"{store}/refused_applications").select("card_id", "reason")
     assert dict(refused.collect()) == {5: "card_exists", 6: "unknown_user", None: "no_card_id"}
 
-    again = profile_store.open_cards(merged, profile_store.read_users(spark, first), requests, second)
+    holders = profile_store.read_users(spark, store)
+    again = profile_store.open_cards(merged, holders, requests, store)
     assert_same_rows(again, [card | {"is_new": False} for card in rows_of(merged)])
-    assert card_lists(spark, second) == card_lists(spark, first)
+    assert card_lists(spark, store) == lists
 
 
 def test_repeated_and_overlapping_batches_count_once(data, tmp_path):
     payments = data.table("payments")
-    early, late = (payments.where(test) for test in (F.col("seq") < 2**33 + 900, "seq > 8589935000"))
+    early = payments.where(F.col("seq") < 2**33 + 900)
+    late = payments.where(F.col("seq") > 2**33 + 400)
     for batch in (early, early, late, payments):
         snapshot = profile_store.apply_payments(data.cards(), batch, str(tmp_path))
     assert_same_rows(snapshot, sql_rows(data.path, equivalent_sql("card_snapshot")))

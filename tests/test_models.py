@@ -13,6 +13,7 @@ from cardwatch.models import classifiers, features
 from cardwatch.plans import models
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.plans.models import TRAINING_CUTOFF
+from cardwatch.sources.tables import read_files
 from cardwatch.streaming.scoring import score_messages
 from tests.support import brute_decoding
 from tests.support.awkward import awkward_tables
@@ -41,18 +42,21 @@ def test_anomaly_scores_are_accurate_and_blind_to_later_labels(spark, sample_dir
     data = DataFolder(spark, sample_dir)
     flipped = F.col("anomaly") != (F.col("ts") >= F.lit(TRAINING_CUTOFF))
     relabelled = data.table("payments").repartition(3).withColumn("anomaly", flipped)
-    again = rows_of(training.score_anomalies(relabelled, data.cards(), TRAINING_CUTOFF, str(tmp_path)))
-    assert {row["seq"]: row["score"] for row in again} == {row["seq"]: row["score"] for row in scored}
-    reported = spark.read.parquet(f"{tmp_path}/quality").first()
+    output = str(tmp_path)
+    again = rows_of(training.score_anomalies(relabelled, data.cards(), TRAINING_CUTOFF, output))
+    before, after = ({row["seq"]: row["score"] for row in rows} for rows in (scored, again))
+    assert before == after
+    reported = read_files(spark, f"{tmp_path}/quality").first()
     assert reported.roc_auc == pytest.approx(roc_auc(again), abs=0.005)
 
 
 def test_scenarios_are_named(spark, sample_dir, tmp_path):
     data = DataFolder(spark, sample_dir)
-    named = training.name_scenarios(data.table("payments"), data.cards(), TRAINING_CUTOFF, str(tmp_path))
+    payments = data.table("payments")
+    named = training.name_scenarios(payments, data.cards(), TRAINING_CUTOFF, str(tmp_path))
     hits = [row.predicted == row.scenario for row in named.collect() if row.scenario]
     assert len(hits) >= 100 and sum(hits) / len(hits) > 0.7
-    confusion = spark.read.parquet(f"{tmp_path}/confusion").where("scenario = predicted")
+    confusion = read_files(spark, f"{tmp_path}/confusion").where("scenario = predicted")
     assert sum(row.n_payments for row in confusion.collect()) == sum(hits)
 
 
@@ -66,7 +70,8 @@ def test_training_on_fewer_than_two_classes(spark, tmp_path, label, predicted):
 
 
 def test_features_do_not_look_ahead(spark, awkward_dir, small_segments):
-    payments, is_early = DataFolder(spark, awkward_dir).valid_payments(), F.col("seq") < 2**33 + 1200
+    payments = DataFolder(spark, awkward_dir).valid_payments()
+    is_early = F.col("seq") < 2**33 + 1200
     with_hindsight, _ = features.with_features(payments)
     at_the_time, _ = features.with_features(payments.where(is_early))
     assert_same_rows(with_hindsight.where(is_early), rows_of(at_the_time))
@@ -79,7 +84,8 @@ def test_outliers_are_found_without_labels(spark, sample_dir):
 
 
 def test_exactly_the_top_percent_of_outliers_is_marked(spark, data_dir):
-    scored = sorted(models.outlier_scores(spark, data_dir).collect(), key=lambda r: (-r.score, r.seq))
+    scored = models.outlier_scores(spark, data_dir).collect()
+    scored.sort(key=lambda row: (-row.score, row.seq))
     assert len(scored) == len(usable(table_rows(data_dir, "payments")))
     assert all(math.isfinite(row.score) for row in scored)
     n_top = math.ceil(len(scored) / 100)
@@ -107,7 +113,8 @@ def test_segments_are_compact(spark, sample_dir, tmp_path):
     squared = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (squared.argmin(axis=1) == table.segment).mean() >= 0.95
     assert squared[table.index, table.segment].sum() <= 0.4 * (points**2).sum()
-    assert len(PipelineModel.load(training.model_path(str(tmp_path))).stages[-1].clusterCenters()) == 6
+    (saved,) = tmp_path.glob("model/*")
+    assert len(PipelineModel.load(str(saved)).stages[-1].clusterCenters()) == 6
 
 
 @pytest.mark.parametrize("n_cards", [1, 3])
@@ -119,16 +126,17 @@ def test_equal_cards_share_a_segment(spark, tmp_path, n_cards):
 def test_live_scores_are_accurate(spark, sample_dir):
     scored = rows_of(models.stream_model_scoring(spark, sample_dir))
     payments = brute_decoding.live_payments(table_rows(sample_dir, "topic_messages"))
-    assert sorted((row["msg_seq"], row["item_pos"]) for row in scored) == [p["seq"] for p in payments]
+    positions = sorted((row["msg_seq"], row["item_pos"]) for row in scored)
+    assert positions == [paid["seq"] for paid in payments]
     assert roc_auc(scored) > 0.9
 
 
 def test_live_scores_equal_batch_scores_across_restarts(spark, awkward_dir, tmp_path):
-    log, trained = awkward_tables()["topic_messages"], f"{tmp_path}/trained"
-    memory = training.train_for_stream(DataFolder(spark, awkward_dir).table("payments"), trained)
+    log, archive = awkward_tables()["topic_messages"], DataFolder(spark, awkward_dir)
+    model, memory = training.train_for_stream(archive.table("payments"), str(tmp_path))
 
     def start(data, job):
-        return score_messages(data.stream("topic_messages"), training.model_path(trained), job, memory)
+        return score_messages(data.stream("topic_messages"), model, job, memory)
 
     live = feed_in_batches(spark, tmp_path, {"topic_messages": log}, start)
     live_scores = [row.score for row in live.orderBy("msg_seq", "item_pos").collect()]
@@ -137,6 +145,6 @@ def test_live_scores_equal_batch_scores_across_restarts(spark, awkward_dir, tmp_
     history = enumerate(archived + brute_decoding.live_payments(log))
     unlabelled = [paid | {"seq": seq, "anomaly": None} for seq, paid in history]
     featured, _ = features.with_features(frame(spark, "payments", unlabelled))
-    batch = classifiers.with_score(featured, PipelineModel.load(training.model_path(trained)))
+    batch = classifiers.with_score(featured, PipelineModel.load(model))
     assert len(set(live_scores)) > 10
     assert live_scores == [row.score for row in batch.orderBy("seq").collect()][len(archived) :]

@@ -33,7 +33,8 @@ def flood(nodes, neighbours):
 
 def test_components_of_scattered_chains_stars_and_loops(spark):
     draw = random.Random(1)
-    edges = [(n, n + 1) for n in range(3000)] + [(-1, -n) for n in range(1, 2000)] + [(2**62, 2**62)]
+    edges = [(n, n + 1) for n in range(3000)] + [(-1, -n) for n in range(1, 2000)]
+    edges += [(2**62, 2**62)]
     edges += [(draw.randrange(5000, 7000), draw.randrange(5000, 7000)) for _ in range(1000)]
     draw.shuffle(edges)
     adjacent = defaultdict(set)
@@ -77,7 +78,8 @@ def test_hotspot_regions(spark, data_dir):
 
 def assert_good_homes(found, payments):
     users = grouped(payments, "user_id")
-    assert {home.user_id: home.n_payments for home in found} == {u: len(p) for u, p in users.items()}
+    counts = {user_id: len(own) for user_id, own in users.items()}
+    assert {home.user_id: home.n_payments for home in found} == counts
     for home in found:
         own = users[home.user_id]
 

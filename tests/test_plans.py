@@ -48,8 +48,8 @@ def test_all_ten_rules_take_two_shuffles(spark, sample_dir, plan_of):
     assert plan.count("Exchange hashpartitioning") == plan.count("+- Sort ") == 2
 
 
-def test_a_busy_card_is_shuffled_by_segment(spark, sample_dir, small_segments, plan_of):
-    plan = plan_of(rules.rapid_transactions(spark, sample_dir))
+def test_a_busy_card_is_shuffled_by_segment(spark, awkward_dir, small_segments, plan_of):
+    plan = plan_of(rules.rapid_transactions(spark, awkward_dir))
     first_shuffle = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
     assert "_segment" in first_shuffle
 

@@ -7,9 +7,10 @@ from cardwatch import schemas
 from cardwatch.jobs import archive
 from cardwatch.plans import messages
 from cardwatch.plans.data_folder import DataFolder
-from cardwatch.sources import decoding, encoding, kafka
+from cardwatch.sources import decoding, encoding, kafka, profile_hashes
 from cardwatch.sources.tables import read_files
 from tests.support import brute_rules
+from tests.support.brute_rules import is_finite
 from tests.support.builders import at, frame, message, payment
 from tests.support.compare import assert_same_rows, rows_of, table_rows, without_nulls
 from tests.support.wire import alarm_object
@@ -26,7 +27,8 @@ def test_published_payments_read_back_unchanged(spark, data_dir):
 def test_detection_can_read_published_payments(spark, awkward_dir, tmp_path):
     archive.publish_payments(DataFolder(spark, awkward_dir).table("payments"), str(tmp_path))
     log = read_files(spark, f"{tmp_path}/messages", schemas.TOPIC_MESSAGES)
-    decoded = decoding.live_payments(log).drop("seq", "item_pos").withColumnRenamed("msg_seq", "seq")
+    decoded = decoding.live_payments(log).drop("seq", "item_pos")
+    decoded = decoded.withColumnRenamed("msg_seq", "seq")
     assert_same_rows(decoded, brute_rules.usable(table_rows(awkward_dir, "payments")))
 
 
@@ -42,7 +44,7 @@ def test_alarm_messages_hold_their_own_fields_and_read_back(spark, data_dir):
     alarms = brute_rules.all_alarms(payments, table_rows(data_dir, "card_profiles"))
     published = rows_of(messages.publish_alarms(spark, data_dir))
     expected = [
-        {name: alarm[name] for name in ("seq", "payment_seq", "alarm_type", "card_id", "alarm_time")}
+        {key: alarm[key] for key in ("seq", "payment_seq", "alarm_type", "card_id", "alarm_time")}
         | {"message": alarm_object(alarm), "field_names": ",".join(sorted(alarm_object(alarm)))}
         for alarm in alarms
     ]
@@ -54,6 +56,25 @@ def test_alarm_messages_hold_their_own_fields_and_read_back(spark, data_dir):
     assert_same_rows(without_nulls(decoded.drop("msg_seq")), sent)
 
 
+def test_exported_profiles_load_back(spark, data_dir):
+    fields = brute_rules.grouped(messages.export_profiles(spark, data_dir).collect(), "store_key")
+    store = [
+        {"store_key": key, "entries": {row.field: row.text for row in rows}}
+        for key, rows in fields.items()
+    ]
+
+    def readable(profile):
+        """Only finite numbers and actual card ids survive the store."""
+        kept = {name: each if is_finite(each) else None for name, each in profile.items()}
+        if kept.get("cards"):
+            kept["cards"] = [card_id for card_id in kept["cards"] if card_id is not None]
+        return kept
+
+    hashes = frame(spark, "profile_store", store)
+    for load in (profile_hashes.card_profiles, profile_hashes.user_profiles):
+        assert_same_rows(load(hashes), map(readable, table_rows(data_dir, load.__name__)))
+
+
 def test_kafka_positions_are_unique_and_follow_each_partition(spark):
     records = [
         (topic, partition, offset, at(0), f"{offset}".encode())

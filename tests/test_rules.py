@@ -1,6 +1,7 @@
 """The ten rules at their boundaries, worked out by hand, and against brute force."""
 
 from dataclasses import dataclass, field
+from operator import or_
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def dormant_case(arrivals, expected, stored=at(0)):
 
 
 def multi_card_case(stops, expected):
-    return Case(schemas.MULTI_CARD_DISTANCE, located(*stops), expected, ("seq", "time_diff_seconds"))
+    fields = ("seq", "time_diff_seconds")
+    return Case(schemas.MULTI_CARD_DISTANCE, located(*stops), expected, fields)
 
 
 BURST = timed(*(MONTH + 1 + 60 * step for step in range(5)))
@@ -72,7 +74,7 @@ CASES = {
     ),
     "both payments must be low and close": Case(
         schemas.PIN_AVOIDANCE,
-        [a | b for a, b in zip(timed(0, 299, 599, 600, 601, 602), valued(50, 99.99, 50, 100, -5, 1))],
+        [*map(or_, timed(0, 299, 599, 600, 601, 602), valued(50, 99.99, 50, 100, -5, 1))],
         [(2,), (6,)],
     ),
     "speed needs time to have passed": Case(
@@ -180,7 +182,8 @@ def test_every_threshold_can_be_changed(spark, awkward_dir, small_segments):
 
 
 def test_a_rule_of_your_own_joins_the_built_in_ones(spark):
-    repeated = Rule(F.col("value") == F.col("previous.value"), {"twice": F.col("value")}, History.PREVIOUS)
+    value = F.col("value")
+    repeated = Rule(value == F.col("previous.value"), {"twice": value}, History.PREVIOUS)
     rules = {**Detector.of([schemas.NEGATIVE_TRANSACTION]).card_rules, "SameAmount": repeated}
     payments = [payment(1, value=-5.0), payment(2, value=7.0), payment(3, value=7.0)]
     alarms = Detector(rules).alarms(frame(spark, "payments", payments))

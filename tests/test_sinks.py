@@ -42,7 +42,7 @@ def test_an_unfinished_write_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, a=1), 0)
     table.upsert(pairs(spark, a=2), 1)
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    max(tmp_path.glob("**/_SUCCESS")).unlink()
     assert content(table.read()) == {"a": 1}
 
 

@@ -99,7 +99,8 @@ def test_every_message_lands_once_in_its_route(feed, tmp_path):
         return intake.route_topics(data.stream("topic_messages"), job)
 
     routes = {schemas.TRANSACTIONS_TOPIC: "payments", schemas.ALARMS_TOPIC: "alarms"}
-    expected = [row | {"route": routes.get(row["topic"], "other")} for row in TABLES["topic_messages"]]
+    log = TABLES["topic_messages"]
+    expected = [row | {"route": routes.get(row["topic"], "other")} for row in log]
     assert_same_rows(feed(start, "topic_messages"), expected)
     assert len(list(tmp_path.glob("output/messages/route=*"))) == 3
 
@@ -107,10 +108,13 @@ def test_every_message_lands_once_in_its_route(feed, tmp_path):
 def test_the_whole_detection_job(spark, feed, awkward_dir, tmp_path):
     forwarded, profiles = [], DataFolder(spark, awkward_dir).cards()
 
+    def forward(alarms):
+        forwarded.append(alarms.count())
+
     def start(data, job):
         # Only the profiles of the first start may count.
         current = profiles.limit(0) if forwarded else profiles
-        messages, forward = data.stream("topic_messages"), lambda rows: forwarded.append(rows.count())
+        messages = data.stream("topic_messages")
         return detection.detect_in_messages(messages, current, job, forward=forward)
 
     published = feed(start, "topic_messages")
@@ -138,7 +142,8 @@ def test_detection_from_the_key_value_store(spark, sample_dir):
 
 def test_cold_start_knows_only_the_written_back_profiles(spark, data_dir):
     payments = brute_decoding.live_payments(table_rows(data_dir, "topic_messages"))
-    alarms = brute_rules.all_alarms(payments, sql_rows(data_dir, equivalent_sql("profile_writeback")))
+    written_back = sql_rows(data_dir, equivalent_sql("profile_writeback"))
+    alarms = brute_rules.all_alarms(payments, written_back)
     assert_same_rows(live.restart_from_profiles(spark, data_dir), live_rows(alarms))
 
 
@@ -149,6 +154,12 @@ def test_warm_start_continues_the_archive(spark, data_dir):
     assert_same_rows(live.backfill_then_live(spark, data_dir), live_rows(alarms))
 
 
+def test_the_first_copy_wins_and_zero_equals_minus_zero(spark, tmp_path):
+    original = payment(1, value=-0.0, anomaly=True)
+    add_file(tmp_path, "payments", [payment(3, value=0.0), original, payment(2, value=0.0)])
+    assert rows_of(live.stream_drop_resends(spark, str(tmp_path))) == [original]
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     add_file(tmp_path, "payments", [payment(1, 0)])
     payments = stream_files(spark, f"{tmp_path}/payments.parquet", schemas.PAYMENTS, 1)

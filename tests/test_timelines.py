@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,19 +120,14 @@ def test_salted_join_equals_plain_join(spark, events, how):
 
 def multi_card_passes(spark, monkeypatch, payments):
     """Check the multi-card alarms against brute force, and count the passes that they took."""
-    passes, checkpointed = [], state_machine.checkpointed
-
-    def counting(rows):
-        passes.append(rows)
-        return checkpointed(rows)
-
-    monkeypatch.setattr(state_machine, "checkpointed", counting)
+    one_pass = Mock(wraps=state_machine._run_segments)
+    monkeypatch.setattr(state_machine, "_run_segments", one_pass)
     alarms = Detector.of([schemas.MULTI_CARD_DISTANCE]).alarms(frame(spark, "payments", payments))
     expected = brute_rules.all_alarms(payments)
     expected = [alarm for alarm in expected if alarm["alarm_type"] == schemas.MULTI_CARD_DISTANCE]
     assert expected
     assert_same_rows(without_nulls(alarms), expected)
-    return len(passes)
+    return one_pass.call_count
 
 
 def test_speculation_is_exact_for_a_machine_that_never_forgets(spark, monkeypatch):
