@@ -12,18 +12,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.numbers import floor_div
 from cardwatch.functions.times import SECOND
-from cardwatch.operators import state_machine
+from cardwatch.operators import running, state_machine
 from cardwatch.operators.matching import MATCH_REACH
 from cardwatch.operators.summaries import DASHBOARD_POINTS
 from cardwatch.operators.timelines import Timelines
+from cardwatch.sources.folders import checkpointed
 
 _FIELDS = ("is_alarm", "micros", "msg_seq", "item_pos", "value", "available_limit", "alarm_type")
 _IS_ALARM, _MICROS = 0, 1
 
-# A segment of a busy card is this many times the board's capacity, so that even alarms, which are
-# far rarer than payments, normally replace the whole board within it.
-_BOARDS_PER_SEGMENT = 20
+# A segment of a busy card is this many times the board's capacity, so that it normally replaces
+# everything on the board and its result does not depend on the segments before it.
+_BOARDS_PER_SEGMENT = 5
 
 
 def updated_boards(
@@ -33,7 +35,6 @@ def updated_boards(
     capacity: int = DASHBOARD_POINTS,
 ) -> DataFrame:
     """The boards of the cards that have new decoded payments or alarms, continuing `boards`."""
-    paid = payments.withColumns({"is_alarm": F.lit(False), "micros": F.unix_micros("ts")})
     alarmed = alarms.select(
         "card_id",
         "msg_seq",
@@ -42,6 +43,8 @@ def updated_boards(
         F.lit(True).alias("is_alarm"),
         F.unix_micros("alarm_time").alias("micros"),
     )
+    paid = payments.withColumns({"is_alarm": F.lit(False), "micros": F.unix_micros("ts")})
+    paid = _without_idle_payments(paid, _alarm_seconds(alarmed, boards), capacity)
     events = paid.unionByName(alarmed, allowMissingColumns=True).select(
         "card_id", F.struct("msg_seq", "item_pos").alias("seq"), *_FIELDS
     )
@@ -66,6 +69,35 @@ def board_timelines(boards: DataFrame) -> DataFrame:
     )
 
 
+def _alarm_seconds(alarmed: DataFrame, boards: DataFrame | None) -> DataFrame:
+    """Per card, the seconds in which a payment might match a new or a held alarm."""
+    times = alarmed.select("card_id", "micros")
+    if boards is not None:
+        held = boards.select("card_id", F.inline(state_machine.STATE)).where("is_alarm")
+        times = times.union(held.select(times.columns))
+    second = floor_div(F.col("micros"), SECOND)
+    around = F.explode(F.sequence(second - 1, second + 1)).alias("second")
+    return times.select("card_id", around, F.lit(True).alias("near_alarm")).distinct()
+
+
+def _without_idle_payments(paid: DataFrame, alarm_seconds: DataFrame, capacity: int) -> DataFrame:
+    """Spare the machine those payments of a busy card that cannot affect its final board.
+
+    A payment matters if it may use up an alarm, if it is held at the end, or if it is held along
+    with one that is, since it may then draw an alarm's mark away.
+    """
+    cards = Timelines.of(paid, "card_id", min_segment_rows=_BOARDS_PER_SEGMENT * capacity)
+    if cards.cuts is None:
+        return paid
+    return checkpointed(
+        cards.scan_backward({"n_later": running.count()})
+        .rows.withColumn("second", floor_div(F.col("micros"), SECOND))
+        .join(alarm_seconds, ["card_id", "second"], "left")
+        .where(F.col("near_alarm") | (F.col("n_later") < 2 * capacity))
+        .select(paid.columns)
+    )
+
+
 class _Held:
     """The latest events of one kind in arrival order, indexed by second for matching."""
 

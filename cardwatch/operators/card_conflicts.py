@@ -1,16 +1,24 @@
 """Every conflict between a user's cards, without the live rule's short memory and resets."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import geo
-from cardwatch.functions.planning import computed_once
-from cardwatch.functions.times import SECOND, period_number, seconds_between
+from cardwatch.functions.times import HOUR, SECOND, period_number
 from cardwatch.sources.folders import checkpointed
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _FRAME = ["user_id", "frame"]
-_CHUNK_ROWS = 500
+_PAYMENT = ["micros", "card_id", "latitude", "longitude"]
+_CHUNK_ROWS = 1000
+
+_Chunk = dict[str, np.ndarray]
 
 
 def card_conflicts(
@@ -18,78 +26,116 @@ def card_conflicts(
 ) -> DataFrame:
     """The payments made too far from another card of their user that paid shortly before.
 
-    Each gets its number of conflicts and the earliest partner. Partners are packed into bounded
-    chunks that spread over tasks, and a payment takes only a count and one partner from a chunk,
-    so pairs never become rows. The work grows with the payments of different cards that are close
-    in time; one card's own traffic and resent copies add no pairs.
+    Each gets its number of conflicts and the earliest partner. Payments are packed into bounded
+    chunks, and pairs of chunks are spread over tasks. A task compares two chunks as a matrix and
+    keeps a count and one partner per payment, so pairs of payments never become rows. Neither a
+    busy card's own traffic nor resent copies add comparisons.
     """
-    framed = checkpointed(_contested(payments, within_seconds))
-    partners = framed.groupBy(*_FRAME, "card_id", "ts", "latitude", "longitude").agg(
+    period = within_seconds * SECOND
+    framed = checkpointed(_contested(payments, period))
+    distinct = framed.groupBy(*_FRAME, *_PAYMENT).agg(
         F.min("seq").alias("seq"), F.count("*").alias("copies")
     )
-    layout = _chunk_layout(partners)
-    is_main, n_other, n_main = F.col("card_id") == F.col("main"), F.col("n_other"), F.col("n_main")
-
-    spread = F.xxhash64("seq")
-    own_chunk = F.when(is_main, n_other + F.pmod(spread, n_main)).otherwise(F.pmod(spread, n_other))
-    partner = F.struct("ts", "seq", "card_id", "latitude", "longitude", "copies")
-    chunks = partners.join(layout, _FRAME).groupBy(*_FRAME, own_chunk.alias("chunk"))
-    chunks = chunks.agg(F.collect_list(partner).alias("partners"))
-
-    n_relevant = F.when(is_main, n_other).otherwise(n_other + n_main)
-    probes = framed.where(F.col("frame") == F.col("period")).join(layout, _FRAME)
-    probes = probes.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_relevant - 1)))
-
-    def conflicts_with(other: Column) -> Column:
-        seconds = seconds_between(other["ts"], "ts")
-        speed = geo.speed_kmh(geo.distance_km(geo.place(), other), seconds)
-        is_close = (other["card_id"] != F.col("card_id")) & (seconds <= within_seconds)
-        return is_close & (speed >= limits.multi_card_kmh)
-
-    hits = F.filter("partners", conflicts_with)
-    n_hits = F.aggregate("hits.copies", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return (
-        probes.join(chunks, [*_FRAME, "chunk"])
-        .withColumn("hits", computed_once(hits))
-        .where(F.size("hits") > 0)
-        .groupBy("seq", "user_id", "card_id", "ts", "latitude", "longitude")
-        .agg(F.sum(n_hits).alias("n_conflicts"), F.min(F.array_min("hits")).alias("other"))
-        .select(
-            "seq",
-            "user_id",
-            "card_id",
-            "ts",
-            "n_conflicts",
-            F.col("other.seq").alias("other_seq"),
-            F.col("other.card_id").alias("card_id_2"),
-            geo.distance_km(geo.place(), F.col("other")).alias("distance_km"),
-        )
-    )
-
+    pairs = _chunk_pairs(checkpointed(distinct))
 
-def _contested(payments: DataFrame, period_seconds: int) -> DataFrame:
-    """The payments of each frame, a period and the one before, in which a user used two cards."""
-    framed = payments.select(
+    entry = pairs.schema["own"].dataType.elementType.simpleString()
+    compare = partial(_compare_chunks, period, limits.multi_card_kmh / geo.EARTH_RADIUS_KM / HOUR)
+    schema = f"user_id BIGINT, frame BIGINT, own {entry}, other {entry}, n BIGINT"
+    conflicts = (
+        pairs.mapInArrow(compare, schema)
+        .groupBy(*_FRAME, *(F.col("own")[name].alias(name) for name in _PAYMENT))
+        .agg(F.sum("n").alias("n_conflicts"), F.min("other").alias("other"))
+    )
+    return framed.join(conflicts, [*_FRAME, *_PAYMENT]).select(
         "seq",
         "user_id",
         "card_id",
-        "ts",
-        "latitude",
-        "longitude",
-        period_number("ts", period_seconds * SECOND).alias("period"),
-    ).withColumn("frame", F.explode(F.array("period", F.col("period") + 1)))
+        F.timestamp_micros("micros").alias("ts"),
+        "n_conflicts",
+        F.col("other.seq").alias("other_seq"),
+        F.col("other.card_id").alias("card_id_2"),
+        geo.distance_km(geo.place(), F.col("other")).alias("distance_km"),
+    )
+
+
+def _contested(payments: DataFrame, period: int) -> DataFrame:
+    """The payments of each frame, a period and the one before, in which a user used two cards."""
+    own_period = period_number("ts", period)
+    framed = payments.withColumn("micros", F.unix_micros("ts")).select(
+        "seq", "user_id", *_PAYMENT, F.explode(F.array(own_period, own_period + 1)).alias("frame")
+    )
     frames = framed.groupBy(_FRAME).agg((F.min("card_id") < F.max("card_id")).alias("contested"))
     return framed.join(frames.where("contested"), _FRAME, "semi")
 
 
-def _chunk_layout(partners: DataFrame) -> DataFrame:
-    """Per frame: its `main` card, and the number of chunks for that card and for all others.
+def _chunk_pairs(distinct: DataFrame) -> DataFrame:
+    """Each chunk of a frame, as `own`, with each chunk that it must meet, as `other`."""
+    n_mixed, n_main, spread = F.col("n_mixed"), F.col("n_main"), F.xxhash64("seq")
+    is_apart = (F.col("card_id") == F.col("main")) & (n_main > 0)
+    number = F.when(is_apart, n_mixed + F.pmod(spread, n_main)).otherwise(F.pmod(spread, n_mixed))
+    n_to_meet = F.when(is_apart, n_mixed).otherwise(n_mixed + n_main)
+    entry = F.struct("micros", "seq", "card_id", "latitude", "longitude", "copies")
+    chunks = checkpointed(
+        distinct.join(_chunk_layout(distinct), _FRAME)
+        .groupBy(*_FRAME, number.alias("number"), n_to_meet.alias("n_to_meet"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    to_meet = F.explode(F.sequence(F.lit(0), F.col("n_to_meet") - 1))
+    own = chunks.select(*_FRAME, to_meet.alias("number"), F.col("entries").alias("own"))
+    other = chunks.select(*_FRAME, "number", F.col("entries").alias("other"))
+    return own.join(other, [*_FRAME, "number"]).drop("number")
+
+
+def _chunk_layout(distinct: DataFrame) -> DataFrame:
+    """Per frame: its `main` card, and the number of chunks for that card alone and for the rest.
 
-    The main card has chunks of its own so that its payments can skip them.
+    A main card that fills a chunk gets chunks of its own, which need not meet each other.
     """
-    sizes = partners.groupBy(*_FRAME, "card_id").agg(F.count("*").alias("n"))
+    n_apart = F.when(F.max("count") >= _CHUNK_ROWS, F.max("count")).otherwise(0)
+    sizes = distinct.groupBy(*_FRAME, "card_id").count()
     return sizes.groupBy(_FRAME).agg(
-        F.max(F.struct("n", "card_id"))["card_id"].alias("main"),
-        F.ceil(F.max("n") / _CHUNK_ROWS).alias("n_main"),
-        F.ceil((F.sum("n") - F.max("n")) / _CHUNK_ROWS).alias("n_other"),
+        F.max(F.struct("count", "card_id"))["card_id"].alias("main"),
+        F.ceil(n_apart / _CHUNK_ROWS).alias("n_main"),
+        F.ceil((F.sum("count") - n_apart) / _CHUNK_ROWS).alias("n_mixed"),
     )
+
+
+def _compare_chunks(
+    period: int, radians_per_micro: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each payment of a frame's newer period, its conflicts with the other chunk."""
+    for batch in batches:
+        found = []
+        frames = batch["frame"].to_numpy()
+        for row, (own, other) in enumerate(zip(_chunks(batch["own"]), _chunks(batch["other"]))):
+            newer = slice(np.searchsorted(own["micros"], frames[row] * period), None)
+            elapsed = own["micros"][newer, None] - other["micros"]
+            chord = np.sqrt(sum((own[axis][newer, None] - other[axis]) ** 2 for axis in "xyz"))
+            conflict = (
+                (own["card_id"][newer, None] != other["card_id"])
+                & (elapsed > 0)
+                & (elapsed <= period)
+                & (2 * np.arcsin(np.minimum(chord / 2, 1)) >= elapsed * radians_per_micro)
+            )
+            n, earliest = conflict @ other["copies"], other["index"][conflict.argmax(axis=1)]
+            found.append(np.array([np.full_like(n, row), own["index"][newer], earliest, n]))
+        rows, owns, others, counts = np.hstack(found)
+        result = (
+            batch.select(_FRAME)
+            .take(rows)
+            .append_column("own", batch["own"].flatten().take(owns))
+            .append_column("other", batch["other"].flatten().take(others))
+            .append_column("n", pa.array(counts))
+        )
+        yield result.filter(counts > 0)
+
+
+def _chunks(column: pa.ListArray) -> Iterator[_Chunk]:
+    """Each row's entries as arrays, with their places on the unit sphere and their flat `index`."""
+    entries = column.flatten()
+    fields = {name: entries.field(name).to_numpy() for name in ("micros", "card_id", "copies")}
+    lat, lon = np.radians(entries.field("latitude")), np.radians(entries.field("longitude"))
+    fields |= {"x": np.cos(lat) * np.cos(lon), "y": np.cos(lat) * np.sin(lon), "z": np.sin(lat)}
+    fields["index"] = np.arange(len(entries))
+    for start, end in pairwise([0, *np.cumsum(column.value_lengths())]):
+        yield {name: values[start:end] for name, values in fields.items()}

@@ -14,13 +14,11 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
-import cardwatch
 from cardwatch.operators.running import Merge
 from cardwatch.operators.timelines import N_SEGMENTS, SEGMENT, Timelines
 from cardwatch.sources.folders import checkpointed
@@ -29,9 +27,6 @@ OUTPUT = "output"
 STATE = "state"
 _FIRED = "_fired"
 
-# Machines travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(cardwatch)
-
 
 class Machine(Protocol):
     """The state of one key: a list of entries that must not grow with the number of rows.

@@ -1,5 +1,8 @@
 """Dashboards from the raw log. Small capacities make old points and alarms drop out."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
@@ -33,11 +36,23 @@ def feed(spark, folder, keep, capacity):
     return feed_in_batches(spark, folder, LOG, start)
 
 
-def timelines_of(spark, log, capacity):
+def alarm_at(seconds, alarm_type, card_id=1):
+    body = {"card_id": card_id, "alarm_time": at(seconds).timestamp(), "alarm_type": alarm_type}
+    return body, schemas.ALARMS_TOPIC
+
+
+def paid_at(seconds, card_id=1):
+    return wire_fields(payment(0, seconds, card_id=card_id)), schemas.TRANSACTIONS_TOPIC
+
+
+def log_of(events):
+    return [message(number, *event) for number, event in enumerate(events)]
+
+
+def boards_after(spark, log, capacity, boards=None):
     messages = frame(spark, "topic_messages", log)
     alarms = decoding.accepted_alarms(decoding.decode_alarms(messages))
-    boards = updated_boards(decoding.live_payments(messages), alarms, capacity=capacity)
-    return board_timelines(boards).drop("slot")
+    return updated_boards(decoding.live_payments(messages), alarms, boards, capacity)
 
 
 def test_label_dashboards_hold_the_latest_points(spark, tmp_path, small_segments):
@@ -55,30 +70,38 @@ def test_label_dashboards_hold_the_latest_points(spark, tmp_path, small_segments
     assert unknown and unknown == {paid["card_id"] for paid in PAYMENTS} - KNOWN
 
 
-def test_alarm_dashboards_resume_with_their_stored_alarms(spark, tmp_path):
-    timeline = feed(spark, tmp_path, keep_alarm_dashboards, 15).drop("slot")
-    assert_same_rows(timeline, brute_dashboards.timelines(PAYMENTS, ALARMS, KNOWN, 15))
-
+@pytest.mark.parametrize("capacity", [2, 15])
+def test_alarm_dashboards_resume_with_their_stored_alarms(spark, tmp_path, capacity):
+    timeline = feed(spark, tmp_path, keep_alarm_dashboards, capacity).drop("slot")
+    assert_same_rows(timeline, brute_dashboards.timelines(PAYMENTS, ALARMS, KNOWN, capacity))
+
+
+@pytest.mark.parametrize("alarm_share", [0.005, 0.4])
+def test_busy_cards_boards_survive_splitting(spark, alarm_share):
+    """The last payments of each card revisit all times, so their marks reveal the held alarms."""
+    draw, cards, times = random.Random(1), [1, 2, 3], range(0, 40, 5)
+    events = []
+    for number in range(1500):
+        card_id, seconds = draw.choice(cards), draw.choice(times) + draw.choice([0, 0.9, -0.9])
+        if draw.random() < alarm_share:
+            events.append(alarm_at(seconds, f"type {number}", card_id))
+        else:
+            events.append(paid_at(seconds if draw.random() < alarm_share else 100, card_id))
+    log = log_of(events + [paid_at(seconds, card_id) for seconds in times for card_id in cards])
+    payments, alarms = brute_decoding.live_payments(log), brute_decoding.alarms(log)
+    expected = brute_dashboards.timelines(payments, alarms, set(cards), len(times))
+    assert any(point["flag"] for point in expected)
 
-def test_a_busy_cards_board_survives_splitting(spark):
-    everyone = {event["card_id"] for event in PAYMENTS + ALARMS}
-    expected = brute_dashboards.timelines(PAYMENTS, ALARMS, everyone, 2)
-    assert_same_rows(timelines_of(spark, TABLES["topic_messages"], 2), expected)
+    earlier = boards_after(spark, log[:600], len(times))
+    boards = boards_after(spark, log[600:], len(times), earlier)
+    assert_same_rows(board_timelines(boards).drop("slot"), expected)
 
 
 def test_an_alarm_marks_one_earlier_and_one_later_payment(spark):
-    def alarm(seconds, alarm_type):
-        body = {"card_id": 1, "alarm_time": at(seconds).timestamp(), "alarm_type": alarm_type}
-        return body, schemas.ALARMS_TOPIC
-
-    def paid(seconds):
-        return (wire_fields(payment(0, seconds)),)
-
-    events = [paid(100), paid(100.5), alarm(100.4, "A"), alarm(100.4, "B"), alarm(201, "C")]
-    events += [paid(200), paid(101), paid(101), paid(101)]
-    log = [message(number, *event) for number, event in enumerate(events)]
-    marks = [row.alarm_type for row in timelines_of(spark, log, 10).orderBy("msg_seq").collect()]
-    assert marks == ["B", None, None, "A", "B", None]
+    events = [paid_at(100), paid_at(100.5), alarm_at(100.4, "A"), alarm_at(100.4, "B")]
+    events += [alarm_at(201, "C"), paid_at(200), paid_at(101), paid_at(101), paid_at(101)]
+    timeline = board_timelines(boards_after(spark, log_of(events), 10)).orderBy("msg_seq")
+    assert [point.alarm_type for point in timeline.collect()] == ["B", None, None, "A", "B", None]
 
 
 def test_user_dashboards_pool_the_listed_cards(spark, awkward_dir, tmp_path, small_segments):
