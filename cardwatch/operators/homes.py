@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import geo
 from cardwatch.operators.skew import salted_join
+from cardwatch.sources.folders import checkpointed
 
 _AXES = ("x", "y", "z")
 _HOME_SCHEMA = "user_id BIGINT, home_lat DOUBLE, home_lon DOUBLE"
@@ -28,7 +29,7 @@ def home_locations(payments: DataFrame) -> DataFrame:
     homes = _condensed(places).groupBy("user_id").applyInArrow(_home_of_user, _HOME_SCHEMA)
     km = geo.distance_km(geo.place(), geo.place("home_lat", "home_lon"))
     return (
-        salted_join(places, homes, "user_id")
+        salted_join(places, checkpointed(homes), "user_id")
         .groupBy("user_id", "home_lat", "home_lon")
         .agg(F.count("*").alias("n_payments"), F.sum(km).alias("total_km"))
         .select("user_id", "n_payments", "home_lat", "home_lon", "total_km")
@@ -49,8 +50,9 @@ def _condensed(places: DataFrame) -> DataFrame:
     distance = F.sqrt(sum(offset * offset for offset in offsets.values()))
     side = F.pow(2, F.floor(F.log2(distance + _NEGLIGIBLE))) * _CELL_SHARE
     cell = [F.floor(offset / F.col("side")).alias(f"at_{axis}") for axis, offset in offsets.items()]
+    # The centres are estimates, which a repeated task need not reproduce, so they are fixed here.
     return (
-        salted_join(points, centres, "user_id")
+        salted_join(points, checkpointed(centres), "user_id")
         .withColumn("side", side)
         .groupBy("user_id", "side", *cell)
         .agg(F.count("*").alias("weight"), *(F.sum(axis).alias(axis) for axis in _AXES))

@@ -1,13 +1,16 @@
 """What analysts see when they follow a card or a user."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.jobs.user_dashboards import write_user_dashboards
 from cardwatch.operators import matching, summaries, watchlist
 from cardwatch.operators.profiles import listed_cards
 from cardwatch.operators.timelines import Timelines
+from cardwatch.plans import rules
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import profile_hashes
+from cardwatch.sources.folders import checkpointed
 from cardwatch.streaming.dashboards import keep_alarm_dashboards, keep_label_dashboards
 
 
@@ -81,6 +84,15 @@ def match_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.alarm_timeline(data.valid_payments(), data.delivered_alarms())
 
 
+def alarm_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the alarms of our own ten rules that point at its card and time."""
+    alarms = rules.all_alarms(spark, data_dir).select(
+        F.struct("seq", "alarm_type").alias("alarm_seq"), "card_id", "alarm_time", "alarm_type"
+    )
+    payments = DataFolder(spark, data_dir).valid_payments()
+    return matching.alarm_timeline(payments, checkpointed(alarms))
+
+
 def unmatched_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside alarms that point at no payment."""
     data = DataFolder(spark, data_dir)

@@ -18,6 +18,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream with a busy card makes checkpoints in every batch; let Spark drop them once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down building each micro-batch.

@@ -1,7 +1,7 @@
 """From raw log messages to typed payments and alarms.
 
-Decoding needs no shuffle and no state, so every function here takes a table or a stream. Bad
-input never fails a job: it comes out as a reject that says why it was lost.
+Each message is decoded on its own, so every function here takes a table or a stream. Bad input
+never fails a job: it comes out as a reject that says why it was lost.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +73,8 @@ def decode_items(messages: DataFrame) -> DataFrame:
     all later ones get a `reason` and their `raw_text`. Split the rows with `accepted_payments`
     and `rejected_items`.
     """
-    tagged = messages.where(F.col("topic") == schemas.TRANSACTIONS_TOPIC).select(
+    transactions = _on_all_cores(messages).where(F.col("topic") == schemas.TRANSACTIONS_TOPIC)
+    tagged = transactions.select(
         "msg_seq",
         "payload",
         strict_json.tag_strings(F.col("payload")).alias("tagged"),
@@ -162,6 +163,14 @@ def rejected_alarms(decoded: DataFrame) -> DataFrame:
     return rejected.select("msg_seq", "reason", F.col("payload").alias("raw_text"))
 
 
+def _on_all_cores(messages: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so a log in only a few pieces is worth spreading."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.isStreaming or messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, "msg_seq")
+
+
 def _typed_members(parsed: Column, readers: dict) -> list[Column]:
     return [
         read(member(parsed, key)).alias(_COLUMN_OF_KEY.get(key, key))

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -55,6 +57,9 @@ class StreamJob:
         """Call `process` for every micro-batch. It must be safe to repeat with the same batch."""
 
         def run(rows: DataFrame, batch_id: int) -> None:
+            # Only the stream's own copy of the session changes. Without this, cached rows keep all
+            # shuffle partitions, and even a small batch writes a file for each.
+            rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
             batch = MicroBatch(rows, batch_id)
             try:
                 process(batch)

@@ -4,12 +4,13 @@ import random
 from collections import defaultdict
 from math import floor
 
+import numpy as np
 import pytest
 
 from cardwatch.operators import card_conflicts, components, homes
 from cardwatch.plans import evaluation, reports
 from cardwatch.plans.sql import equivalent_sql
-from tests.support.brute_rules import grouped, km_between, usable
+from tests.support.brute_rules import grouped, usable
 from tests.support.builders import frame, payment, write_folder
 from tests.support.compare import assert_same_rows, sql_rows, table_rows
 
@@ -81,15 +82,19 @@ def assert_good_homes(found, payments):
     counts = {user_id: len(own) for user_id, own in users.items()}
     assert {home.user_id: home.n_payments for home in found} == counts
     for home in found:
-        own = users[home.user_id]
-
-        def total_km(place):
-            return sum(km_between(place, paid) for paid in own)
-
+        own = [(paid["latitude"], paid["longitude"]) for paid in users[home.user_id]]
+        at_home, *at_own_places = total_km([(home.home_lat, home.home_lon), *own], own)
         assert abs(home.home_lat) <= 90 and abs(home.home_lon) <= 180
-        at_home = total_km({"latitude": home.home_lat, "longitude": home.home_lon})
         assert home.total_km == pytest.approx(at_home, abs=1e-3)
-        assert home.total_km <= 0.01 + 1.01 * min(map(total_km, own))
+        assert home.total_km <= 0.01 + 1.01 * min(at_own_places)
+
+
+def total_km(origins, places):
+    """For each origin, its summed distance to all places."""
+    (lat1, lon1), (lat2, lon2) = np.radians(origins).T[:, :, None], np.radians(places).T
+    east = np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    haversine = np.clip(np.sin((lat2 - lat1) / 2) ** 2 + east, 0, 1)
+    return 2 * 6371 * np.arcsin(np.sqrt(haversine)).sum(axis=1)
 
 
 def test_homes(spark, data_dir):

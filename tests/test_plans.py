@@ -6,7 +6,7 @@ from cardwatch.plans import rules
 from cardwatch.plans.catalog import QUERIES
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import decoding
-from tests.support.builders import write_folder
+from tests.support.builders import add_file, message, write_folder
 
 
 @pytest.fixture
@@ -54,7 +54,11 @@ def test_a_busy_card_is_shuffled_by_segment(spark, awkward_dir, small_segments,
     assert "_segment" in first_shuffle
 
 
-def test_messages_are_parsed_once_and_without_a_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(decoding.live_payments(DataFolder(spark, sample_dir).table("topic_messages")))
-    assert plan.count("from_json") == 2, "once to split an array, and once per item"
-    assert "Exchange" not in plan
+def test_messages_are_parsed_once_and_shuffled_only_to_use_idle_cores(spark, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    for n_files in range(1, cores + 1):
+        add_file(tmp_path, "topic_messages", [message(n_files, "{}")])
+        log = DataFolder(spark, str(tmp_path)).table("topic_messages")
+        plan = plan_of(decoding.live_payments(log))
+        assert plan.count("from_json") == 2, "once to split an array, and once per item"
+        assert ("Exchange" in plan) == (n_files < cores)

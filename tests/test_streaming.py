@@ -9,13 +9,14 @@ from cardwatch.operators.detection import Detector
 from cardwatch.plans import live
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.plans.sql import equivalent_sql
+from cardwatch.sources.decoding import live_payments
 from cardwatch.sources.tables import stream_files
 from cardwatch.streaming import detection, intake, matching, summaries
 from cardwatch.streaming.runner import StreamJob
 from cardwatch.streaming.sinks import AppendTable, KeyedTable
 from tests.support import brute_decoding, brute_rules
 from tests.support.awkward import awkward_tables
-from tests.support.builders import add_file, at, payment
+from tests.support.builders import add_file, at, payment, write_folder
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, table_rows
 from tests.support.feeding import feed_in_batches
 from tests.support.wire import alarm_object
@@ -154,6 +155,16 @@ def test_warm_start_continues_the_archive(spark, data_dir):
     assert_same_rows(live.backfill_then_live(spark, data_dir), live_rows(alarms))
 
 
+def test_payment_jobs_can_be_fed_from_the_raw_log(feed, tmp_path):
+    def start(data, job):
+        return summaries.keep_daily_spend(live_payments(data.stream("topic_messages")), job)
+
+    decoded = enumerate(brute_decoding.live_payments(TABLES["topic_messages"]))
+    typed = write_folder(tmp_path / "typed", payments=[paid | {"seq": n} for n, paid in decoded])
+    expected = sql_rows(typed, equivalent_sql("stream_daily_spend"))
+    assert_same_rows(feed(start, "topic_messages"), expected)
+
+
 def test_the_first_copy_wins_and_zero_equals_minus_zero(spark, tmp_path):
     original = payment(1, value=-0.0, anomaly=True)
     add_file(tmp_path, "payments", [payment(3, value=0.0), original, payment(2, value=0.0)])
