@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# What a stream runs with, unless the session says otherwise.
+_STREAM_SETTINGS = {
+    # Aggregates hold an entry per card, or even per payment, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise cached rows keep all shuffle partitions, and a small batch writes a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -46,36 +55,36 @@ class StreamJob:
     def under(cls, folder: str) -> StreamJob:
         return cls(f"{folder}/output", f"{folder}/restart")
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.restart}/checkpoint"
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
     def start_batches(
         self, stream: DataFrame, process: Callable[[MicroBatch], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call `process` for every micro-batch. It must be safe to repeat with the same batch."""
 
         def run(rows: DataFrame, batch_id: int) -> None:
-            # Only the stream's own copy of the session changes. Without this, cached rows keep all
-            # shuffle partitions, and even a small batch writes a file for each.
-            rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
             batch = MicroBatch(rows, batch_id)
             try:
                 process(batch)
             finally:
                 batch.release()
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(run))
+        writer = stream.writeStream.outputMode(mode).foreachBatch(run)
+        return self._start(stream.sparkSession, writer)
 
     def start_files(self, stream: DataFrame, name: str, *partition_by: str) -> LiveTable:
         """Append a stream to the output table `name` with Spark's exactly-once file sink."""
         path = f"{self.output}/{name}"
         writer = stream.writeStream.format("parquet").option("path", path)
-        query = self.start(writer.partitionBy(*partition_by))
+        query = self._start(stream.sparkSession, writer.partitionBy(*partition_by))
         reader = stream.sparkSession.read.schema(stream.schema)
         return LiveTable(query, lambda: reader.parquet(path))
 
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.trigger(**trigger)
+        # A stream takes a copy of the session's settings as it starts.
+        with _defaults(spark, _STREAM_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.restart}/checkpoint")
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -88,3 +97,16 @@ class LiveTable:
         """Wait for the job to end, and return its output."""
         self.query.awaitTermination()
         return self.read()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a moment, those settings that the session has left unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

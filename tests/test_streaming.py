@@ -186,6 +186,14 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
         running.query.stop()
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, awkward_dir, tmp_path):
+    settings, payments = spark.conf.getAll, DataFolder(spark, awkward_dir).stream("payments")
+    running = summaries.keep_heat_map(payments, StreamJob.under(str(tmp_path)))
+    running.final()
+    assert "rocksdbPutCount" in running.query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == settings
+
+
 def test_a_lateness_bound_lets_old_windows_be_forgotten(spark, tmp_path):
     job, data = StreamJob.under(str(tmp_path)), DataFolder(spark, str(tmp_path))
     for batch in ([payment(1, 0), payment(2, 0)], [payment(3, 10**6)], [payment(4, 10**6)]):
