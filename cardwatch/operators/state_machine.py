@@ -2,22 +2,26 @@
 
 Such logic has no mergeable summary: what a row does depends on everything before it. A busy key
 is still processed in parallel, by speculation. All its segments run at once from a guessed state,
-and a segment runs again whenever the segment before it ended in another state than the one
-guessed. When none is left to repeat, the result is that of one sequential pass. The machines used
-here forget their starting state quickly, so two or three passes suffice; a machine that never
-forgets would need one pass per segment.
+and a segment runs again if the one before it ended in a state that it has not been run from. Once
+runs link up from the first segment to the last, they are exactly one sequential pass.
+
+Machines that soon forget their starting state, as ours do, link up in the second pass. One that
+flips between a few states needs passes in the logarithm of the number of segments, since earlier
+runs stay usable. Only a state that keeps growing through all segments needs a pass for each.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from hashlib import sha256
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cardwatch.operators.running import Merge
 from cardwatch.operators.timelines import N_SEGMENTS, SEGMENT, Timelines
@@ -25,7 +29,13 @@ from cardwatch.sources.folders import checkpointed
 
 OUTPUT = "output"
 STATE = "state"
-_FIRED = "_fired"
+
+# The last row of a run says whether it had output, and has digests of its first and last state.
+_FIRED, _FROM, _TO = "_fired", "_from", "_to"
+_PASS = "_pass"
+
+# A run is named by its key, segment and pass.
+_Run = tuple[int, int, int]
 
 
 class Machine(Protocol):
@@ -64,7 +74,7 @@ def run_machine(timelines: Timelines, spec: MachineSpec, memory: DataFrame | Non
     rows = timelines.rows.withColumn(STATE, F.array().cast(ArrayType(entry_type)))
     if memory is not None:
         rows = rows.unionByName(timelines.at_first_segment(memory), allowMissingColumns=True)
-    run = _run_segments if timelines.cuts is None else _run_until_settled
+    run = _run_segments if timelines.cuts is None else _run_until_linked
     return run(timelines, spec, rows)
 
 
@@ -79,23 +89,55 @@ def final_states(result: DataFrame, key: str) -> DataFrame:
     return result.where(is_final).select(key, STATE)
 
 
-def _run_until_settled(timelines: Timelines, spec: MachineSpec, rows: DataFrame) -> DataFrame:
-    segment = timelines.segment_key
-    result = checkpointed(_run_segments(timelines, spec, rows))
-    stale = starts = _first_guess(timelines, spec, _handed_on(result)).select(*segment, STATE)
-    while not (stale := checkpointed(stale)).isEmpty():
-        # One row per segment of a busy key, which `skew.MAX_SEGMENTS` bounds.
-        repeated = F.broadcast(stale.select(segment))
-        again = rows.join(repeated, segment, "semi").unionByName(stale, allowMissingColumns=True)
-        settled = result.join(repeated, segment, "anti")
-        result = checkpointed(settled.unionByName(_run_segments(timelines, spec, again)))
-        used, starts = starts, _handed_on(result).select(*segment, STATE)
-        stale = starts.subtract(used)
-    return result
+class _Speculation:
+    """The runs made so far. What is collected and broadcast here is bounded by `MAX_SEGMENTS`."""
+
+    def __init__(self, key: str):
+        self._key = key
+        self._passes: list[DataFrame] = []
+        self._links: dict[tuple[int, int], dict[str, tuple[int, str]]] = defaultdict(dict)
+
+    def add_pass(self, result: DataFrame) -> DataFrame:
+        number = len(self._passes)
+        result = checkpointed(result.withColumn(_PASS, F.lit(number)))
+        ends = result.where(F.isnull(OUTPUT) & (F.col(N_SEGMENTS) > 1))
+        for key, segment, first, last in ends.select(self._key, SEGMENT, _FROM, _TO).collect():
+            self._links[key, segment][first] = number, last
+        self._passes.append(result)
+        return result
+
+    def best_chain(self) -> tuple[list[_Run], list[_Run]]:
+        """One run for each cut segment, and those among them that the next does not continue."""
+        chain, dead_ends, state = [], [], None
+        for (key, segment), runs in sorted(self._links.items()):
+            if segment > 0 and state not in runs:
+                dead_ends.append(chain[-1])
+            number, state = runs.get(state) or max(runs.values())
+            chain.append((key, segment, number))
+        return chain, dead_ends
+
+    def rows_of(self, runs: list[_Run]) -> DataFrame:
+        everything, names = reduce(DataFrame.unionByName, self._passes), [self._key, SEGMENT, _PASS]
+        wanted = everything.sparkSession.createDataFrame(pa.table(list(zip(*runs)), names))
+        return everything.join(F.broadcast(wanted), names, "semi")
+
+
+def _run_until_linked(timelines: Timelines, spec: MachineSpec, rows: DataFrame) -> DataFrame:
+    segment, speculation = timelines.segment_key, _Speculation(timelines.key)
+    first_pass = speculation.add_pass(_run_segments(timelines, spec, rows))
+    starts = _first_guess(timelines, spec, _handed_on(first_pass))
+    chain, dead_ends = speculation.best_chain()
+    while dead_ends:
+        again = rows.join(F.broadcast(starts.select(segment)), segment, "semi")
+        again = again.unionByName(starts.select(*segment, STATE), allowMissingColumns=True)
+        speculation.add_pass(_run_segments(timelines, spec, again))
+        chain, dead_ends = speculation.best_chain()
+        starts = _handed_on(speculation.rows_of(dead_ends)) if dead_ends else None
+    return first_pass.where(F.col(N_SEGMENTS) == 1).unionByName(speculation.rows_of(chain))
 
 
 def _handed_on(result: DataFrame) -> DataFrame:
-    """For every segment but the first, the state in which the one before it ended."""
+    """The states in which runs ended, each addressed to the segment that follows."""
     ends = result.where(F.isnull(OUTPUT)).withColumn(SEGMENT, F.col(SEGMENT) + 1)
     return ends.where(F.col(SEGMENT) < F.col(N_SEGMENTS))
 
@@ -116,9 +158,14 @@ def _run_segments(timelines: Timelines, spec: MachineSpec, rows: DataFrame) -> D
     """One pass over the rows. A starting state is a row with a null order, and so comes first."""
     segment, order = timelines.segment_key, timelines.order
     ordered = rows.repartition(*segment).sortWithinPartitions(*segment, order)
-    entry_type = ordered.schema[STATE].dataType.elementType
-    schema = StructType([*ordered.schema]).add(OUTPUT, entry_type).add(_FIRED, BooleanType())
-    schema = schema.toNullable()
+    schema = (
+        StructType([*ordered.schema])
+        .add(OUTPUT, ordered.schema[STATE].dataType.elementType)
+        .add(_FIRED, "boolean")
+        .add(_FROM, "string")
+        .add(_TO, "string")
+        .toNullable()
+    )
     run = partial(_run_partition, segment, order, spec.fields, spec.start, to_arrow_schema(schema))
     return ordered.mapInArrow(run, schema)
 
@@ -131,34 +178,44 @@ def _run_partition(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted rows; emit those with an output, and each segment's last state."""
-    current, machine, fired = None, None, False
+    """Stream through sorted rows; emit those with an output, and a last row for each segment."""
+    current, machine, run = None, None, {}
 
-    def segment_end() -> dict:
-        return dict(zip(segment_key, current)) | {STATE: machine.state(), _FIRED: fired}
+    def last_row() -> dict:
+        return run | {STATE: machine.state(), _TO: _digest(machine.state())}
 
     for batch in batches:
-        found, ends = {}, []
+        found, ended = {}, []
         rows = zip(_tuples(batch, segment_key), _tuples(batch, fields))
         for index, (segment, row) in enumerate(rows):
             if segment != current:
                 if machine is not None:
-                    ends.append(segment_end())
+                    ended.append(last_row())
                 saved = [tuple(entry.values()) for entry in batch[STATE][index].as_py()]
-                current, machine, fired = segment, start(saved), False
+                run = dict(zip(segment_key, segment)) | {_FROM: _digest(saved), _FIRED: False}
+                current, machine = segment, start(saved)
                 if not batch[order][index].is_valid:
                     continue
             output = machine.step(row)
             if output is not None:
-                found[index], fired = output, True
-        columns = batch.take(pa.array(found.keys(), pa.int64())).columns
-        yield pa.record_batch([*columns, [*found.values()], [True] * len(found)], schema=schema)
-        yield pa.RecordBatch.from_pylist(ends, schema)
+                found[index], run[_FIRED] = output, True
+        yield _with_outputs(batch, found, schema)
+        yield pa.RecordBatch.from_pylist(ended, schema)
     if machine is not None:
-        yield pa.RecordBatch.from_pylist([segment_end()], schema)
+        yield pa.RecordBatch.from_pylist([last_row()], schema)
 
 
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
     """Rows as Python tuples. Nulls become zeros, so that NumPy keeps integers exact."""
     columns = (batch[name].fill_null(pa.scalar(0).cast(batch[name].type)) for name in names)
     return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+
+
+def _with_outputs(batch: pa.RecordBatch, found: dict, schema: pa.Schema) -> pa.RecordBatch:
+    columns = [*batch.take(pa.array(found.keys(), pa.int64())).columns, [*found.values()]]
+    blanks = [pa.nulls(len(found), kind) for kind in schema.types[len(columns) :]]
+    return pa.record_batch(columns + blanks, schema=schema)
+
+
+def _digest(state: list[tuple]) -> str:
+    return sha256(repr(state).encode()).hexdigest()

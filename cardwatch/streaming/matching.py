@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import DAY, period_number
-from cardwatch.operators.matching import matched_alarms
+from cardwatch.functions.times import period_number
+from cardwatch.operators.matching import MATCH_REACH, matched_alarms
 from cardwatch.operators.validation import complete_alarms, valid_payments
 from cardwatch.streaming.runner import LiveTable, MicroBatch, StreamJob
 from cardwatch.streaming.sinks import AppendTable, KeyedTable
 
+# A new payment concerns alarms within reach, and their other candidates lie within reach of those.
+_TICK = 2 * MATCH_REACH
+
 
 def match_streams(payments: DataFrame, feed: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the output table `matches`, with one row per alarm that has a matching payment.
@@ -26,14 +29,14 @@ def match_streams(payments: DataFrame, feed: DataFrame, job: StreamJob) -> LiveT
         waiting.append(arrived, batch.id)
         alarms, known = complete_alarms(arrived), arrived
         if batch.id > 0:
-            known = _around(waiting.read(), arrived)
+            known = batch.cache(_around(waiting.read(), arrived))
             concerned = matched_alarms(complete_alarms(known), _payments(arrived))
             alarms = alarms.union(concerned.select(alarms.columns))
         matches.upsert(matched_alarms(alarms.distinct(), _payments(known)), batch.id)
 
     paid = valid_payments(payments).select("seq", "card_id", "ts", "value")
     events = paid.unionByName(complete_alarms(feed), allowMissingColumns=True)
-    events = events.withColumn("day", period_number(F.coalesce("ts", "alarm_time"), DAY))
+    events = events.withColumn("tick", period_number(F.coalesce("ts", "alarm_time"), _TICK))
     return LiveTable(job.start_batches(events, process), matches.read)
 
 
@@ -42,6 +45,12 @@ def _payments(events: DataFrame) -> DataFrame:
 
 
 def _around(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The history near the days of the new events; Parquet statistics skip the rest."""
-    first, last = arrived.agg(F.min("day") - 1, F.max("day") + 1).first()
-    return history.where(F.col("day").between(F.lit(first), F.lit(last)))
+    """The history within a tick of a new event on the same card.
+
+    The range lets Parquet statistics skip most files; only what the join keeps goes on.
+    """
+    tick = F.col("tick")
+    first, last = arrived.agg(F.min(tick) - 1, F.max(tick) + 1).first()
+    near = arrived.select("card_id", F.explode(F.sequence(tick - 1, tick + 1)).alias("tick"))
+    in_range = history.where(tick.between(F.lit(first), F.lit(last)))
+    return in_range.join(near.distinct(), ["card_id", "tick"], "semi")

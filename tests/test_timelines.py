@@ -130,11 +130,11 @@ def multi_card_passes(spark, monkeypatch, payments):
     return one_pass.call_count
 
 
-def test_speculation_is_exact_for_a_machine_that_never_forgets(spark, monkeypatch):
+def test_a_machine_that_never_forgets_needs_far_fewer_passes_than_segments(spark, monkeypatch):
     """Two distant cards take turns, so every second payment alarms, counted from the very first."""
-    turns = [payment(n, n, card_id=n % 2, longitude=90.0 * (n % 2)) for n in range(1, 130)]
-    payments = [turns[0] | {"seq": 0}, *turns]
-    assert multi_card_passes(spark, monkeypatch, payments) > 2
+    spark.conf.set(skew.MIN_SEGMENT_SETTING, "100")
+    turns = [payment(n, n, card_id=n % 2, longitude=90.0 * (n % 2)) for n in range(10_000)]
+    assert 2 < multi_card_passes(spark, monkeypatch, turns) < 15
 
 
 def test_payments_from_the_far_future_need_no_extra_passes(spark, monkeypatch):
