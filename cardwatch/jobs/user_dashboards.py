@@ -25,10 +25,11 @@ def write_user_dashboards(
     listed = listed_cards(users)
 
     marks = summaries.label_marks()
-    cards = Timelines.of(checkpointed(live_payments(messages)), "card_id")
+    payments = checkpointed(live_payments(messages).join(listed, "card_id", "semi"))
+    cards = Timelines.of(payments, "card_id")
     points = summaries.most_recent(cards, capacity).withColumns(marks)
     points = points.select("card_id", "seq", *summaries.POINT_FIELDS, *marks)
-    series = replace_table(points.join(listed, "card_id", "semi"), f"{output}/series")
+    series = replace_table(points, f"{output}/series")
     activity = replace_table(summaries.activity(series), f"{output}/card_activity")
     pooled = series.join(listed, "card_id").select("user_id", "latitude", "longitude")
     replace_table(pooled, f"{output}/heat_points")

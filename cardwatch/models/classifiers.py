@@ -17,8 +17,8 @@ _MISSING = -1.0
 _ROWS_PER_TRAINING_TASK = 500_000
 _MIN_TRAINING_TASKS = 8
 _SCORE_LEVELS = 10_000
-# Spark's classifiers take no more classes than this. Labels are free text, so rarer spellings may
-# exist; the scenario model never predicts those.
+# Labels are free text, and every class costs memory in every node of the forest. A model tells
+# the most frequent scenarios apart and gives one of those to all payments.
 _MAX_SCENARIOS = 100
 
 

@@ -32,6 +32,7 @@ def outlier_scores(featured: DataFrame, top_percent: int = 1) -> DataFrame:
     signals = F.array(*(F.col(name) / unit for name, unit in _SIGNAL_UNITS.items()))
     bins = F.transform(signals, _bin).alias("bins")
     binned = checkpointed(featured.select("seq", "card_id", bins))
+    # At most `_N_BINS` rows per signal.
     histogram = binned.select(F.posexplode("bins")).groupBy("pos", "col").count().collect()
     n_payments = sum(count for signal, _, count in histogram if signal == 0)
     surprise = [[0.0] * _N_BINS for _ in _SIGNAL_UNITS]

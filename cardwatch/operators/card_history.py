@@ -18,9 +18,10 @@ class History(Flag):
 
     - PREVIOUS: `previous`, the card's last arrival before this one.
     - BLOCK: `block_values` of the count block that this payment fills, else null.
-    - WINDOW: `window_values`, `window_payments` and `window_mean` of the sliding count window that
-      this payment fills, else null; and `baseline`, the latest mean of an earlier window or,
-      before there is one, the profile's average.
+    - BASELINE: `window_values` and `window_mean` of the sliding count window that this payment
+      fills, else null; and `baseline`, the latest mean of an earlier window or, before there is
+      one, the profile's average.
+    - WINDOW: all of BASELINE, and that window's `window_payments`.
     - TIMES: `times`, the card's greatest times in microseconds, descending, this one considered.
     - FIRST: `first_ts`, the time of the card's first arrival.
     """
@@ -28,6 +29,7 @@ class History(Flag):
     NONE = 0
     PREVIOUS = auto()
     BLOCK = auto()
+    BASELINE = auto()
     WINDOW = auto()
     TIMES = auto()
     FIRST = auto()
@@ -50,25 +52,28 @@ def card_history(
     order: str = "seq",
 ) -> Timelines:
     """Add the chosen parts to valid payments, all with one shuffle."""
+    if History.WINDOW in parts:
+        parts |= History.BASELINE
     summaries, derived = {}, {}
+    block, window = limits.block_size, limits.window_size
     position = F.col("n_earlier") + 1
-    if parts & (History.BLOCK | History.WINDOW):
-        reach = max(limits.block_size, limits.window_size) - 1
+    fills_window = (position >= window) & ((position - window) % limits.window_step == 0)
+
+    if parts & (History.BLOCK | History.BASELINE):
+        reach = max(block, window) if History.BASELINE in parts else block
         summaries["n_earlier"] = running.count()
-        summaries["earlier_value"] = running.trailing(F.col("value"), reach)
+        summaries["earlier_value"] = running.trailing(F.col("value"), reach - 1)
     if History.PREVIOUS in parts:
         summaries["previous"] = running.previous("ts", "seq", "value", "latitude", "longitude")
     if History.BLOCK in parts:
-        fills_block = position % limits.block_size == 0
-        derived["block_values"] = F.when(fills_block, _last("value", limits.block_size))
+        derived["block_values"] = F.when(position % block == 0, _last("value", block))
+    if History.BASELINE in parts:
+        derived["window_values"] = F.when(fills_window, _last("value", window))
     if History.WINDOW in parts:
-        size = limits.window_size
-        summaries["earlier_seq"] = running.trailing(F.col("seq"), size - 1)
-        summaries["earlier_ts"] = running.trailing(F.col("ts"), size - 1)
-        fills_window = (position >= size) & ((position - size) % limits.window_step == 0)
-        members = F.arrays_zip(*(_last(name, size).alias(name) for name in ("seq", "ts", "value")))
-        derived["window_values"] = F.when(fills_window, _last("value", size))
-        derived["window_payments"] = F.when(fills_window, members)
+        summaries["earlier_seq"] = running.trailing(F.col("seq"), window - 1)
+        summaries["earlier_ts"] = running.trailing(F.col("ts"), window - 1)
+        fields = (_last(name, window).alias(name) for name in ("seq", "ts", "value"))
+        derived["window_payments"] = F.when(fills_window, F.arrays_zip(*fields))
     if History.TIMES in parts:
         times = running.greatest(F.unix_micros("ts"), limits.times_per_card)
         summaries["greatest_times"] = times
@@ -77,7 +82,7 @@ def card_history(
         summaries["first_ts"] = running.first(F.col("ts"))
 
     cards = Timelines.of(payments, "card_id", order).scan(summaries, memory).with_columns(**derived)
-    if History.WINDOW in parts:
+    if History.BASELINE in parts:
         cards = cards.with_columns(window_mean=_mean(_spent_in_window()))
         cards = cards.scan({"baseline": running.latest(F.col("window_mean"))}, memory)
     return cards
@@ -114,7 +119,7 @@ def rolling_baseline(
     payments: DataFrame, profiles: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Every full window of every card, with its mean and the baseline it is judged against."""
-    cards = card_history(payments, History.WINDOW, limits, memory_from_profiles(profiles))
+    cards = card_history(payments, History.BASELINE, limits, memory_from_profiles(profiles))
     window_no = (F.col("n_earlier") + 1 - limits.window_size) / limits.window_step
     return cards.rows.where(F.col("window_values").isNotNull()).select(
         "card_id",

@@ -19,7 +19,8 @@ _HOME_SCHEMA = "user_id BIGINT, home_lat DOUBLE, home_lon DOUBLE"
 _CELL_SHARE = 1 / 16
 # Angles below this, a few millimetres, are treated as zero.
 _NEGLIGIBLE = 1e-9
-_STARTING_POINTS = 256
+_MEDOID_SLACK = 0.004
+_DISTANCES_PER_STEP = 100_000
 _REFINEMENTS = 50
 
 
@@ -63,25 +64,37 @@ def _condensed(places: DataFrame) -> DataFrame:
 def _home_of_user(cells: pa.Table) -> pa.Table:
     cells = cells.sort_by([(axis, "ascending") for axis in _AXES])
     points = _normalised(np.column_stack([cells[axis].to_numpy() for axis in _AXES]))
-    x, y, z = _geometric_median(points, cells["weight"].to_numpy())
+    weights = cells["weight"].to_numpy().astype(float)
+    x, y, z = _refined(_medoid(points, weights), points, weights)
     lat, lon = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
     return pa.table({"user_id": cells["user_id"][:1], "home_lat": [lat], "home_lon": [lon]})
 
 
-def _geometric_median(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weiszfeld's iteration on the sphere.
+def _medoid(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The point with the least total distance, give or take `_MEDOID_SLACK`.
 
-    The total distance can have several local minima there, so it starts from the best of many of
-    the points themselves.
+    On a sphere the total has several local minima, so every point is a candidate. Each one that
+    is measured bounds the totals of all others by the triangle inequality, which rules most of
+    them out unmeasured (Newling and Fleuret, 2017).
     """
-    starts = points
-    if len(points) > _STARTING_POINTS:
-        marks = np.linspace(0, weights.sum(), _STARTING_POINTS, endpoint=False)
-        starts = points[np.searchsorted(weights.cumsum(), marks, side="right")]
-    groups = np.array_split(starts, 1 + len(points) // 1000)
-    totals = np.concatenate([_angles(points, group[:, None]) @ weights for group in groups])
-    best = starts[totals.argmin()]
+    candidates = np.random.default_rng(0).permutation(len(points))
+    per_step = max(1, _DISTANCES_PER_STEP // len(points))
+    best, least = None, np.inf
+    at_least = np.zeros(len(points))
+    while len(candidates):
+        measured, candidates = points[candidates[:per_step]], candidates[per_step:]
+        angles = _angles(points, measured[:, None])
+        totals = angles @ weights
+        if totals.min() < least:
+            best, least = measured[totals.argmin()], totals.min()
+        bounds = np.abs(totals[:, None] - weights.sum() * angles)
+        at_least = np.maximum(at_least, bounds.max(axis=0))
+        candidates = candidates[at_least[candidates] * (1 + _MEDOID_SLACK) < least]
+    return best
+
 
+def _refined(best: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weiszfeld's iteration on the sphere, for as long as it lowers the total distance."""
     angles = _angles(points, best)
     for _ in range(_REFINEMENTS):
         apart = np.sin(angles) > _NEGLIGIBLE

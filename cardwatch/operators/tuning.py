@@ -39,11 +39,40 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class _Option:
-    """One rule at one threshold. A set of options is written as the sum of their bits."""
+    """One rule at one threshold, known by a bit; or that rule switched off, with no bit."""
 
-    bit: int
     alarm_type: str
-    limits: Thresholds
+    parameter: str
+    threshold: float | None = None
+    bit: int = 0
+
+    @property
+    def limits(self) -> Thresholds:
+        return replace(DEFAULT_THRESHOLDS, **{self.parameter: self.threshold})
+
+
+# One option for each rule.
+_Choice = Sequence[_Option]
+
+
+@dataclass(frozen=True)
+class _Replay:
+    """What the options did on history: their alarms, and the anomalies per set that flags them."""
+
+    alarms_per_bit: Mapping[int, int]
+    anomalies_per_bits: DataFrame
+
+    def alarms(self, choice: _Choice) -> int:
+        return sum(self.alarms_per_bit.get(option.bit, 0) for option in choice)
+
+    def caught(self, choices: Sequence[_Choice]) -> list[int]:
+        """How many anomalies each choice flags; one that two rules flag counts once."""
+        masks = [sum(option.bit for option in choice) for choice in choices]
+        listed = F.from_json(F.lit(str(sorted(set(masks)))), "ARRAY<BIGINT>")
+        hits = self.anomalies_per_bits.withColumn("mask", F.explode(listed))
+        hits = hits.where(F.col("bits").bitwiseAND(F.col("mask")) != 0)
+        per_mask = dict(hits.groupBy("mask").sum("count").collect())
+        return [per_mask.get(mask, 0) for mask in masks]
 
 
 def tune_thresholds(
@@ -52,98 +81,80 @@ def tune_thresholds(
     alarms_per_payment: float = 0.05,
     space: SearchSpace = SEARCH_SPACE,
 ) -> DataFrame:
-    """One row per rule with its best threshold, or switched off, and what the choice achieves.
+    """One row per rule with its chosen threshold, or switched off, and what the choice achieves.
 
-    History is replayed once for all candidates. Anomalies are then counted per set of candidates
-    that flags them, so that one caught by two rules counts once, and the search needs only that
-    small table.
+    History is replayed once for all candidates, and a local search then needs only the counts.
+    The figures are measured on the same payments that the thresholds were chosen for.
     """
-    options = _options(space)
-    flags = checkpointed(_flags(payments, memory, options))
-    cost = {0: 0} | dict(flags.groupBy("bit").count().collect())
-    patterns = checkpointed(
-        flags.join(payments.where(is_anomaly()), "seq", "semi")
-        .groupBy("seq")
-        .agg(F.bit_or("bit").alias("caught_by"))
-        .groupBy("caught_by")
-        .count()
-    )
+    menus = _menus(space)
+    replay = _replayed(payments, memory, [each for menu in menus for each in menu if each.bit])
     n_payments, n_anomalies = payments.agg(F.count("*"), F.count_if(is_anomaly())).first()
     budget = int(alarms_per_payment * n_payments)
+    chosen = _climb(replay, menus, budget)
 
-    menus = [[0] + [each.bit for each in options if each.alarm_type == name] for name in space]
-    chosen = _climb(patterns, menus, cost, budget)
-    caught = _caught(patterns, [*chosen, sum(chosen)])
-    totals = (sum(cost.get(bit, 0) for bit in chosen), budget, caught[sum(chosen)], n_anomalies)
-    limits_of = {option.bit: option.limits for option in options}
+    total_caught, *caught_alone = replay.caught([chosen, *([option] for option in chosen)])
     report = [
-        (
-            alarm_type,
-            field,
-            float(getattr(DEFAULT_THRESHOLDS, field)),
-            bit != 0,
-            float(getattr(limits_of[bit], field)) if bit else None,
-            cost.get(bit, 0),
-            caught[bit],
-            *totals,
-        )
-        for (alarm_type, (field, _)), bit in zip(space.items(), chosen)
+        {
+            "alarm_type": option.alarm_type,
+            "parameter": option.parameter,
+            "default_threshold": float(getattr(DEFAULT_THRESHOLDS, option.parameter)),
+            "enabled": option.threshold is not None,
+            "threshold": option.threshold,
+            "n_alarms": replay.alarms([option]),
+            "n_caught": n_caught,
+            "total_alarms": replay.alarms(chosen),
+            "alarm_budget": budget,
+            "total_caught": total_caught,
+            "n_anomalies": n_anomalies,
+        }
+        for option, n_caught in zip(chosen, caught_alone)
     ]
     return payments.sparkSession.createDataFrame(report, _REPORT_SCHEMA)
 
 
-def _options(space: SearchSpace) -> list[_Option]:
-    settings = [(name, field, value) for name, (field, values) in space.items() for value in values]
-    if len(settings) > 63:
+def _menus(space: SearchSpace) -> list[list[_Option]]:
+    """Each rule's options, the first being to switch it off."""
+    if sum(len(values) for _, values in space.values()) > 63:
         raise ValueError("at most 63 candidate thresholds can be searched at once")
+    bits = (1 << position for position in range(63))
     return [
-        _Option(1 << number, name, replace(DEFAULT_THRESHOLDS, **{field: value}))
-        for number, (name, field, value) in enumerate(settings)
+        [_Option(name, field)] + [_Option(name, field, float(each), next(bits)) for each in values]
+        for name, (field, values) in space.items()
     ]
 
 
-def _flags(payments: DataFrame, memory: Memory, options: Sequence[_Option]) -> DataFrame:
-    """One row per alarm of every option: the option's `bit` and the flagged `seq`."""
+def _replayed(payments: DataFrame, memory: Memory, options: Sequence[_Option]) -> _Replay:
     card_rules = {
         str(option.bit): replace(CARD_RULES[option.alarm_type](option.limits), details={})
         for option in options
         if option.alarm_type in CARD_RULES
     }
     flags = Detector(card_rules).alarms(payments, memory)
-    flags = flags.select(F.col("alarm_type").cast("bigint").alias("bit"), "payment_seq")
+    flags = flags.select(F.col("alarm_type").cast("bigint"), "payment_seq")
     for option in options:
         if option.alarm_type not in CARD_RULES:
             alarms = Detector.of([option.alarm_type], option.limits).alarms(payments, memory)
             flags = flags.union(alarms.select(F.lit(option.bit), "payment_seq"))
-    return flags.withColumnRenamed("payment_seq", "seq")
-
-
-def _climb(
-    patterns: DataFrame, menus: Sequence[Sequence[int]], cost: Mapping[int, int], budget: int
-) -> tuple[int, ...]:
-    """From all rules off, take the best affordable move until none catches more or costs less."""
+    flags = checkpointed(flags.toDF("bit", "seq"))
 
-    def total_cost(choice: tuple[int, ...]) -> int:
-        return sum(cost.get(bit, 0) for bit in choice)
+    anomalies = flags.join(payments.where(is_anomaly()), "seq", "semi")
+    per_set = anomalies.groupBy("seq").agg(F.bit_or("bit").alias("bits")).groupBy("bits").count()
+    return _Replay(dict(flags.groupBy("bit").count().collect()), checkpointed(per_set))
 
-    current, best = None, (0,) * len(menus)
-    while best != current:
-        current = best
-        moves = {choice for choice in _moves(current, menus) if total_cost(choice) <= budget}
-        caught = _caught(patterns, [sum(choice) for choice in moves])
-        _, _, best = max((caught[sum(choice)], -total_cost(choice), choice) for choice in moves)
-    return best
 
-
-def _moves(current: tuple[int, ...], menus: Sequence[Sequence[int]]) -> Iterator[tuple[int, ...]]:
-    """The choices that differ from the current one in a few rules at most, itself included."""
+def _climb(replay: _Replay, menus: Sequence[_Choice], budget: int) -> _Choice:
+    """From all rules off, take the best affordable move until none catches more or costs less."""
+    current = tuple(menu[0] for menu in menus)
+    while True:
+        affordable = (move for move in _moves(current, menus) if replay.alarms(move) <= budget)
+        choices = [current, *affordable]
+        merits = [(n, -replay.alarms(each)) for n, each in zip(replay.caught(choices), choices)]
+        if max(merits) == merits[0]:
+            return current
+        current = choices[merits.index(max(merits))]
+
+
+def _moves(current: _Choice, menus: Sequence[_Choice]) -> Iterator[_Choice]:
+    """The choices that differ from the current one in a few rules at most."""
     for rules in combinations(range(len(menus)), min(_RULES_CHANGED_PER_MOVE, len(menus))):
-        yield from product(*(menus[i] if i in rules else [bit] for i, bit in enumerate(current)))
-
-
-def _caught(patterns: DataFrame, choices: Sequence[int]) -> dict[int, int]:
-    """How many anomalies each set of options flags."""
-    listed = F.from_json(F.lit(str(sorted(set(choices)))), "ARRAY<BIGINT>")
-    hits = patterns.withColumn("choice", F.explode(listed))
-    hits = hits.where(F.col("caught_by").bitwiseAND(F.col("choice")) != 0)
-    return dict.fromkeys(choices, 0) | dict(hits.groupBy("choice").sum("count").collect())
+        yield from product(*(menus[i] if i in rules else [kept] for i, kept in enumerate(current)))

@@ -101,8 +101,8 @@ def write_back_profiles(payments: DataFrame, profiles: DataFrame, job: StreamJob
     def process(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         memory = stored.read(batch.id, rows.select("card_id"))
-        history = card_history(rows, History.WINDOW | History.FIRST, memory=memory)
-        learned = batch.cache(history.memory().drop("earlier_seq", "earlier_ts"))
+        history = card_history(rows, History.BASELINE | History.FIRST, memory=memory)
+        learned = batch.cache(history.memory())
         stored.upsert(learned, batch.id)
         _write_back(cards, learned, batch.id)
 

@@ -31,5 +31,11 @@ class Thresholds:
     times_per_card: int = 5
     payments_per_user: int = 5
 
+    def __post_init__(self) -> None:
+        if min(self.block_size, self.window_size, self.times_per_card) < 2:
+            raise ValueError("block_size, window_size and times_per_card must be at least 2")
+        if min(self.window_step, self.payments_per_user) < 1:
+            raise ValueError("window_step and payments_per_user must be at least 1")
+
 
 DEFAULT_THRESHOLDS = Thresholds()

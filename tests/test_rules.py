@@ -181,6 +181,12 @@ def test_every_threshold_can_be_changed(spark, awkward_dir, small_segments):
     assert_same_rows(without_nulls(alarms), expected)
 
 
+@pytest.mark.parametrize("size", [{"window_size": 1}, {"window_step": 0}])
+def test_sizes_that_make_no_rule_are_refused(size):
+    with pytest.raises(ValueError, match="must be at least"):
+        Thresholds(**size)
+
+
 def test_a_rule_of_your_own_joins_the_built_in_ones(spark):
     value = F.col("value")
     repeated = Rule(value == F.col("previous.value"), {"twice": value}, History.PREVIOUS)
