@@ -19,18 +19,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`) between integers, each `node` with a label shared by its `component`.
 
     In each step, tasks merge the nodes that their own chunk of edges connects under a random
-    leader. Only nodes that got several leaders leave edges for the next step, between those
-    leaders, so the graph shrinks geometrically and no component is ever gathered in one place.
+    leader, so a node gets at most one leader per chunk. Only nodes with several leave edges for
+    the next step, between those leaders. The graph shrinks geometrically, and no component is ever
+    gathered in one place.
     """
     steps = []
     while not steps or not edges.isEmpty():
         merge_locally = partial(_merge_chunks, seed=len(steps))
-        stars = checkpointed(edges.mapInArrow(merge_locally, "node BIGINT, leader BIGINT"))
-        chosen = stars.groupBy("node").agg(F.min("leader").alias("component"))
-        steps.append(chosen)
-        rivals = stars.join(chosen, "node").where(F.col("leader") != F.col("component"))
-        edges = rivals.select(F.col("component").alias("a"), F.col("leader").alias("b"))
-        edges = checkpointed(edges.distinct())
+        # Ranges bring edges that share a node together, and split even the largest star.
+        chunks = edges.repartitionByRange("a", "b")
+        stars = chunks.mapInArrow(merge_locally, "node BIGINT, leader BIGINT")
+        nodes = checkpointed(stars.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
+        chosen = F.array_min("leaders")
+        steps.append(nodes.select("node", chosen.alias("component")))
+        rivals = F.explode(F.array_remove("leaders", chosen))
+        edges = nodes.select(chosen.alias("a"), rivals.alias("b")).distinct()
 
     labels = steps.pop()
     for step in reversed(steps):

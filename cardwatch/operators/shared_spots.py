@@ -27,7 +27,7 @@ def card_rings(payments: DataFrame) -> DataFrame:
     # Linking every card to one card of the meeting connects the same cards as all pairs would.
     hubs = visits.groupBy("spot", "hour").agg(F.min("card_id").alias("a"))
     links = visits.join(hubs, ["spot", "hour"]).select("a", F.col("card_id").alias("b"))
-    members = connected_components(links.where(F.col("a") != F.col("b")))
+    members = connected_components(links.where(F.col("a") != F.col("b")).distinct())
     rings = members.groupBy("component").agg(
         F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
     )
@@ -52,7 +52,7 @@ def hotspot_regions(payments: DataFrame, min_payments: int = 5) -> DataFrame:
         .select("a", (F.col("a") + F.col("step")).alias("b"))
         .join(busy, "b", "semi")
     )
-    regions = connected_components(touching.repartitionByRange("a"))
+    regions = connected_components(touching)
     return (
         visits.join(regions.withColumnRenamed("node", "spot"), "spot")
         .groupBy("component")

@@ -1,4 +1,5 @@
-SELECT * REPLACE (coalesce(payment_seq, seq) AS payment_seq)
+SELECT seq, coalesce(payment_seq, seq) AS payment_seq, card_id, alarm_type, alarm_time,
+       * EXCLUDE (seq, payment_seq, card_id, alarm_type, alarm_time)
 FROM (
     $negative_transaction
     UNION ALL BY NAME $very_high_value

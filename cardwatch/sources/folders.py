@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +35,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_marked(writer: DataFrameWriter, folder: str) -> None:
+    """Write Parquet to a new folder so that `completed` finds it, even where markers are off."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
 def completed(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern and in which a Spark write ran to its end."""
     file_system, markers = _resolve(spark, f"{pattern}/_SUCCESS")

@@ -46,7 +46,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     version = next_version(rows.sparkSession, path)
-    writer.parquet(version)
+    folders.write_marked(writer, version)
     return rows.sparkSession.read.schema(rows.schema).parquet(version).select(rows.columns)
 
 

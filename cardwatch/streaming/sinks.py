@@ -103,7 +103,7 @@ def _write_once(rows: DataFrame, folder: str) -> None:
         # Stateful operators upstream commit their state only when their rows are consumed.
         rows.write.format("noop").mode("append").save()
     else:
-        rows.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        folders.write_marked(rows.write, f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def _versioned(rows: DataFrame, version: int) -> DataFrame:

@@ -46,6 +46,17 @@ def test_an_unfinished_write_is_not_read(spark, tmp_path):
     assert content(table.read()) == {"a": 1}
 
 
+def test_tables_work_where_success_markers_are_switched_off(spark, tmp_path):
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    spark.conf.set(setting, "false")
+    try:
+        table.upsert(pairs(spark, a=1), 0)
+    finally:
+        spark.conf.unset(setting)
+    assert content(table.read()) == {"a": 1}
+
+
 def cluster_session(**settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -11,4 +11,6 @@ from tests.support.compare import assert_same_rows, sql_rows
 def test_query_equals_its_sql(spark, data_dir, name):
     expected = sql_rows(data_dir, equivalent_sql(name))
     assert expected, "the tables should give every query something to find"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert result.columns == list(expected[0])
+    assert_same_rows(result, expected)
