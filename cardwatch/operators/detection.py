@@ -14,6 +14,7 @@ from cardwatch import schemas
 from cardwatch.operators import multi_card
 from cardwatch.operators.card_history import History, card_history, memory_from_profiles
 from cardwatch.operators.card_rules import CARD_RULES, Rule, apply_rules
+from cardwatch.operators.timelines import Timelines
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _REMEMBER = "_remember"
@@ -68,15 +69,14 @@ class Detector:
 
         Identical alarms are all kept. Rules that need no history also accept a stream.
         """
+        history, followed = self._passes(payments, self.needs, memory, order)
         alarms = []
-        if self.needs:
-            history = card_history(payments, self.needs, self.limits, memory.cards, order)
+        if history is not None:
             alarms.append(apply_rules(history.rows, self.card_rules))
         elif self.card_rules:
             any_fires = reduce(or_, (rule.fires for rule in self.card_rules.values()))
             alarms.append(apply_rules(payments.where(any_fires), self.card_rules))
-        if self.multi_card:
-            followed = multi_card.follow_users(payments, self.limits, memory.users, order)
+        if followed is not None:
             alarms.append(multi_card.multi_card_alarms(followed))
         return _union(alarms)
 
@@ -84,35 +84,46 @@ class Detector:
         self, payments: DataFrame, memory: Memory = NO_MEMORY, order: str = "seq"
     ) -> Memory:
         """The new memory of the cards and users that paid, without evaluating card rules."""
-        cards, users = None, None
-        if self.needs:
-            cards = card_history(payments, self.needs, self.limits, memory.cards, order).memory()
-        if self.multi_card:
-            followed = multi_card.follow_users(payments, self.limits, memory.users, order)
-            users = multi_card.user_memory(followed)
-        return Memory(cards, users)
+        history, followed = self._passes(payments, self.needs, memory, order)
+        return Memory(
+            cards=None if history is None else history.memory(),
+            users=None if followed is None else multi_card.user_memory(followed),
+        )
 
     def advance(
         self, payments: DataFrame, memory: Memory, cache: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, Memory]:
         """The alarms, together with the new memory of the cards and users that paid.
 
-        Both come from the same pass, whose small result is handed to `cache`.
+        Both come from the same pass, whose small result is handed to `cache`: a card's memory is
+        emitted like one more alarm, which its last payment raises.
         """
+        parts = self.needs | History.FIRST if self.card_rules else History.NONE
+        history, followed = self._passes(payments, parts, memory, "seq")
         alarms, cards, users = [], None, None
-        if self.card_rules:
-            history = card_history(payments, self.needs | History.FIRST, self.limits, memory.cards)
+        if history is not None:
             remember = Rule(history.is_last(), {_REMEMBER: F.struct(*history.memory_columns())})
             emitted = cache(apply_rules(history.rows, {**self.card_rules, _REMEMBER: remember}))
             is_memory = F.col("alarm_type") == _REMEMBER
             alarms.append(emitted.where(~is_memory).drop(_REMEMBER))
             cards = emitted.where(is_memory).select("card_id", f"{_REMEMBER}.*")
-        if self.multi_card:
-            followed = cache(multi_card.follow_users(payments, self.limits, memory.users))
+        if followed is not None:
+            followed = cache(followed)
             alarms.append(multi_card.multi_card_alarms(followed))
             users = multi_card.user_memory(followed)
         return _union(alarms), Memory(cards, users)
 
+    def _passes(
+        self, payments: DataFrame, parts: History, memory: Memory, order: str
+    ) -> tuple[Timelines | None, DataFrame | None]:
+        """The payments followed by card and by user; None for a pass that no rule needs."""
+        history, followed = None, None
+        if parts:
+            history = card_history(payments, parts, self.limits, memory.cards, order)
+        if self.multi_card:
+            followed = multi_card.follow_users(payments, self.limits, memory.users, order)
+        return history, followed
+
 
 def _union(alarms: list[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), alarms)
