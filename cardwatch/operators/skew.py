@@ -45,6 +45,8 @@ def cut_points(rows: DataFrame, key: str, order: str, min_rows: int) -> pa.Table
         busy = _busy_keys(sample, key, min_samples)
         if not busy.segments:
             return None
+        # On a large table the sample is thinned, so that the window below sees a bounded number of
+        # rows: a few dozen per segment.
         thinning = max(1, busy.samples_per_segment // _SAMPLES_PER_SEGMENT)
         kept = F.col(key).isin(list(busy.segments)) & (F.hash(order) % thinning == 0)
         position = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1

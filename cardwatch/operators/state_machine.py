@@ -117,7 +117,8 @@ class _Speculation:
         return chain, dead_ends
 
     def rows_of(self, runs: list[_Run]) -> DataFrame:
-        everything, names = reduce(DataFrame.unionByName, self._passes), [self._key, SEGMENT, _PASS]
+        everything = reduce(DataFrame.unionByName, self._passes)
+        names = [self._key, SEGMENT, _PASS]
         wanted = everything.sparkSession.createDataFrame(pa.table(list(zip(*runs)), names))
         return everything.join(F.broadcast(wanted), names, "semi")
 

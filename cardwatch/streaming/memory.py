@@ -12,6 +12,8 @@ from cardwatch.streaming.sinks import KeyedTable
 
 
 class StoredMemory:
+    """The card and user memory of one job, below its restart location."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self._cards = KeyedTable(spark, f"{folder}/card_memory", ["card_id"])
         self._users = KeyedTable(spark, f"{folder}/user_memory", ["user_id"])
@@ -21,9 +23,6 @@ class StoredMemory:
         self._cards.initialize(memory.cards)
         self._users.initialize(memory.users)
 
-    def read(self) -> Memory:
-        return Memory(self._cards.read(), self._users.read())
-
     def recall(self, payments: DataFrame, batch_id: int) -> Memory:
         """The memory that a batch starts from, for the cards and users in it."""
         return Memory(
