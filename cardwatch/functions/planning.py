@@ -1,5 +1,8 @@
 """Keeping the optimiser from repeating expensive expressions."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,13 @@ def computed_once(value: Column) -> Column:
     costly it is. Filters stop at a generator, and this one generates exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body's lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one literal, rather than an expression per element."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

@@ -13,6 +13,8 @@ from cardwatch.sources.folders import checkpointed
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's defaults.
 _BATCHES_PER_CHUNK = 100
+# Once no more edges than this are left, one chunk finishes what would take several more steps.
+_LAST_STEP_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,10 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered in one place.
     """
     steps = []
-    while not steps or not edges.isEmpty():
+    while not steps or (remaining := edges.count()):
         merge_locally = partial(_merge_chunks, seed=len(steps))
-        # Ranges bring edges that share a node together, and split even the largest star.
-        chunks = edges.repartitionByRange("a", "b")
+        if steps and remaining <= _LAST_STEP_EDGES:
+            chunks = edges.coalesce(1)
+        else:
+            # Ranges bring edges that share a node together, and split even the largest star.
+            chunks = edges.repartitionByRange("a", "b")
         stars = chunks.mapInArrow(merge_locally, "node BIGINT, leader BIGINT")
         nodes = checkpointed(stars.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
         chosen = F.array_min("leaders")
@@ -50,10 +55,10 @@ def _merge_chunks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.R
         order = np.random.default_rng(seed).permutation(len(nodes))
         a, b = np.split(np.argsort(order)[ends], 2)
         nodes = nodes[order]
-        yield pa.record_batch({"node": nodes, "leader": nodes[_lowest_connected(a, b, len(nodes))]})
+        yield pa.record_batch({"node": nodes, "leader": nodes[lowest_connected(a, b, len(nodes))]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to size - 1 and edges a-b, the lowest node that each is connected to."""
     root = np.arange(size)
     while (root[a] != root[b]).any():

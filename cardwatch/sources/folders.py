@@ -60,6 +60,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a Spark write just put into a folder another ending."""
+    file_system, pattern = _resolve(spark, f"{folder}/part-*{old}")
+    for status in file_system.globStatus(pattern) or ():
+        source = status.getPath()
+        _, target = _resolve(spark, source.toString().removesuffix(old) + new)
+        if not file_system.rename(source, target):
+            raise OSError(f"could not rename {source}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
