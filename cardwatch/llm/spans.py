@@ -12,7 +12,7 @@ from cardwatch.llm.batches import cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_SPANS = 300_000
+_REMEMBERED_SPANS = 600_000
 _LONGEST_REMEMBERED = 32
 _WORD_ENDS = " \n,."
 _PROBE = "It's  a probe,\n\nwith café au lait... and 12.5 m, too. \n"
@@ -79,12 +79,14 @@ class SpanMemory:
             self._recent, self._older = {}, self._recent
         spans = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._recent.get, spans))
-        not_recent = [i for i, found in enumerate(ids) if found is None]
-        for i in not_recent:
-            ids[i] = self._older.pop(spans[i], None)
-        unknown = [i for i in not_recent if ids[i] is None]
+        unknown = []
+        for i in [i for i, found in enumerate(ids) if found is None]:
+            if spans[i] in self._older:
+                ids[i] = self._recent[spans[i]] = self._older.pop(spans[i])
+            else:
+                unknown.append(i)
         for i, encoded in zip(unknown, self._encode_spans([spans[i] for i in unknown])):
             ids[i] = encoded
-        short = (i for i in not_recent if len(spans[i]) <= _LONGEST_REMEMBERED)
-        self._recent.update((spans[i], ids[i]) for i in short)
+            if len(spans[i]) <= _LONGEST_REMEMBERED:
+                self._recent[spans[i]] = encoded
         return ids
