@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.models import classifiers, features, segments
+from cardwatch.models import classifiers, features, scenarios, segments
 from cardwatch.operators.detection import Memory
 from cardwatch.operators.validation import valid_payments
 from cardwatch.sources.folders import checkpointed
@@ -36,12 +36,12 @@ def name_scenarios(
     Writes and returns the table `scenarios`, with their `confusion` beside it.
     """
     past, future = _split(payments, profiles, cutoff)
-    model = PipelineModel.load(_save(classifiers.train_scenario_model(past), output))
-    named = classifiers.with_predicted_scenario(future.where("anomaly"), model)
+    model = replace_table(scenarios.train_scenario_model(past), f"{output}/model")
+    named = scenarios.with_predicted_scenario(future.where("anomaly"), model)
     named = named.select("seq", "card_id", "scenario", "predicted")
-    scenarios = replace_table(named, f"{output}/scenarios")
-    replace_table(classifiers.scenario_confusion(scenarios), f"{output}/confusion")
-    return scenarios
+    named = replace_table(named, f"{output}/scenarios")
+    replace_table(scenarios.scenario_confusion(named), f"{output}/confusion")
+    return named
 
 
 def train_for_stream(payments: DataFrame, output: str) -> tuple[str, Memory]:

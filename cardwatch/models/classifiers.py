@@ -1,25 +1,21 @@
-"""Random forests that learn the sender's labels from `FEATURES`.
+"""A random forest that learns from `FEATURES` which payments the sender labels anomalous.
 
-Models are Spark ML pipelines, and are saved and loaded as such.
+The model is a Spark ML pipeline, and is saved and loaded as such.
 """
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.labels import is_anomaly, scenario
 from cardwatch.models.features import FEATURES
 
 _MISSING = -1.0
 _ROWS_PER_TRAINING_TASK = 500_000
 _MIN_TRAINING_TASKS = 8
 _SCORE_LEVELS = 10_000
-# Labels are free text, and every class costs memory in every node of the forest. A model tells
-# the most frequent scenarios apart and gives one of those to all payments.
-_MAX_SCENARIOS = 100
 
 
 def train_anomaly_model(featured: DataFrame) -> PipelineModel:
@@ -59,29 +55,6 @@ def score_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def train_scenario_model(featured: DataFrame) -> PipelineModel:
-    """Learn from the labelled anomalies which fraud scenario a payment belongs to."""
-    named = featured.withColumn("scenario", scenario())
-    named = named.where(is_anomaly() & F.isnotnull("scenario"))
-    by_frequency = named.groupBy("scenario").count().orderBy(F.desc("count"), "scenario")
-    names = [row.scenario for row in by_frequency.take(_MAX_SCENARIOS)]
-    if not names:
-        return PipelineModel([_constant("CAST(NULL AS STRING) AS predicted")])
-    label = F.nullifzero(F.array_position(F.lit(names), F.col("scenario"))) - 1.0
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
-    return PipelineModel([*_fit_forest(named.withColumn("label", label)), naming])
-
-
-def with_predicted_scenario(featured: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the labelled `scenario` and the `predicted` one."""
-    predicted = model.transform(featured.fillna(_MISSING, FEATURES))
-    return predicted.select(*featured.columns, scenario().alias("scenario"), "predicted")
-
-
-def scenario_confusion(predicted: DataFrame) -> DataFrame:
-    return predicted.groupBy("scenario", "predicted").agg(F.count("*").alias("n_payments"))
-
-
 def _fit_forest(rows: DataFrame) -> list[Transformer]:
     """The stages that predict `label`; with fewer than two classes there is nothing to learn."""
     labelled = rows.dropna(subset="label").select("seq", "label", *FEATURES).fillna(_MISSING)

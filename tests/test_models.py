@@ -148,3 +148,16 @@ def test_live_scores_equal_batch_scores_across_restarts(spark, awkward_dir, tmp_
     batch = classifiers.with_score(featured, PipelineModel.load(model))
     assert len(set(live_scores)) > 10
     assert live_scores == [row.score for row in batch.orderBy("seq").collect()][len(archived) :]
+
+
+def test_the_rarest_of_very_many_scenarios_is_learned_too(spark, tmp_path):
+    def anomaly(seq, seconds, kind):
+        own = {"card_id": seq, "user_id": seq, "value": 1000.0 + kind}
+        return payment(seq, seconds, anomaly=True, anomaly_type=f"kind {kind}", **own)
+
+    kinds = [kind for kind in range(450) for _ in range(1 if kind >= 100 else 4)]
+    payments = [anomaly(seq, 0, kind) for seq, kind in enumerate(kinds)]
+    payments += [anomaly(10_000 + kind, AFTER_CUTOFF, kind) for kind in range(450)]
+    folder = write_folder(tmp_path, payments=payments)
+    named = rows_of(models.anomaly_type_classifier(spark, folder))
+    assert len(named) == 450 and all(row["predicted"] == row["scenario"] for row in named)
