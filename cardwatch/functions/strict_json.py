@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardwatch.functions.numbers import finite_or_null
+from cardwatch.functions.planning import let
 
 _TAG = "~"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -33,15 +34,18 @@ def parse(tagged: Column, schema: str) -> Column:
     Bare NaN, Infinity and -Infinity are accepted as numbers.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), tagged, F.lit('],"complete":true}')),
-        f"values ARRAY<{schema}>, complete BOOLEAN, error STRING",
+        F.concat(F.lit('{"members":{"values":['), tagged, F.lit('],"complete":[]}}')),
+        f"members MAP<STRING, ARRAY<{schema}>>, error STRING",
         _OPTIONS,
     )
-    sound = F.filter(
-        F.array(envelope),
-        lambda read: read["complete"] & read["error"].isNull() & (F.size(read["values"]) == 1),
-    )
-    return F.when(~_misspells_infinity(tagged), F.get(F.get(sound, 0)["values"], 0))
+
+    def only_value(read: Column) -> Column:
+        # Text that closes the envelope's bracket either adds a member or hides the last one.
+        values = read["members"]["values"]
+        is_closed = F.map_keys(read["members"]) == F.lit(["values", "complete"])
+        return F.when(is_closed & read["error"].isNull() & (F.size(values) == 1), values[0])
+
+    return F.when(~_misspells_infinity(tagged), let(envelope, only_value))
 
 
 def parse_object(tagged: Column, keys: Iterable[str]) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from cardwatch import schemas
 from cardwatch.jobs import ingestion
 from cardwatch.plans import messages
-from cardwatch.sources import decoding
+from cardwatch.sources import decoding, profile_hashes
 from cardwatch.sources.tables import read_files
 from tests.support import brute_decoding
 from tests.support.builders import at, frame, message, payment, wire_fields
@@ -129,3 +129,20 @@ def test_loaded_profiles(spark, data_dir):
     store = table_rows(data_dir, "profile_store")
     assert_same_rows(messages.load_card_profiles(spark, data_dir), brute_decoding.cards(store))
     assert_same_rows(messages.load_user_profiles(spark, data_dir), brute_decoding.users(store))
+
+
+def test_text_cannot_close_the_brackets_around_it(spark):
+    tails = ['],"x":[1', '],"x":[', f'],"more":[{GOOD}', '],"complete":[', '],"complete', "]}}"]
+    tails += ['],"complete":[]}}', '],"values":[', ']},"x":{"y":[', ']},"members":{"values":[']
+    payloads = [start + tail for start in (GOOD, f"[{GOOD}]") for tail in tails]
+    assert_decodes_like_python(spark, [GOOD, *payloads])
+
+    log = log_of([ALARM + tail for tail in tails], schemas.ALARMS_TOPIC)
+    alarms = decoding.decode_alarms(frame(spark, "topic_messages", log))
+    assert decoding.accepted_alarms(alarms).isEmpty()
+    store = [
+        {"store_key": f"user:{number}", "entries": {"cards": f"[1,2]{tail}"}}
+        for number, tail in enumerate(["", *tails])
+    ]
+    users = profile_hashes.user_profiles(frame(spark, "profile_store", store))
+    assert users.dropna(subset="cards").select("user_id", "cards").collect() == [(0, [1, 2])]
