@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import summaries
 from cardwatch.operators.profiles import listed_cards
+from cardwatch.operators.skew import salted_join
 from cardwatch.operators.summaries import DASHBOARD_POINTS
 from cardwatch.operators.timelines import Timelines
 from cardwatch.sources.decoding import live_payments
@@ -25,7 +26,7 @@ def write_user_dashboards(
     listed = listed_cards(users)
 
     marks = summaries.label_marks()
-    payments = checkpointed(live_payments(messages).join(listed, "card_id", "semi"))
+    payments = salted_join(checkpointed(live_payments(messages)), listed, "card_id", "semi")
     cards = Timelines.of(payments, "card_id")
     points = summaries.most_recent(cards, capacity).withColumns(marks)
     points = points.select("card_id", "seq", *summaries.POINT_FIELDS, *marks)

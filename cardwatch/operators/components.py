@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.skew import salted_join
 from cardwatch.sources.folders import checkpointed
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's defaults.
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = steps.pop()
     for step in reversed(steps):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        relabelled = step.join(later, "component", "left")
+        relabelled = salted_join(step, later, "component", "left", row_id="node")
         labels = relabelled.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 

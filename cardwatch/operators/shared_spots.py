@@ -1,6 +1,7 @@
 """What cards have in common through the spots where they pay: rings, hotspots and risk.
 
-A spot is a map cell of 0.01 degrees, about a kilometre.
+A spot is a map cell of 0.01 degrees, about a kilometre. One spot, card or ring may hold much of
+the data, so every join on them is salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from cardwatch.functions import geo
 from cardwatch.functions.labels import is_anomaly
 from cardwatch.functions.times import HOUR, period_number
 from cardwatch.operators.components import connected_components
+from cardwatch.operators.skew import SaltedRows, salted_join
 from cardwatch.sources.folders import checkpointed
 
 _SPOTS_PER_DEGREE = 100
@@ -22,16 +24,17 @@ def card_rings(payments: DataFrame) -> DataFrame:
 
     A ring is named after its least card id.
     """
-    hour = period_number("ts", HOUR).alias("hour")
-    visits = _at_spots(payments).where(is_anomaly()).select("spot", hour, "card_id").distinct()
+    meeting = F.concat_ws(" ", "spot", period_number("ts", HOUR)).alias("meeting")
+    anomalies = _at_spots(payments).where(is_anomaly())
+    visits = checkpointed(anomalies.select(meeting, F.col("card_id").alias("b")).distinct())
     # Linking every card to one card of the meeting connects the same cards as all pairs would.
-    hubs = visits.groupBy("spot", "hour").agg(F.min("card_id").alias("a"))
-    links = visits.join(hubs, ["spot", "hour"]).select("a", F.col("card_id").alias("b"))
-    members = connected_components(links.where(F.col("a") != F.col("b")).distinct())
+    hubs = visits.groupBy("meeting").agg(F.min("b").alias("a"))
+    links = salted_join(visits, hubs, "meeting", row_id="b").select("a", "b")
+    members = checkpointed(connected_components(links.where(F.col("a") != F.col("b")).distinct()))
     rings = members.groupBy("component").agg(
         F.min("node").alias("ring_id"), F.count("*").alias("ring_size")
     )
-    return members.join(rings, "component").select(
+    return salted_join(members, rings, "component", row_id="node").select(
         F.col("node").alias("card_id"), "ring_id", "ring_size"
     )
 
@@ -54,7 +57,7 @@ def hotspot_regions(payments: DataFrame, min_payments: int = 5) -> DataFrame:
     )
     regions = connected_components(touching)
     return (
-        visits.join(regions.withColumnRenamed("node", "spot"), "spot")
+        salted_join(visits, regions.withColumnRenamed("node", "spot"), "spot", row_id="card_id")
         .groupBy("component")
         .agg(
             F.min_by("cell_lat", "spot").alias("cell_lat"),
@@ -74,15 +77,16 @@ def propagated_risk(payments: DataFrame, steps: int = 10, restart: float = 0.15)
     n_sources = ties.where("is_source").select("card_id").distinct().count()
     start = F.col("is_source").cast("double") / max(n_sources, 1)
     cards = ties.select("card_id", "is_source").distinct().withColumn("risk", start)
+    by_card, by_spot = SaltedRows(ties, "card_id", "spot"), SaltedRows(ties, "spot", "card_id")
     for _ in range(steps):
         spots = (
-            ties.join(cards.select("card_id", "risk"), "card_id")
+            by_card.join(cards.select("card_id", "risk"))
             .groupBy("spot")
             .agg(F.sum(F.col("risk") * F.col("share_of_card")).alias("risk"))
         )
         received = F.sum(F.col("risk") * F.col("share_of_spot"))
         cards = checkpointed(
-            ties.join(spots, "spot")
+            by_spot.join(spots)
             .groupBy("card_id", "is_source")
             .agg((restart * start + (1 - restart) * received).alias("risk"))
         )
@@ -102,12 +106,12 @@ def _weighted_ties(payments: DataFrame) -> DataFrame:
     spots = visits.groupBy("spot").agg(F.count("*").alias("n_cards"))
     shared_spot = F.when(F.col("n_cards") > 1, F.col("spot")).alias("shared_spot")
     ties = (
-        visits.join(spots, "spot")
+        salted_join(visits, spots, "spot", row_id="card_id")
         .groupBy("card_id", "n_cards", shared_spot)
         .agg(F.min("spot").alias("spot"), F.count("*").alias("n_merged"))
     )
     return checkpointed(
-        ties.join(cards, "card_id").select(
+        salted_join(checkpointed(ties), cards, "card_id", row_id="spot").select(
             "card_id",
             "is_source",
             "spot",

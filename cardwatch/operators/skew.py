@@ -8,7 +8,7 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SEGMENT_SETTING = "spark.cardwatch.minSegmentRows"
@@ -57,30 +57,41 @@ def cut_points(rows: DataFrame, key: str, order: str, min_rows: int) -> pa.Table
         sample.unpersist()
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str = "seq"
-) -> DataFrame:
-    """Join a large, skewed table to one with few rows per key (inner, left, semi or anti).
+class SaltedRows:
+    """A large, skewed table that is ready to be joined to any with few rows per key.
 
     The rows of a busy key are spread over several salts and its lookup rows repeated for each.
     Rows with a null key match nothing, so they are spread without repeating anything.
     """
-    spark = rows.sparkSession
-    sample, min_samples = _sample(rows, key, row_id, min_segment_rows(spark))
-    busy = _busy_keys(sample, key, min_samples).segments
-
-    def with_salt_count(keyed: DataFrame) -> DataFrame:
-        if not busy:
-            return keyed.withColumn("_salts", F.lit(1))
-        counts = spark.createDataFrame(pa.table({key: list(busy), "_salts": list(busy.values())}))
-        return keyed.join(F.broadcast(counts), key, "left").fillna({"_salts": 1})
-
-    spread = F.xxhash64(row_id)
-    salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, "_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    left = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
-    right = with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, key: str, row_id: str = "seq"):
+        spark = rows.sparkSession
+        sample, min_samples = _sample(rows, key, row_id, min_segment_rows(spark))
+        busy = _busy_keys(sample, key, min_samples).segments
+        counts = pa.table({key: list(busy), "_salts": list(busy.values())})
+        self._key, self._counts = key, spark.createDataFrame(counts) if busy else None
+        spread = F.hash(row_id)
+        salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, "_salts"))
+        self.rows = self._with_salt(rows, salt)
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join."""
+        repeated = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return self.rows.join(repeated, [self._key, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, keyed: DataFrame, salt: Column) -> DataFrame:
+        if self._counts is None:
+            counted = keyed.withColumn("_salts", F.lit(1))
+        else:
+            counted = keyed.join(F.broadcast(self._counts), self._key, "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str = "seq"
+) -> DataFrame:
+    """Join a large, skewed table to one with few rows per key, as `SaltedRows` does."""
+    return SaltedRows(rows, key, row_id).join(lookup, how)
 
 
 def _sample(rows: DataFrame, key: str, row_id: str, min_rows: int) -> tuple[DataFrame, int]:

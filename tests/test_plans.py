@@ -2,11 +2,12 @@
 
 import pytest
 
+from cardwatch.operators import shared_spots, skew
 from cardwatch.plans import rules
 from cardwatch.plans.catalog import QUERIES
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import decoding
-from tests.support.builders import add_file, message, write_folder
+from tests.support.builders import add_file, frame, message, payment, write_folder
 
 
 @pytest.fixture
@@ -62,3 +63,21 @@ def test_messages_are_parsed_once_and_shuffled_only_to_use_idle_cores(spark, tmp
         plan = plan_of(decoding.live_payments(log))
         assert plan.count("from_json") == 2, "once to split an array, and once per item"
         assert ("Exchange" in plan) == (n_files < cores)
+
+
+def test_joins_on_a_spot_or_ring_with_most_cards_are_spread(spark, small_segments, monkeypatch):
+    join, largest = skew.SaltedRows.join, {}
+
+    def measuring(salted, *args):
+        sizes = salted.rows.groupBy(salted._key, "_salt").count().collect()
+        largest[salted._key] = max([largest.get(salted._key, 0), *(row[-1] for row in sizes)])
+        return join(salted, *args)
+
+    monkeypatch.setattr(skew.SaltedRows, "join", measuring)
+    rows = [payment(n, card_id=n, anomaly=True, latitude=max(0, n - 899) / 2) for n in range(1000)]
+    payments = frame(spark, "payments", rows)
+    assert shared_spots.card_rings(payments).where("ring_id = 0 AND ring_size = 900").count() == 900
+    risks = [card.risk for card in shared_spots.propagated_risk(payments, steps=1).collect()]
+    assert risks == pytest.approx([1 / 1000] * 1000)
+    assert largest.keys() == {"meeting", "component", "spot", "card_id"}
+    assert max(largest.values()) < 100
