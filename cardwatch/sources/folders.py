@@ -1,6 +1,7 @@
 """Folders on whichever Hadoop-compatible file system a path names."""
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -47,6 +48,21 @@ def completed(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in found]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
@@ -70,6 +86,24 @@ def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None
             raise OSError(f"could not rename {source}")
 
 
+def append_in_order(writer: DataFrameWriter, spark: SparkSession, folder: str) -> None:
+    """Add a write's Parquet files to a folder one by one, each newer and later by name than all."""
+    # Readers skip names that start with an underscore.
+    file_system, staging = _resolve(spark, f"{folder}/_staging-{uuid.uuid4().hex}")
+    writer.parquet(staging.toString())
+    present = (name.split("-")[0] for name in child_names(spark, folder))
+    newest = max((int(stamp) for stamp in present if stamp.isdigit()), default=0)
+    parts = (name for name in child_names(spark, staging.toString()) if name.startswith("part-"))
+    in_order = sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name))
+    for millis, name in enumerate(in_order, max(newest + 1, time.time_ns() // 1_000_000)):
+        source = staging.suffix(f"/{name}")
+        _, target = _resolve(spark, f"{folder}/{millis}-{name}")
+        file_system.setTimes(source, millis, -1)
+        if not file_system.rename(source, target):
+            raise OSError(f"could not rename {source}")
+    file_system.delete(staging, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,16 +1,20 @@
 """Matching a live alarm feed to live payments, whichever side arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import period_number
+from cardwatch.functions.numbers import floor_div
+from cardwatch.functions.times import DAY, period_number
 from cardwatch.operators.matching import MATCH_REACH, matched_alarms
 from cardwatch.operators.validation import complete_alarms, valid_payments
+from cardwatch.sources import folders
 from cardwatch.streaming.runner import LiveTable, MicroBatch, StreamJob
-from cardwatch.streaming.sinks import AppendTable, KeyedTable
+from cardwatch.streaming.sinks import KeyedTable
 
 # A new payment concerns alarms within reach, and their other candidates lie within reach of those.
 _TICK = 2 * MATCH_REACH
+# Events wait in a folder per day. Days this far apart share one, which bounds the folders.
+_DAY_FOLDERS = 4_096
 
 
 def match_streams(payments: DataFrame, feed: DataFrame, job: StreamJob) -> LiveTable:
@@ -21,15 +25,16 @@ def match_streams(payments: DataFrame, feed: DataFrame, job: StreamJob) -> LiveT
     just the alarms that it brought or that its payments concern.
     """
     spark = payments.sparkSession
-    waiting = AppendTable(spark, f"{job.restart}/waiting")
+    waiting = f"{job.restart}/waiting"
     matches = KeyedTable(spark, f"{job.output}/matches", ["alarm_seq"])
 
     def process(batch: MicroBatch) -> None:
         arrived = batch.cache(batch.rows)
-        waiting.append(arrived, batch.id)
+        by_day = arrived.withColumn("day", _day_folder(F.col("tick"))).hint("rebalance", "day")
+        by_day.sortWithinPartitions("day", "tick").write.parquet(waiting, "append", "day")
         alarms, known = complete_alarms(arrived), arrived
         if batch.id > 0:
-            known = batch.cache(_around(waiting.read(), arrived))
+            known = batch.cache(_around(waiting, arrived))
             concerned = matched_alarms(complete_alarms(known), _payments(arrived))
             alarms = alarms.union(concerned.select(alarms.columns))
         matches.upsert(matched_alarms(alarms.distinct(), _payments(known)), batch.id)
@@ -44,13 +49,18 @@ def _payments(events: DataFrame) -> DataFrame:
     return events.dropna(subset="seq")
 
 
-def _around(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The history within a tick of a new event on the same card.
+def _day_folder(tick: Column) -> Column:
+    return F.pmod(floor_div(tick, DAY // _TICK), F.lit(_DAY_FOLDERS))
 
-    The range lets Parquet statistics skip most files; only what the join keeps goes on.
+
+def _around(waiting: str, arrived: DataFrame) -> DataFrame:
+    """The waiting events within a tick of a new one on the same card; only their days are opened.
+
+    A batch that was repeated has left its events twice, so copies are dropped.
     """
-    tick = F.col("tick")
-    first, last = arrived.agg(F.min(tick) - 1, F.max(tick) + 1).first()
+    spark, tick = arrived.sparkSession, F.col("tick")
     near = arrived.select("card_id", F.explode(F.sequence(tick - 1, tick + 1)).alias("tick"))
-    in_range = history.where(tick.between(F.lit(first), F.lit(last)))
-    return in_range.join(near.distinct(), ["card_id", "tick"], "semi")
+    touched = {f"day={day}" for (day,) in near.select(_day_folder(tick)).distinct().collect()}
+    days = [f"{waiting}/{name}" for name in folders.child_names(spark, waiting) if name in touched]
+    history = spark.read.schema(arrived.schema).parquet(*days)
+    return history.join(near.distinct(), ["card_id", "tick"], "semi").distinct()

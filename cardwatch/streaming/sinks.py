@@ -8,14 +8,20 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.sources import folders
 
-_VERSION = "_version"
-_VERSION_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>snapshot|changes)")
+_VERSION, _BUCKET = "_version", "_bucket"
+_RUN_NAME = re.compile(r"(?P<last>\d+)-from-(?P<first>\d+)")
+
+_BUCKETS = 1 << 20
+_ROW_GROUP_BYTES = 2 << 20
+# With more buckets than this to fetch, hardly a row group would be skipped.
+_MAX_FETCHED_BUCKETS = 20_000
 
 
 @dataclass(frozen=True)
@@ -34,34 +40,44 @@ class AppendTable:
         return self.spark.read.parquet(*paths) if paths else None
 
 
+class _Run(NamedTuple):
+    """A folder with the rows that changed from the version `first` on."""
+
+    folder: str
+    first: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, where a batch costs about as much as its own keys.
 
-    A batch writes only its changed rows, and reading takes each key's newest. Every so many
-    batches a full snapshot is written instead, so a read never opens more folders than that.
-    Folders before the second-newest snapshot are no longer needed.
+    A batch writes only its changed rows, and reading takes each key's newest. Once there are
+    `max_runs` folders to read, a batch merges the newest into its own, stopping before one that is
+    much larger. So a large table is rewritten only when as much has changed. Files are sorted by a
+    hash bucket of the first key, which lets a read of a few keys skip nearly all row groups.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    max_runs: int = 12
 
     def initialize(self, rows: DataFrame | None) -> None:
         """Set the content that the first batch starts from, unless the table exists already."""
-        if rows is not None and not self._folders(None):
-            self._write(rows, "snapshot", 0)
+        if rows is not None and not self._runs(None):
+            self._write(rows, 0, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, of which there must be one per key."""
-        version = batch_id + 1
-        earlier = self.read(batch_id) if version % self.snapshot_every == 0 else None
-        if earlier is None:
-            self._write(rows, "changes", version)
-        else:
-            both = _versioned(rows, version).unionByName(earlier, allowMissingColumns=True)
-            self._write(self._newest(both), "snapshot", version)
+        """Insert or replace rows, one per key. They may have more columns than earlier ones."""
+        version, runs = batch_id + 1, self._runs(batch_id)
+        if len(runs) < self.max_runs:
+            self._write(rows, version, version)
+            return
+        sizes = [folders.size_in_bytes(self.spark, run.folder) for run in runs]
+        much_larger = (n for n in range(2, len(runs)) if sizes[n] > 2 * sum(sizes[:n]))
+        merged = runs[: next(much_larger, len(runs))]
+        both = _versioned(rows, version).unionByName(self._scan(merged), allowMissingColumns=True)
+        self._write(self._newest(both).drop(_VERSION, _BUCKET), merged[-1].first, version)
 
     def read(
         self, before_batch: int | None = None, matching: DataFrame | None = None
@@ -70,40 +86,60 @@ class KeyedTable:
 
         `matching` limits it to rows that agree with one of its rows, on some of the key columns.
         """
-        paths = self._folders(before_batch)
-        if not paths:
+        runs = self._runs(before_batch)
+        if not runs:
             return None
-        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
+        rows = self._scan(runs)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
-        return (self._newest(rows) if len(paths) > 1 else rows).drop(_VERSION)
+            fetched = rows.where(self._in_buckets_of(matching, runs))
+            rows = fetched.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+        return (self._newest(rows) if len(runs) > 1 else rows).drop(_VERSION, _BUCKET)
+
+    def _scan(self, runs: list[_Run]) -> DataFrame:
+        newest = self.spark.read.parquet(runs[0].folder)
+        return self.spark.read.schema(newest.schema).parquet(*(run.folder for run in runs))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(_BUCKETS))
+
+    def _in_buckets_of(self, matching: DataFrame, runs: list[_Run]) -> Column:
+        """A filter for the scan that every matching row passes."""
+        sizes = (folders.size_in_bytes(self.spark, run.folder) for run in reversed(runs))
+        if self.keys[0] not in matching.columns or all(size < _ROW_GROUP_BYTES for size in sizes):
+            return F.lit(True)
+        buckets = matching.select(self._bucket()).distinct().take(_MAX_FETCHED_BUCKETS + 1)
+        if not 0 < len(buckets) <= _MAX_FETCHED_BUCKETS:
+            return F.lit(bool(buckets))
+        return F.expr(f"{_BUCKET} IN ({', '.join(str(row[0]) for row in buckets)})")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        _write_once(_versioned(rows, version), f"{self.path}/{version:010d}-{kind}")
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        bucketed = _versioned(rows, last).withColumn(_BUCKET, self._bucket())
+        options = {"parquet.block.size": str(_ROW_GROUP_BYTES)}
+        folder = f"{self.path}/{last:010d}-from-{first}"
+        _write_once(bucketed.sortWithinPartitions(_BUCKET), folder, **options)
 
-    def _folders(self, last_version: int | None) -> list[str]:
-        """The completed folders from the newest back to the latest snapshot."""
+    def _runs(self, last_version: int | None) -> list[_Run]:
+        """The completed folders that together make up a version, newest first."""
         names = sorted(folders.child_names(self.spark, self.path), reverse=True)
-        paths = []
-        for name in filter(None, map(_VERSION_NAME.fullmatch, names)):
-            if last_version is None or int(name["version"]) <= last_version:
-                written = folders.completed(self.spark, f"{self.path}/{name[0]}/attempt=*")
-                paths += written
-                if written and name["kind"] == "snapshot":
-                    break
-        return paths
+        runs = []
+        for name in filter(None, map(_RUN_NAME.fullmatch, names)):
+            if last_version is None or int(name["last"]) <= last_version:
+                for folder in folders.completed(self.spark, f"{self.path}/{name[0]}/attempt=*"):
+                    runs.append(_Run(folder, int(name["first"])))
+                    last_version = int(name["first"]) - 1
+        return runs
 
 
-def _write_once(rows: DataFrame, folder: str) -> None:
+def _write_once(rows: DataFrame, folder: str, **options: str) -> None:
     if folders.completed(rows.sparkSession, f"{folder}/attempt=*"):
         # Stateful operators upstream commit their state only when their rows are consumed.
         rows.write.format("noop").mode("append").save()
     else:
-        folders.write_marked(rows.write, f"{folder}/attempt={uuid.uuid4().hex}")
+        folders.write_marked(rows.write.options(**options), f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def _versioned(rows: DataFrame, version: int) -> DataFrame:

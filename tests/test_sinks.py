@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.sources import folders
 from cardwatch.streaming.sinks import AppendTable, KeyedTable
@@ -24,7 +25,7 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path):
 
 
 def test_each_batch_sees_the_table_as_the_batches_before_left_it(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_runs=3)
     assert table.read() is None
     table.initialize(pairs(spark, a=0, z=0))
     table.initialize(pairs(spark, ignored=0))
@@ -38,6 +39,33 @@ def test_each_batch_sees_the_table_as_the_batches_before_left_it(spark, tmp_path
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
 
 
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_large_table(spark, tmp_path):
+    def cards(*ids):
+        return spark.range(*ids).withColumn("memory", F.sha2(F.col("id").cast("string"), 512))
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_runs=3)
+    table.initialize(cards(0, 400_000, 1, 1))
+    at_first = folders.size_in_bytes(spark, str(tmp_path))
+    for batch_id in range(6):
+        table.upsert(cards(7, 8).withColumn("memory", F.lit(f"batch {batch_id}")), batch_id)
+    assert folders.size_in_bytes(spark, str(tmp_path)) < 1.01 * at_first
+
+    fetched = table.read(matching=cards(7, 8).select("id"))
+    assert content(fetched) == {7: "batch 5"}
+    assert 0 < rows_scanned(fetched._jdf.queryExecution().executedPlan()) < 400_000 / 10
+
+
+def rows_scanned(plan) -> int:
+    """The rows that the file scans of an executed plan have read."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return rows_scanned(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    if name.startswith("Scan parquet"):
+        return plan.metrics().apply("numOutputRows").value()
+    children = plan.children()
+    return sum(rows_scanned(children.apply(number)) for number in range(children.size()))
+
+
 def test_an_unfinished_write_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, a=1), 0)

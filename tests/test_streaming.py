@@ -202,3 +202,24 @@ def test_a_lateness_bound_lets_old_windows_be_forgotten(spark, tmp_path):
         windows = rows_of(running.final())
     assert len(windows) == 10 and min(row["window_start"] for row in windows) == at(-240)
     assert running.query.lastProgress.stateOperators[0].numRowsTotal == 5
+
+
+def test_matching_opens_only_the_days_that_a_batch_touches(spark, tmp_path, monkeypatch):
+    around, opened = matching._around, set()
+
+    def recording(*args):
+        history = around(*args)
+        opened.update(file.split("/")[-2] for file in history.inputFiles() if "/day=" in file)
+        return history
+
+    monkeypatch.setattr(matching, "_around", recording)
+    noons = [43_200 + 86_400 * day for day in range(10)]
+    payments = [payment(seq, noon) for seq, noon in enumerate(noons)]
+    data = DataFolder(spark, write_folder(tmp_path, payments=payments))
+    for days in ([], [0, 9]):
+        alarms = [{"alarm_seq": day, "alarm_time": at(noons[day])} for day in days]
+        add_file(tmp_path, "alarm_feed", [a | {"card_id": 1, "alarm_type": "X"} for a in alarms])
+        streams = data.stream("payments"), data.stream("alarm_feed")
+        matches = matching.match_streams(*streams, StreamJob.under(str(tmp_path))).final()
+        assert sorted(match.seq for match in matches.collect()) == days
+    assert len(opened) == 2
