@@ -1,17 +1,21 @@
 """Jobs that create and maintain the profile store: the tables `cards`, `users` and `counters`."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
+from cardwatch.functions.planning import constant
 from cardwatch.operators import applications as opening
 from cardwatch.operators import profiles
 from cardwatch.operators.validation import valid_payments
 from cardwatch.sources import folders, profile_hashes
 from cardwatch.sources.tables import read_files, replace_table, table_exists
 
+_SNAPSHOT_NAME = re.compile(r"from_(-?\d+)_through_(-?\d+)")
+
 _log = logging.getLogger(__name__)
 
 
@@ -68,21 +72,29 @@ def open_cards(
 def apply_payments(cards: DataFrame, payments: DataFrame, output: str) -> DataFrame:
     """Roll the latest card snapshot in `output`, at first `cards`, forward; return the new one.
 
-    A snapshot is named after the last `seq` that it includes, and payments up to there are skipped.
-    Batches must therefore come in order, but may repeat or overlap.
+    A snapshot is named after the range of `seq` that it added, and payments in such a range are
+    skipped. Batches may therefore repeat or overlap. One with payments that an earlier batch
+    passed over is refused, since they could no longer be applied in order.
     """
-    spark = cards.sparkSession
-    included = [
-        int(name.removeprefix("through_"))
-        for name in folders.child_names(spark, output)
-        if name.startswith("through_") and table_exists(spark, f"{output}/{name}")
-    ]
-    if included:
-        cards = read_files(spark, f"{output}/through_{max(included)}", schemas.CARD_PROFILES)
-        payments = payments.where(F.col("seq") > max(included))
+    spark, seq = cards.sparkSession, F.col("seq")
+    names = filter(None, map(_SNAPSHOT_NAME.fullmatch, folders.child_names(spark, output)))
+    applied = {
+        (int(name[1]), int(name[2])): f"{output}/{name[0]}"
+        for name in names
+        if table_exists(spark, f"{output}/{name[0]}")
+    }
+    if applied:
+        _, reached = max(applied)
+        ranges = constant(list(applied), "ARRAY<ARRAY<BIGINT>>")
+        is_applied = F.exists(ranges, lambda ends: seq.between(ends[0], ends[1]))
+        if not payments.where((seq <= reached) & ~is_applied).isEmpty():
+            raise ValueError(f"the batch has payments before seq {reached} that were not applied")
+        cards = read_files(spark, applied[max(applied)], schemas.CARD_PROFILES)
+        payments = payments.where(seq > reached)
     updated = profiles.rolled_forward(cards, valid_payments(payments))
-    (last_seq,) = payments.agg(F.max("seq")).first()
-    return updated if last_seq is None else replace_table(updated, f"{output}/through_{last_seq}")
+    first, last = payments.agg(F.min(seq), F.max(seq)).first()
+    snapshot = f"{output}/from_{first}_through_{last}"
+    return updated if last is None else replace_table(updated, snapshot)
 
 
 def refit_cards(cards: DataFrame, payments: DataFrame, output: str) -> DataFrame:

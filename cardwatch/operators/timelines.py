@@ -22,7 +22,7 @@ from cardwatch.functions.planning import computed_once
 from cardwatch.operators import skew
 from cardwatch.operators.running import Merge, Running
 from cardwatch.operators.skew import CUTS
-from cardwatch.sources.folders import checkpointed
+from cardwatch.sources.folders import checkpointed, shared_folder
 
 SEGMENT = "_segment"
 N_SEGMENTS = "_n_segments"
@@ -50,6 +50,8 @@ class Timelines:
         The key is an integer and never null. The order is unique within a key; it may be a struct.
         """
         spark = rows.sparkSession
+        # Only a busy key needs the folder, but a job should not work until it meets one.
+        shared_folder(spark)
         cuts = skew.cut_points(rows, key, order, min_segment_rows or skew.min_segment_rows(spark))
         if not cuts:
             uncut = cls(rows, key, order)

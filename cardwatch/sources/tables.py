@@ -2,10 +2,13 @@
 
 A job replaces a table by writing its next version into a new numbered folder. Readers take the
 newest complete version, so a failed run leaves the table as it was, a job may replace the table
-that it reads, and the library never deletes anything.
+that it reads, and the library never deletes anything. Other tools must read the current version's
+own folder, which every job logs and `table_versions` tells.
 """
 
+import logging
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,15 @@ from cardwatch.sources import folders
 
 _VERSION_NAME = re.compile(r"version-(\d+)")
 
+_log = logging.getLogger(__name__)
+
+
+class TableVersions(NamedTuple):
+    """The plain Parquet folder that holds a table's rows, and the earlier ones that it replaced."""
+
+    current: str
+    superseded: list[str]
+
 
 def read_files(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A Parquet file or folder, or a table that a job wrote. Input should declare its schema."""
@@ -27,7 +39,8 @@ def stream_files(
 
     Jobs order the rows of a micro-batch themselves and take later batches as later arrivals. By
     default a batch holds all files that are waiting, so their order is irrelevant. With
-    `max_files_per_batch`, the files' modification times must follow the arrival order.
+    `max_files_per_batch`, the files' modification times must follow the arrival order, as in the
+    logs that this library writes. A job that depends on the order fails if a batch goes back.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_batch is not None:
@@ -47,6 +60,9 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     version = next_version(rows.sparkSession, path)
     folders.write_marked(writer, version)
+    current, superseded = table_versions(rows.sparkSession, path)
+    level = logging.WARNING if superseded else logging.INFO
+    _log.log(level, "Read %s from %s. Superseded: %s.", path, current, superseded or "nothing")
     return rows.sparkSession.read.schema(rows.schema).parquet(version).select(rows.columns)
 
 
@@ -56,7 +72,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder that holds a table's rows; a path without versions is its own."""
-    return max(folders.completed(spark, f"{path}/version-*"), default=path)
+    return table_versions(spark, path).current
+
+
+def table_versions(spark: SparkSession, path: str) -> TableVersions:
+    *superseded, current = sorted(folders.completed(spark, f"{path}/version-*")) or [path]
+    return TableVersions(current, superseded)
 
 
 def next_version(spark: SparkSession, path: str) -> str:

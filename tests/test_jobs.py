@@ -8,7 +8,7 @@ from cardwatch.jobs import archive, profile_store
 from cardwatch.operators.detection import Detector, Memory
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.plans.sql import equivalent_sql
-from cardwatch.sources.tables import read_files, replace_table
+from cardwatch.sources.tables import read_files, replace_table, table_versions
 from tests.support import brute_rules
 from tests.support.builders import frame, payment
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, table_rows
@@ -64,6 +64,14 @@ def test_a_failed_run_leaves_the_table_as_it_was(spark, tmp_path):
     assert replace_table(own_input, str(tmp_path)).count() == 2
 
 
+def test_a_rerun_says_where_plain_spark_can_read_the_table(spark, tmp_path, caplog):
+    for n_rows in (3, 5):
+        replace_table(spark.range(n_rows), str(tmp_path))
+    current, (superseded,) = table_versions(spark, str(tmp_path))
+    assert current in caplog.text and superseded in caplog.text
+    assert [spark.read.parquet(folder).count() for folder in (current, superseded)] == [5, 3]
+
+
 def test_a_store_is_only_replaced_by_force(spark, tmp_path, caplog):
     store = str(tmp_path)
     first = users(spark, {1: [99], 2: None}), applications(spark, (11, 1), (10, 1), (12, 7))
@@ -104,6 +112,14 @@ def test_repeated_and_overlapping_batches_count_once(data, tmp_path):
     assert_same_rows(snapshot, sql_rows(data.path, equivalent_sql("card_snapshot")))
 
 
+def test_a_batch_that_was_passed_over_is_refused(spark, data, tmp_path):
+    later = frame(spark, "payments", [payment(5)])
+    profile_store.apply_payments(data.cards(), later, str(tmp_path))
+    with pytest.raises(ValueError, match="before seq 5"):
+        skipped = frame(spark, "payments", [payment(4), payment(6)])
+        profile_store.apply_payments(data.cards(), skipped, str(tmp_path))
+
+
 def test_refitted_cards_can_seed_detection(spark, data, tmp_path):
     usual = frame(spark, "payments", [payment(1, value=4.0), payment(2, value=6.0)])
     memory = Memory.from_profiles(profile_store.refit_cards(data.cards(), usual, str(tmp_path)))
