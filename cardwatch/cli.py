@@ -1,6 +1,7 @@
 """The command line: `python -m cardwatch COMMAND`. Locations are any paths that Spark can reach."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -8,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.jobs import archive, profile_store
+from cardwatch.jobs import archive, log_merging, profile_store
 from cardwatch.jobs.user_dashboards import write_user_dashboards
 from cardwatch.operators.profiles import listed_cards
 from cardwatch.plans.catalog import QUERIES
 from cardwatch.session import build_session
 from cardwatch.sources import kafka, profile_hashes
-from cardwatch.sources.tables import read_files, stream_files
+from cardwatch.sources.tables import read_files, stream_files, table_versions
 from cardwatch.streaming import dashboards
 from cardwatch.streaming.detection import detect_in_messages, hand_over_archive
+from cardwatch.streaming.profile_updates import detect_with_updates
 from cardwatch.streaming.runner import StreamJob
+from cardwatch.streaming.user_maps import keep_user_maps
 from cardwatch.thresholds import Thresholds
 
 Arguments = argparse.Namespace
@@ -25,6 +28,9 @@ Arguments = argparse.Namespace
 _LOCATIONS = {
     "payments": "the payment archive",
     "messages": "the message log",
+    "broker-log": "the deliveries of a log with several partitions",
+    "feed": "the alarms of an outside detector",
+    "table": "a table that a batch job wrote",
     "profiles": "the card profiles",
     "users": "the user profiles",
     "profile-store": "the exported hashes of the key-value store",
@@ -37,6 +43,8 @@ _LOCATIONS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("cardwatch").setLevel(logging.INFO)
     args.run(spark or build_session(), args)
 
 
@@ -79,6 +87,25 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
         kafka.send(kafka.payment_records(messages), args.kafka)
 
 
+def _merge_log(spark: SparkSession, args: Arguments) -> None:
+    """Merge a log's topics and partitions into one that detect and the dashboards can follow."""
+    log_merging.merge_log(read_files(spark, args.broker_log, schemas.BROKER_LOG), args.output)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Pair the rules' alarms on the archive with those of an outside detector."""
+    payments = read_files(spark, args.payments, schemas.PAYMENTS)
+    feed = read_files(spark, args.feed, schemas.ALARM_FEED)
+    archive.reconcile_feed(payments, _card_profiles(spark, args), feed, args.output, _limits(args))
+
+
+def _locate(spark: SparkSession, args: Arguments) -> None:
+    """Print the plain Parquet folder that holds a table now, or those that it has superseded."""
+    versions = table_versions(spark, args.table)
+    for folder in versions.superseded if args.superseded else [versions.current]:
+        print(folder)
+
+
 def _hand_over(spark: SparkSession, args: Arguments) -> None:
     """Save the rules' memory at the end of the archive, for detect to carry on from."""
     payments = read_files(spark, args.payments, schemas.PAYMENTS)
@@ -91,8 +118,12 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
     def to_kafka(alarms: DataFrame) -> None:
         kafka.send(kafka.alarm_records(alarms), args.kafka)
 
-    live = detect_in_messages(
-        _message_stream(spark, args, [schemas.TRANSACTIONS_TOPIC]),
+    if args.profile_updates:
+        detect, topics = detect_with_updates, [schemas.TRANSACTIONS_TOPIC, schemas.PROFILES_TOPIC]
+    else:
+        detect, topics = detect_in_messages, [schemas.TRANSACTIONS_TOPIC]
+    live = detect(
+        _message_stream(spark, args, topics),
         _card_profiles(spark, args),
         _stream_job(args),
         _limits(args),
@@ -103,29 +134,33 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Keep the dashboard tables of one card, of one user's cards, or of all cards."""
-    if args.user is None:
-        cards = profile_hashes.card_profiles(_hashes(spark, args))
-        if args.card is not None and cards.where(F.col("card_id") == args.card).isEmpty():
+    known, followed = profile_hashes.card_profiles(_hashes(spark, args)), None
+    if args.card is not None:
+        followed = known.where(F.col("card_id") == args.card)
+        if followed.isEmpty():
             raise SystemExit(f"Card {args.card} has no profile.")
-    else:
-        cards = listed_cards(_user_with_cards(spark, args))
+    elif args.user is not None:
+        # A user's list vouches for its cards, with or without a profile.
+        known = followed = listed_cards(_user_with_cards(spark, args))
     if args.use_alarms:
         keep = dashboards.keep_alarm_dashboards
         topics = [schemas.TRANSACTIONS_TOPIC, schemas.ALARMS_TOPIC]
     else:
         keep, topics = dashboards.keep_label_dashboards, [schemas.TRANSACTIONS_TOPIC]
-    live = keep(_message_stream(spark, args, topics), cards, _stream_job(args), args.card)
+    live = keep(_message_stream(spark, args, topics), known, _stream_job(args), followed)
     live.query.awaitTermination()
 
 
 def _user_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Replay the message log into pooled dashboard tables for one user or all."""
-    if args.user is None:
-        users = profile_hashes.user_profiles(_hashes(spark, args))
-    else:
-        users = _user_with_cards(spark, args)
     messages = read_files(spark, args.messages, schemas.TOPIC_MESSAGES)
-    write_user_dashboards(messages, users, args.output)
+    write_user_dashboards(messages, _chosen_users(spark, args), args.output)
+
+
+def _user_map(spark: SparkSession, args: Arguments) -> None:
+    """Keep the pooled heat map of one user or of all users."""
+    messages = _message_stream(spark, args, [schemas.TRANSACTIONS_TOPIC])
+    keep_user_maps(messages, _chosen_users(spark, args), _stream_job(args)).query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -151,6 +186,12 @@ def _limits(args: Arguments) -> Thresholds:
     return Thresholds(**dict(args.set))
 
 
+def _chosen_users(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.user is None:
+        return profile_hashes.user_profiles(_hashes(spark, args))
+    return _user_with_cards(spark, args)
+
+
 def _user_with_cards(spark: SparkSession, args: Arguments) -> DataFrame:
     users = profile_hashes.user_profiles(_hashes(spark, args))
     user = users.where(F.col("user_id") == args.user).dropna(subset="cards")
@@ -166,7 +207,8 @@ def _message_stream(spark: SparkSession, args: Arguments, topics: Sequence[str])
 
 
 def _stream_job(args: Arguments) -> StreamJob:
-    return StreamJob(args.output, args.restart, args.interval)
+    prepare = kafka.as_message_log if args.kafka else None
+    return StreamJob(args.output, args.restart, args.interval, prepare)
 
 
 def _threshold(text: str) -> tuple[str, float]:
@@ -195,11 +237,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_rule_options(command("backfill", _backfill, "payments", "output"))
     publish = command("publish", _publish, "payments", "output")
     publish.add_argument("--kafka", metavar="SERVERS", help="also send the messages to Kafka")
+    command("merge-log", _merge_log, "broker-log", "output")
+    _add_rule_options(command("reconcile", _reconcile, "payments", "feed", "output"))
+    locate = command("locate", _locate, "table")
+    locate.add_argument("--superseded", action="store_true", help="print the earlier folders")
 
     _add_rule_options(command("hand-over", _hand_over, "payments", "restart"))
     detect = command("detect", _detect, "output", "restart")
     _add_stream_options(detect)
     _add_rule_options(detect)
+    detect.add_argument("--profile-updates", action="store_true", help="take in profile messages")
 
     dashboard = command("dashboard", _dashboard, "profile-store", "output", "restart")
     _add_stream_options(dashboard)
@@ -210,6 +257,9 @@ def _parser() -> argparse.ArgumentParser:
 
     pooled = command("user-dashboard", _user_dashboard, "messages", "profile-store", "output")
     pooled.add_argument("--user", type=int, help="only this user")
+    user_map = command("user-map", _user_map, "profile-store", "output", "restart")
+    _add_stream_options(user_map)
+    user_map.add_argument("--user", type=int, help="only this user")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

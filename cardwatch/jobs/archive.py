@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 from cardwatch import schemas
 from cardwatch.functions.times import utc_date
+from cardwatch.operators import reconciliation
 from cardwatch.operators.detection import Detector, Memory
-from cardwatch.operators.validation import invalid_payments, valid_payments
+from cardwatch.operators.validation import delivered_alarms, invalid_payments, valid_payments
 from cardwatch.sources import encoding
+from cardwatch.sources.folders import checkpointed
+from cardwatch.sources.logs import append_to_log
 from cardwatch.sources.tables import replace_table
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -34,9 +37,12 @@ def backfill(
 
 
 def publish_payments(payments: DataFrame, output: str) -> DataFrame:
-    """Write and return the valid payments as the log `messages`, which detection can read."""
+    """Add the valid payments that it lacks to the log `messages`, and return the whole log.
+
+    Detection can follow the log while it grows, or resume on it later.
+    """
     messages = encoding.payment_messages(valid_payments(payments))
-    return replace_table(messages, f"{output}/messages")
+    return append_to_log(messages, f"{output}/messages")
 
 
 def publish_alarms(alarms: DataFrame, output: str) -> DataFrame:
@@ -45,5 +51,23 @@ def publish_alarms(alarms: DataFrame, output: str) -> DataFrame:
     return replace_table(alarms.select("seq", "payment_seq", message), f"{output}/alarm_messages")
 
 
+def reconcile_feed(
+    payments: DataFrame,
+    profiles: DataFrame,
+    feed: DataFrame,
+    output: str,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Compare the rules' alarms with an outside feed; write and return the table `agreement`.
+
+    The alarms that only one side raised go to the table `unpaired`, for review.
+    """
+    detector = Detector.of(limits=limits)
+    own = detector.alarms(valid_payments(payments), Memory.from_profiles(profiles))
+    alarms = checkpointed(reconciliation.with_pairing(own, delivered_alarms(feed)))
+    replace_table(alarms.where("NOT is_paired").drop("is_paired"), f"{output}/unpaired")
+    return replace_table(reconciliation.pairing_counts(alarms), f"{output}/agreement")
+
+
 def _quarantine(payments: DataFrame, output: str) -> DataFrame:
     return replace_table(invalid_payments(payments), f"{output}/quarantine")

@@ -9,7 +9,7 @@ from collections import OrderedDict, defaultdict
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.numbers import floor_div
@@ -17,7 +17,7 @@ from cardwatch.functions.times import SECOND
 from cardwatch.operators import running, state_machine
 from cardwatch.operators.matching import MATCH_REACH
 from cardwatch.operators.summaries import DASHBOARD_POINTS
-from cardwatch.operators.timelines import Timelines
+from cardwatch.operators.timelines import N_SEGMENTS, SEGMENT, Timelines
 from cardwatch.sources.folders import checkpointed
 
 _FIELDS = ("is_alarm", "micros", "msg_seq", "item_pos", "value", "available_limit", "alarm_type")
@@ -26,6 +26,7 @@ _IS_ALARM, _MICROS = 0, 1
 # A segment of a busy card is this many times the board's capacity, so that it normally replaces
 # everything on the board and its result does not depend on the segments before it.
 _BOARDS_PER_SEGMENT = 5
+_NEVER = 2**31 - 1
 
 
 def updated_boards(
@@ -49,14 +50,28 @@ def updated_boards(
         "card_id", F.struct("msg_seq", "item_pos").alias("seq"), *_FIELDS
     )
     cards = Timelines.of(events, "card_id", min_segment_rows=_BOARDS_PER_SEGMENT * capacity)
-    spec = state_machine.MachineSpec(partial(_Board, capacity), _FIELDS)
-    return state_machine.final_states(state_machine.run_machine(cards, spec, boards), "card_id")
+    carry = partial(_carried_boards, capacity)
+    spec = state_machine.MachineSpec(partial(_Board, capacity), _FIELDS, carry=carry)
+    states = None if boards is None else boards.select("card_id", state_machine.STATE)
+    after = state_machine.final_states(state_machine.run_machine(cards, spec, states), "card_id")
+    if boards is None:
+        return after.withColumn("first_slot", F.lit(0))
+    # Slots form a ring in which a new payment takes the place of the one that it pushes out.
+    before = boards.select("card_id", "first_slot", _held_payments().alias("held"))
+    oldest = _position(F.get(_held_payments(), 0))
+    n_dropped = F.size(F.filter("held", lambda payment: _position(payment) < F.col("oldest")))
+    first_slot = F.when(F.isnotnull("held"), (F.col("first_slot") + n_dropped) % capacity)
+    moved = after.withColumn("oldest", oldest).join(before, "card_id", "left")
+    return moved.select(*after.columns, first_slot.otherwise(0).alias("first_slot"))
 
 
 def board_timelines(boards: DataFrame) -> DataFrame:
-    """The held payments with their marks; `slot` numbers them from 0 within the card."""
-    held = F.filter(state_machine.STATE, lambda event: ~event["is_alarm"])
-    return boards.select("card_id", F.posexplode(held).alias("slot", "payment")).select(
+    """The held payments with their marks, each in a `slot` of its card that it keeps while held."""
+    held = boards.select("card_id", "first_slot", _held_payments().alias("held"))
+    sized = held.withColumn("n_held", F.size("held"))
+    placed = sized.select("*", F.posexplode("held").alias("position", "payment"))
+    slot = (F.col("first_slot") + F.col("position")) % F.col("n_held")
+    return placed.withColumn("slot", slot).select(
         "payment.msg_seq",
         "payment.item_pos",
         "card_id",
@@ -69,6 +84,53 @@ def board_timelines(boards: DataFrame) -> DataFrame:
     )
 
 
+def _held_payments() -> Column:
+    return F.filter(state_machine.STATE, lambda event: ~event["is_alarm"])
+
+
+def _position(event: Column) -> Column:
+    return F.struct(event["msg_seq"].alias("msg_seq"), event["item_pos"].alias("item_pos"))
+
+
+def _carried_boards(capacity: int, all_runs: DataFrame, best_runs: DataFrame) -> DataFrame:
+    """The board at the start of each segment, if an alarm stays until a run was seen to lose it."""
+    card = ["card_id", N_SEGMENTS]
+
+    def alarms_only_in(runs: DataFrame, state: str, other: str) -> DataFrame:
+        alarms = (F.filter(name, lambda event: event["is_alarm"]) for name in (state, other))
+        return runs.select(*card, SEGMENT, F.explode(F.array_except(*alarms)).alias("event"))
+
+    lost = alarms_only_in(all_runs, state_machine.START, state_machine.STATE)
+    lost = lost.groupBy("card_id", "event").agg(F.min(SEGMENT).alias("lost_in"))
+    stored = alarms_only_in(best_runs, state_machine.STATE, state_machine.START)
+    stored = stored.join(lost, ["card_id", "event"], "left")
+    # An alarm is pushed out, at the latest, once a whole board of later ones has stayed.
+    in_order = Window.partitionBy("card_id").orderBy(SEGMENT)
+    within_board = Window.partitionBy("card_id").orderBy("n_stayed").rangeBetween(0, capacity)
+    reach = (
+        stored.groupBy("card_id", SEGMENT)
+        .agg(F.count_if(F.isnull("lost_in")).alias("n_staying"))
+        .withColumn("n_stayed", F.sum("n_staying").over(in_order))
+        .withColumn("next", F.lead(SEGMENT, default=_NEVER).over(in_order))
+        .select("card_id", SEGMENT, F.max("next").over(within_board).alias("pushed_out_in"))
+    )
+    following = F.col(SEGMENT) + 1
+    last = F.greatest(following, F.least("lost_in", "pushed_out_in", F.col(N_SEGMENTS) - 1))
+    arrival = F.struct(F.col("event.msg_seq"), "event")
+    newest = F.slice(F.sort_array(F.collect_list(arrival), asc=False), 1, capacity)
+    alarms = (
+        stored.join(reach, ["card_id", SEGMENT])
+        .withColumn(SEGMENT, F.explode(F.sequence(following, last)))
+        .groupBy(*card, SEGMENT)
+        .agg(F.reverse(newest)["event"].alias("alarms"))
+    )
+    payments = best_runs.select(*card, following.alias(SEGMENT), _held_payments().alias("payments"))
+    payments = payments.where(F.col(SEGMENT) < F.col(N_SEGMENTS))
+    boards = payments.join(alarms, [*card, SEGMENT], "left")
+    state = F.concat("payments", F.coalesce("alarms", F.array()))
+    return boards.select(*card, SEGMENT, state.alias(state_machine.STATE))
+
+
 def _alarm_seconds(alarmed: DataFrame, boards: DataFrame | None) -> DataFrame:
     """Per card, the seconds in which a payment might match a new or a held alarm."""
     times = alarmed.select("card_id", "micros")

@@ -24,6 +24,8 @@ class History(Flag):
     - WINDOW: all of BASELINE, and that window's `window_payments`.
     - TIMES: `times`, the card's greatest times in microseconds, descending, this one considered.
     - FIRST: `first_ts`, the time of the card's first arrival.
+    - LOOKUPS: with BASELINE, for logged payments that carry the latest write to their `profile`.
+      A window that fills while the baseline is missing or zero takes the profile's average then.
     """
 
     NONE = 0
@@ -33,6 +35,7 @@ class History(Flag):
     WINDOW = auto()
     TIMES = auto()
     FIRST = auto()
+    LOOKUPS = auto()
 
 
 def memory_from_profiles(profiles: DataFrame) -> DataFrame:
@@ -84,6 +87,8 @@ def card_history(
     cards = Timelines.of(payments, "card_id", order).scan(summaries, memory).with_columns(**derived)
     if History.BASELINE in parts:
         cards = cards.with_columns(window_mean=_mean(_spent_in_window()))
+        if History.LOOKUPS in parts:
+            return _with_looked_up_baseline(cards, memory)
         cards = cards.scan({"baseline": running.latest(F.col("window_mean"))}, memory)
     return cards
 
@@ -131,6 +136,22 @@ def rolling_baseline(
     )
 
 
+def _with_looked_up_baseline(cards: Timelines, memory: DataFrame | None) -> Timelines:
+    """The latest mean unless it is zero; else the first average since then that was not zero."""
+    mean = F.when(F.isnotnull("window_mean"), F.struct("msg_seq", "n_earlier", "window_mean"))
+    cards = cards.scan({"learned": running.latest(mean)}, memory)
+    learned, profile = F.col("learned"), F.col("profile")
+    is_rewritten = learned.isNull() | (profile.msg_seq > learned.msg_seq)
+    average = F.when(is_rewritten, profile.avg_value).otherwise(learned.window_mean)
+    since = F.coalesce(learned.n_earlier, F.lit(-1))
+    earliness = (-F.col("n_earlier")).alias("earliness")
+    lookup = F.struct(since.alias("since"), earliness, average.alias("average"))
+    found = F.when(F.isnotnull("window_values") & (average != 0), lookup)
+    cards = cards.scan({"found": running.maximum(found)}, memory)
+    kept = F.when(F.col("found.since") == since, F.col("found.average"))
+    return cards.with_columns(baseline=F.coalesce(F.nullifzero(learned.window_mean), kept, average))
+
+
 def _last(name: str, size: int) -> Column:
     """A field of the card's last `size` arrivals, this one included."""
     return F.slice(F.concat(f"earlier_{name}", F.array(name)), -size, size)

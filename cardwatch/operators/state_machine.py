@@ -7,7 +7,8 @@ runs link up from the first segment to the last, they are exactly one sequential
 
 Machines that soon forget their starting state, as ours do, link up in the second pass. One that
 flips between a few states needs passes in the logarithm of the number of segments, since earlier
-runs stay usable. Only a state that keeps growing through all segments needs a pass for each.
+runs stay usable. Entries that outlive many segments would need a pass for each, unless the
+machine says how to carry them.
 """
 
 from collections import defaultdict
@@ -29,6 +30,7 @@ from cardwatch.sources.folders import checkpointed
 
 OUTPUT = "output"
 STATE = "state"
+START = "start"
 
 # The last row of a run says whether it had output, and has digests of its first and last state.
 _FIRED, _FROM, _TO = "_fired", "_from", "_to"
@@ -57,11 +59,15 @@ class MachineSpec:
 
     `guess` optionally estimates the state after two stretches of rows from their separate states,
     given that the later stretch had no output. A good guess saves passes.
+
+    `carry` is for states too large for that. From the `START` and final `STATE` of all runs so far,
+    and of each segment's best run, it proposes a `STATE` for every segment to start from.
     """
 
     start: Callable[[list[tuple]], Machine]
     fields: Sequence[str]
     guess: Merge | None = None
+    carry: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def run_machine(timelines: Timelines, spec: MachineSpec, memory: DataFrame | None) -> DataFrame:
@@ -116,6 +122,10 @@ class _Speculation:
             chain.append((key, segment, number))
         return chain, dead_ends
 
+    def ends(self) -> DataFrame:
+        everything = reduce(DataFrame.unionByName, self._passes)
+        return everything.where(F.isnull(OUTPUT) & (F.col(N_SEGMENTS) > 1))
+
     def rows_of(self, runs: list[_Run]) -> DataFrame:
         everything = reduce(DataFrame.unionByName, self._passes)
         names = [self._key, SEGMENT, _PASS]
@@ -128,12 +138,19 @@ def _run_until_linked(timelines: Timelines, spec: MachineSpec, rows: DataFrame)
     first_pass = speculation.add_pass(_run_segments(timelines, spec, rows))
     starts = _first_guess(timelines, spec, _handed_on(first_pass))
     chain, dead_ends = speculation.best_chain()
+    carried = False
     while dead_ends:
         again = rows.join(F.broadcast(starts.select(segment)), segment, "semi")
         again = again.unionByName(starts.select(*segment, STATE), allowMissingColumns=True)
         speculation.add_pass(_run_segments(timelines, spec, again))
         chain, dead_ends = speculation.best_chain()
-        starts = _handed_on(speculation.rows_of(dead_ends)) if dead_ends else None
+        # Every other pass continues from exact states, so a bad proposal cannot stop progress.
+        carried = spec.carry is not None and not carried
+        if dead_ends and carried:
+            best = speculation.rows_of(chain).where(F.isnull(OUTPUT))
+            starts = checkpointed(spec.carry(speculation.ends(), best))
+        elif dead_ends:
+            starts = _handed_on(speculation.rows_of(dead_ends))
     return first_pass.where(F.col(N_SEGMENTS) == 1).unionByName(speculation.rows_of(chain))
 
 
@@ -162,6 +179,7 @@ def _run_segments(timelines: Timelines, spec: MachineSpec, rows: DataFrame) -> D
     schema = (
         StructType([*ordered.schema])
         .add(OUTPUT, ordered.schema[STATE].dataType.elementType)
+        .add(START, ordered.schema[STATE].dataType)
         .add(_FIRED, "boolean")
         .add(_FROM, "string")
         .add(_TO, "string")
@@ -194,6 +212,7 @@ def _run_partition(
                     ended.append(last_row())
                 saved = [tuple(entry.values()) for entry in batch[STATE][index].as_py()]
                 run = dict(zip(segment_key, segment)) | {_FROM: _digest(saved), _FIRED: False}
+                run[START] = list(saved) if run[N_SEGMENTS] > 1 else []
                 current, machine = segment, start(saved)
                 if not batch[order][index].is_valid:
                     continue

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch import schemas
+from cardwatch.jobs.log_merging import merge_log
 from cardwatch.operators.detection import Memory
 from cardwatch.operators.validation import delivered_alarms, valid_payments
 from cardwatch.sources.folders import work_folder
@@ -23,6 +24,12 @@ class DataFolder:
     def stream(self, name: str) -> DataFrame:
         return stream_files(self.spark, f"{self.path}/{name}.parquet", schemas.TABLES[name])
 
+    def merged_log(self) -> tuple[DataFrame, DataFrame]:
+        """The broker's log in one order, as a table and as a stream."""
+        output = self.new_output("merging")
+        log = merge_log(self.table("broker_log"), output)
+        return log, stream_files(self.spark, f"{output}/messages", schemas.MERGED_LOG)
+
     def valid_payments(self) -> DataFrame:
         return valid_payments(self.table("payments"))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.jobs import archive
 from cardwatch.operators import card_conflicts, evaluation, tuning
 from cardwatch.plans import rules
 from cardwatch.plans.data_folder import DataFolder
@@ -42,6 +43,14 @@ def event_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.order_effects(data.valid_payments(), data.rule_memory())
 
 
+def reconcile_alarm_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and alarm type, how many of the rules' alarms pair up with an outside detector's."""
+    data = DataFolder(spark, data_dir)
+    output = data.new_output("reconciling")
+    feed = data.table("alarm_feed")
+    return archive.reconcile_feed(data.table("payments"), data.cards(), feed, output)
+
+
 def card_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment that conflicts with another card of its user within five minutes."""
     return card_conflicts.card_conflicts(DataFolder(spark, data_dir).valid_payments())

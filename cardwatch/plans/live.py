@@ -11,7 +11,7 @@ from cardwatch.operators.detection import NO_MEMORY, Detector, Memory
 from cardwatch.plans import profiles
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import profile_hashes
-from cardwatch.streaming import detection, intake, matching, summaries
+from cardwatch.streaming import detection, intake, matching, profile_updates, summaries, user_maps
 
 _ALARM_HEAD = ("seq", "alarm_type", "card_id", "alarm_time")
 
@@ -24,6 +24,17 @@ def detect_alarms_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.detect_in_messages(data.stream("topic_messages"), cards, job).final()
 
 
+def detect_with_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alarms on the broker's log, whose profile messages seed and reseed the rules."""
+    data = DataFolder(spark, data_dir)
+    cards = profile_hashes.card_profiles(data.table("profile_store"))
+    log, messages = data.merged_log()
+    alarms = profile_updates.detect_with_updates(messages, cards, data.new_job("detection")).final()
+    average = F.from_json("message", "average DOUBLE")["average"].alias("average")
+    named = alarms.join(log.select("msg_seq", "record_id"), "msg_seq")
+    return named.select("record_id", "item_pos", "card_id", "alarm_type", "alarm_time", average)
+
+
 def restart_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alarms after a cold start from the profiles that the archive run wrote back."""
     data = DataFolder(spark, data_dir)
@@ -113,6 +124,14 @@ def stream_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.keep_heat_map(data.stream("payments"), data.new_job("heat-map")).final()
 
 
+def stream_user_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's heat map over the latest payments of their listed cards, kept current."""
+    data = DataFolder(spark, data_dir)
+    users = profile_hashes.user_profiles(data.table("profile_store"))
+    _, messages = data.merged_log()
+    return user_maps.keep_user_maps(messages, users, data.new_job("user-maps")).final()
+
+
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's spending per day, corrected when payments come late."""
     data = DataFolder(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import from_epoch_seconds, utc_date
-from cardwatch.jobs import archive, ingestion, profile_store
+from cardwatch.jobs import archive, ingestion, log_merging, profile_store
 from cardwatch.plans import rules
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.streaming import intake
@@ -69,6 +69,12 @@ def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_log_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker's topics and partitions as one ordered log, with redeliveries and gaps counted."""
+    data = DataFolder(spark, data_dir)
+    return log_merging.merge_log(data.table("broker_log"), data.new_output("merging"))
+
+
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as JSON messages; return them with the fields that a reader finds."""
     data = DataFolder(spark, data_dir)

@@ -6,6 +6,15 @@ PAYMENTS = (
     "anomaly BOOLEAN, anomaly_type STRING"
 )
 TOPIC_MESSAGES = "msg_seq BIGINT, topic STRING, appended_at TIMESTAMP, payload STRING"
+BROKER_LOG = (
+    "record_id BIGINT, topic STRING, partition_id BIGINT, msg_offset BIGINT, "
+    "appended_at TIMESTAMP, payload STRING"
+)
+MERGED_LOG = (
+    "record_id BIGINT, msg_seq BIGINT, topic STRING, partition_id BIGINT, msg_offset BIGINT, "
+    "appended_at TIMESTAMP, order_time TIMESTAMP, n_deliveries BIGINT, n_missing BIGINT, "
+    "payload STRING"
+)
 PROFILE_STORE = "store_key STRING, entries MAP<STRING,STRING>"
 CARD_PROFILES = (
     "card_id BIGINT, user_id BIGINT, avg_value DOUBLE, std_dev DOUBLE, credit_limit DOUBLE, "
@@ -26,6 +35,7 @@ TOWNS = "town_id BIGINT, town_name STRING, latitude DOUBLE, longitude DOUBLE"
 TABLES = {
     "payments": PAYMENTS,
     "topic_messages": TOPIC_MESSAGES,
+    "broker_log": BROKER_LOG,
     "profile_store": PROFILE_STORE,
     "card_profiles": CARD_PROFILES,
     "user_profiles": USER_PROFILES,
@@ -38,6 +48,7 @@ TABLES = {
 # Topic names of the message log.
 TRANSACTIONS_TOPIC = "Transactions"
 ALARMS_TOPIC = "Alarms"
+PROFILES_TOPIC = "Profiles"
 
 # Alarm types, spelled as in alarm messages.
 NEGATIVE_TRANSACTION = "NegativeTransaction"

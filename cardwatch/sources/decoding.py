@@ -62,8 +62,11 @@ _ALARM_KEYS = {
 }
 _ALARM_LOCATION_KEYS = {"current": "current_location", "previous": "previous_location"}
 
+# The keys of a write to a card's profile, all of which are required.
+_PROFILE_KEYS = {"card_id": as_integer, "avg_value": as_finite, "last_transaction_time": _as_time}
+
 # Columns that are named differently from their message key.
-_COLUMN_OF_KEY = {"timestamp": "ts", "count": "low_count"}
+_COLUMN_OF_KEY = {"timestamp": "ts", "count": "low_count", "last_transaction_time": "last_ts"}
 
 
 def decode_items(messages: DataFrame) -> DataFrame:
@@ -163,6 +166,17 @@ def rejected_alarms(decoded: DataFrame) -> DataFrame:
     return rejected.select("msg_seq", "reason", F.col("payload").alias("raw_text"))
 
 
+def decode_profile_writes(messages: DataFrame) -> DataFrame:
+    """One row per profile message. A bad one has a `reason`, and `rejected_items` picks it."""
+    parsed = strict_json.parse_object(strict_json.tag_strings(F.col("payload")), _PROFILE_KEYS)
+    writes = messages.where(F.col("topic") == schemas.PROFILES_TOPIC).select(
+        "msg_seq", F.col("payload").alias("raw_text"), computed_once(parsed).alias("write")
+    )
+    typed = writes.select("*", *_typed_members(F.col("write"), _PROFILE_KEYS)).drop("write")
+    is_bad = F.isnull("card_id") | F.isnull("avg_value") | F.isnull("last_ts")
+    return typed.withColumns({"item_pos": F.lit(0), "reason": F.when(is_bad, "bad_profile")})
+
+
 def _on_all_cores(messages: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so a log in only a few pieces is worth spreading."""
     cores = messages.sparkSession.sparkContext.defaultParallelism

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
+from cardwatch.operators.log_order import merged_partitions
 
-_MAX_PARTITIONS = 2**15
+_POSITIONS_PER_BATCH = 2**36
 
 
 def stream_topics(
@@ -20,7 +21,7 @@ def stream_topics(
     topics: Sequence[str] = (schemas.TRANSACTIONS_TOPIC,),
     max_messages_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow topics from their earliest message, in the columns of the message log."""
+    """Follow topics from their earliest message, for a job to `prepare` by `as_message_log`."""
     reader = spark.readStream.format("kafka").options(
         subscribe=",".join(topics),
         startingOffsets="earliest",
@@ -28,18 +29,21 @@ def stream_topics(
     )
     if max_messages_per_batch is not None:
         reader = reader.option("maxOffsetsPerTrigger", max_messages_per_batch)
-    return as_message_log(reader.load())
+    return reader.load()
 
 
-def as_message_log(records: DataFrame) -> DataFrame:
-    """Kafka records with a `msg_seq` that is unique and rises within each partition."""
-    lane = 2 * F.col("partition") + (F.col("topic") == schemas.ALARMS_TOPIC).cast("int")
-    return records.select(
-        (F.col("offset") * (2 * _MAX_PARTITIONS) + lane).alias("msg_seq"),
+def as_message_log(records: DataFrame, batch_id: int = 0) -> DataFrame:
+    """One batch of Kafka records as a message log, merged by append time and in offset order."""
+    deliveries = records.select(
+        F.struct("topic", "partition", "offset").alias("record_id"),
         "topic",
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("appended_at"),
         F.col("value").cast("string").alias("payload"),
     )
+    merged = merged_partitions(deliveries, after=batch_id * _POSITIONS_PER_BATCH)
+    return merged.select("msg_seq", "topic", "appended_at", "payload")
 
 
 def payment_records(messages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import running, summaries
 from cardwatch.operators.alarm_board import board_timelines, updated_boards
+from cardwatch.operators.skew import salted_join
 from cardwatch.operators.summaries import DASHBOARD_POINTS
 from cardwatch.operators.timelines import Timelines
 from cardwatch.sources import decoding
@@ -23,13 +24,13 @@ def keep_label_dashboards(
     messages: DataFrame,
     known_cards: DataFrame,
     job: StreamJob,
-    card_id: int | None = None,
+    followed: DataFrame | None = None,
     capacity: int = DASHBOARD_POINTS,
 ) -> LiveTable:
-    """Dashboards that take anomalies from the sender's labels, for one known card or all.
+    """Dashboards that take anomalies from the sender's labels, for the `followed` cards or all.
 
-    The output tables are `summary`, `series`, `heat_points`, and `unknown_cards` for the cards
-    that paid but get no dashboard.
+    The output tables are `summary`, `series`, `heat_points`, and `unknown_cards` for the followed
+    cards that paid but are not known, and so get no dashboard.
     """
     spark = messages.sparkSession
     summary = KeyedTable(spark, f"{job.output}/summary", _CARD)
@@ -39,9 +40,9 @@ def keep_label_dashboards(
     counts = KeyedTable(spark, f"{job.restart}/counts", _CARD)
 
     def process(batch: MicroBatch) -> None:
-        payments = batch.cache(_of_card(decoding.live_payments(batch.rows), card_id))
+        payments = of_cards(batch.cache(decoding.live_payments(batch.rows)), followed)
         counted = counts.read(batch.id, payments.select(_CARD))
-        points = batch.cache(_newest_points(payments, counted, capacity))
+        points = batch.cache(newest_points(payments, counted, capacity))
         totals = points.groupBy(_CARD).agg(F.max("point_no").alias("n_earlier"))
         counts.upsert(totals, batch.id)
         strangers = totals.join(known_cards, _CARD, "anti")
@@ -53,42 +54,49 @@ def keep_label_dashboards(
         held = series.read(batch.id + 1, totals.select(_CARD)).withColumnRenamed("point_no", "seq")
         summary.upsert(summaries.activity(held), batch.id)
 
-    return LiveTable(job.start_batches(messages, process), summary.read)
+    return LiveTable(job.start_batches(messages, process, ordered_by="msg_seq"), summary.read)
 
 
 def keep_alarm_dashboards(
     messages: DataFrame,
     known_cards: DataFrame,
     job: StreamJob,
-    card_id: int | None = None,
+    followed: DataFrame | None = None,
     capacity: int = DASHBOARD_POINTS,
 ) -> LiveTable:
-    """Dashboards that take anomalies from the alarm topic, for one known card or all.
+    """Dashboards that take anomalies from the alarm topic, for the `followed` cards or all.
 
-    The output table is `timeline`. Unreadable alarms are skipped.
+    The output table is `timeline`. Unknown cards and unreadable alarms are skipped.
     """
     spark = messages.sparkSession
     timeline = KeyedTable(spark, f"{job.output}/timeline", _POINT)
     boards = KeyedTable(spark, f"{job.restart}/boards", _CARD)
+    shown = known_cards if followed is None else known_cards.join(followed, _CARD, "semi")
 
     def process(batch: MicroBatch) -> None:
-        payments = batch.cache(_of_card(decoding.live_payments(batch.rows), card_id))
-        alarms = _of_card(decoding.accepted_alarms(decoding.decode_alarms(batch.rows)), card_id)
+        payments = batch.cache(of_cards(batch.cache(decoding.live_payments(batch.rows)), shown))
+        alarms = decoding.accepted_alarms(decoding.decode_alarms(batch.rows))
         alarms = batch.cache(alarms.select("msg_seq", "card_id", "alarm_time", "alarm_type"))
+        alarms = batch.cache(of_cards(alarms, shown))
         before = boards.read(batch.id, payments.select(_CARD).union(alarms.select(_CARD)))
-        after = updated_boards(payments, alarms, before, capacity)
-        after = batch.cache(after.join(known_cards, _CARD, "semi"))
+        after = batch.cache(updated_boards(payments, alarms, before, capacity))
         boards.upsert(after, batch.id)
-        timeline.upsert(board_timelines(after), batch.id)
+        points = board_timelines(after)
+        changed = points if before is None else points.subtract(board_timelines(before))
+        timeline.upsert(changed, batch.id)
 
-    return LiveTable(job.start_batches(messages, process), timeline.read)
+    return LiveTable(job.start_batches(messages, process, ordered_by="msg_seq"), timeline.read)
 
 
-def _of_card(rows: DataFrame, card_id: int | None) -> DataFrame:
-    return rows if card_id is None else rows.where(F.col("card_id") == card_id)
+def of_cards(decoded: DataFrame, cards: DataFrame | None) -> DataFrame:
+    """The decoded payments or alarms of the given cards, or all of them."""
+    if cards is None:
+        return decoded
+    return salted_join(decoded, cards.select(_CARD).distinct(), "card_id", "semi", "msg_seq")
 
 
-def _newest_points(payments: DataFrame, counted: DataFrame | None, capacity: int) -> DataFrame:
+def newest_points(payments: DataFrame, counted: DataFrame | None, capacity: int) -> DataFrame:
+    """Each card's last payments in their slots, numbered on from `n_earlier` in `counted`."""
     cards = Timelines.of(payments, "card_id").scan({"n_earlier": running.count()}, counted)
     marks = summaries.label_marks()
     return summaries.most_recent(cards, capacity).select(

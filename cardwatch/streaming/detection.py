@@ -35,7 +35,7 @@ def detect_in_messages(
     detector = Detector.of(limits=limits)
     alarms = AppendTable(spark, f"{job.output}/alarms")
     rejects = AppendTable(spark, f"{job.output}/rejects")
-    cards = _profile_table(profiles, job)
+    cards = profile_table(profiles, job)
     stored = StoredMemory(spark, job.restart)
     stored.initialize(Memory.from_profiles(profiles))
 
@@ -44,15 +44,14 @@ def detect_in_messages(
         rejects.append(decoding.rejected_items(items), batch.id)
         payments = decoding.with_log_position(decoding.accepted_payments(items))
         raised, learned = detector.advance(payments, stored.recall(payments, batch.id), batch.cache)
-        message = alarm_json(raised.schema).alias("message")
-        published = raised.select("seq.*", "card_id", "alarm_type", "alarm_time", message)
+        published = published_alarms(raised)
         alarms.append(published, batch.id)
         if forward is not None:
             forward(published)
         stored.update(learned, batch.id)
         _write_back(cards, learned.cards, batch.id)
 
-    return LiveTable(job.start_batches(messages, process), alarms.read)
+    return LiveTable(job.start_batches(messages, process, ordered_by="msg_seq"), alarms.read)
 
 
 def hand_over_archive(
@@ -90,12 +89,12 @@ def detect_in_payments(
         alarms.append(raised, batch.id)
         stored.update(learned, batch.id)
 
-    return LiveTable(job.start_batches(usable, process), alarms.read)
+    return LiveTable(job.start_batches(usable, process, ordered_by="seq"), alarms.read)
 
 
 def write_back_profiles(payments: DataFrame, profiles: DataFrame, job: StreamJob) -> LiveTable:
     """Keep the output table `card_profiles` as detection would, without raising alarms."""
-    cards = _profile_table(profiles, job)
+    cards = profile_table(profiles, job)
     stored = KeyedTable(payments.sparkSession, f"{job.restart}/card_memory", ["card_id"])
 
     def process(batch: MicroBatch) -> None:
@@ -107,10 +106,17 @@ def write_back_profiles(payments: DataFrame, profiles: DataFrame, job: StreamJob
         _write_back(cards, learned, batch.id)
 
     needed = valid_payments(payments).select("seq", "card_id", "ts", "value")
-    return LiveTable(job.start_batches(needed, process), cards.read)
+    return LiveTable(job.start_batches(needed, process, ordered_by="seq"), cards.read)
 
 
-def _profile_table(profiles: DataFrame, job: StreamJob) -> KeyedTable:
+def published_alarms(raised: DataFrame) -> DataFrame:
+    """Alarms of logged payments, with their position in the log and their JSON `message`."""
+    message = alarm_json(raised.schema).alias("message")
+    return raised.select("seq.*", "card_id", "alarm_type", "alarm_time", message)
+
+
+def profile_table(profiles: DataFrame, job: StreamJob) -> KeyedTable:
+    """A job's own copy of the profiles, made at its very first start."""
     table = KeyedTable(profiles.sparkSession, f"{job.output}/card_profiles", ["card_id"])
     table.initialize(profiles)
     return table

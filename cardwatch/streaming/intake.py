@@ -63,4 +63,4 @@ def report_late_payments(payments: DataFrame, job: StreamJob) -> LiveTable:
         progress.upsert(furthest, batch.id)
 
     arrivals = valid_payments(payments).select("seq", "card_id", "ts", F.lit(0).alias("stream"))
-    return LiveTable(job.start_batches(arrivals, process), late.read)
+    return LiveTable(job.start_batches(arrivals, process, ordered_by="seq"), late.read)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardwatch.sources import folders
+
 # What a stream runs with, unless the session says otherwise.
 _STREAM_SETTINGS = {
     # Aggregates hold an entry per card, or even per payment, which outgrows the heap.
@@ -44,25 +47,40 @@ class StreamJob:
 
     `output` receives its tables, and `restart` its checkpoint and whatever else it must remember.
     With an `interval` such as "30 seconds" it runs until stopped; without, it processes what has
-    arrived and ends.
+    arrived and ends. `prepare` is given each batch and its id, and returns the rows that the job
+    is to see.
     """
 
     output: str
     restart: str
     interval: str | None = None
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None
 
     @classmethod
     def under(cls, folder: str) -> StreamJob:
         return cls(f"{folder}/output", f"{folder}/restart")
 
     def start_batches(
-        self, stream: DataFrame, process: Callable[[MicroBatch], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        process: Callable[[MicroBatch], None],
+        mode: str = "append",
+        ordered_by: str | None = None,
     ) -> StreamingQuery:
-        """Call `process` for every micro-batch. It must be safe to repeat with the same batch."""
+        """Call `process` for every micro-batch. It must be safe to repeat with the same batch.
+
+        If results depend on the position in the column `ordered_by`, the job fails rather than
+        take a batch that does not lie wholly after the earlier ones.
+        """
 
         def run(rows: DataFrame, batch_id: int) -> None:
             batch = MicroBatch(rows, batch_id)
             try:
+                if self.prepare is not None:
+                    prepared = self.prepare(batch.cache(rows), batch_id)
+                    batch = replace(batch, rows=batch.cache(prepared))
+                if ordered_by is not None:
+                    self._require_order(batch, ordered_by)
                 process(batch)
             finally:
                 batch.release()
@@ -78,6 +96,19 @@ class StreamJob:
         reader = stream.sparkSession.read.schema(stream.schema)
         return LiveTable(query, lambda: reader.parquet(path))
 
+    def _require_order(self, batch: MicroBatch, position: str) -> None:
+        """The highest position so far is the name of an empty folder, below one for the batch."""
+        spark, marks = batch.rows.sparkSession, f"{self.restart}/positions"
+        reached = [int(name) for name in folders.child_names(spark, f"{marks}/{batch.id - 1}")]
+        lowest, highest = batch.rows.agg(F.min(position), F.max(position)).first()
+        if lowest is not None and reached and lowest <= reached[0]:
+            raise ValueError(
+                f"input is out of order: {position} {lowest} came after {reached[0]}. Files must "
+                "arrive in order of position, or be read in one batch."
+            )
+        for mark in reached if highest is None else [highest]:
+            folders.make_folder(spark, f"{marks}/{batch.id}/{mark}")
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger)

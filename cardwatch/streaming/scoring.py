@@ -32,4 +32,4 @@ def score_messages(
         scores.append(scored.select("msg_seq", "item_pos", "card_id", "anomaly", "score"), batch.id)
         stored.update(learned, batch.id)
 
-    return LiveTable(job.start_batches(messages, process), scores.read)
+    return LiveTable(job.start_batches(messages, process, ordered_by="msg_seq"), scores.read)

@@ -48,9 +48,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     history = _payments(draw, 1100)
     archive, live = history[:700], history[700:]
+    messages = _messages(draw, live)
     return {
         "payments": archive,
-        "topic_messages": _messages(draw, live),
+        "topic_messages": messages,
         "profile_store": _hashes(draw),
         "card_profiles": _cards(draw),
         "user_profiles": _users(),
@@ -58,6 +59,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "card_applications": _applications(draw),
         "watch_requests": _requests(draw),
         "towns": _towns(),
+        "broker_log": _deliveries(draw, messages),
     }
 
 
@@ -208,3 +210,14 @@ def _towns() -> list[dict]:
         {"town_id": 9 - number, "town_name": "Łąka", "latitude": latitude, "longitude": longitude}
         for number, (latitude, longitude) in enumerate(places)
     ]
+
+
+def _deliveries(draw: random.Random, messages: list[dict]) -> list[dict]:
+    """The messages over uneven partitions whose clocks tie and step back, some delivered twice."""
+    rows = []
+    for number, sent in enumerate(messages):
+        place = {"topic": sent["topic"], "partition_id": draw.choice([0, 0, 0, 7, 2**40])}
+        for payload in [sent["payload"], "changed"][: draw.choice([1, 1, 1, 2])]:
+            appended_at = at(number // 4 + draw.choice([0, 0, 0, -9, 3]))
+            rows.append(dict(place, msg_offset=number, appended_at=appended_at, payload=payload))
+    return [row | {"record_id": n} for n, row in zip(draw.sample(range(10**6), len(rows)), rows)]

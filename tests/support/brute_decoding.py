@@ -62,6 +62,19 @@ def alarms(messages: Iterable[dict]) -> list[dict]:
     return rows
 
 
+def profile_writes(messages: list[dict]) -> list[dict]:
+    writes = [
+        {
+            "seq": (msg_seq, 0),
+            "card_id": _integer(_get(body, "card_id")),
+            "avg_value": _number(_get(body, "avg_value")),
+            "last_ts": _time(_number(_get(body, "last_transaction_time"))),
+        }
+        for msg_seq, _, body in _bodies(messages, "Profiles")
+    ]
+    return [write for write in writes if None not in write.values()]
+
+
 def cards(store: Iterable[dict]) -> list[dict]:
     decimals = ("avg_value", "std_dev", "available_limit", "last_lat", "last_lon")
     return [

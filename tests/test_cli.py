@@ -5,6 +5,7 @@ import pytest
 from cardwatch.cli import main
 from cardwatch.sources.tables import read_files
 from cardwatch.streaming.sinks import KeyedTable
+from cardwatch.streaming.user_maps import read_user_maps
 from tests.support.builders import at, message, payment, wire_fields, write_folder
 
 
@@ -92,6 +93,23 @@ def test_dashboard_of_one_card_or_user(spark, run, column, tmp_path):
             run(f"dashboard {inputs} {subject} --output %none --restart %none")
 
 
+def test_a_users_dashboard_calls_no_other_card_unknown(spark, run, tmp_path):
+    inputs = "--messages @topic_messages --profile-store @profile_store --user 1"
+    run(f"dashboard {inputs} --output %board --restart %board-restart")
+    assert KeyedTable(spark, f"{tmp_path}/board/unknown_cards", ["card_id"]).read().isEmpty()
+    run(f"user-map {inputs} --output %map --restart %map-restart")
+    assert read_user_maps(spark, f"{tmp_path}/map").collect() == [(1, 0, 0, 1, 1, 0.0, 0.0)]
+
+
+def test_merge_reconcile_and_locate(spark, run, column, capsys):
+    run("merge-log --broker-log @broker_log --output %merged")
+    assert column("merged/messages", "msg_seq") == []
+    inputs = "--payments @payments --profiles @card_profiles --feed @alarm_feed"
+    run(f"reconcile {inputs} --output %compared --set very_high_value=500")
+    run("locate --table %compared/unpaired")
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 1
+
+
 def test_query(run, column):
     run("query profile_counts --data %data --output %counts")
     assert column("counts", "user_count") == [1]

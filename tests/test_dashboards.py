@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.jobs.user_dashboards import write_user_dashboards
+from cardwatch.operators import state_machine
 from cardwatch.operators.alarm_board import board_timelines, updated_boards
 from cardwatch.plans import dashboards as queries
 from cardwatch.plans.data_folder import DataFolder
@@ -97,6 +98,23 @@ def test_busy_cards_boards_survive_splitting(spark, alarm_share):
     assert_same_rows(board_timelines(boards).drop("slot"), expected)
 
 
+def test_an_alarm_that_stays_held_does_not_cost_a_pass_per_segment(spark, monkeypatch):
+    pairs = [event for n in range(1, 700) for event in (alarm_at(10 * n, "A"), paid_at(10 * n))]
+    log = log_of([alarm_at(0, "held"), *pairs, paid_at(0)])
+    run, passes = state_machine._run_segments, []
+    monkeypatch.setattr(state_machine, "_run_segments", lambda *a: passes.append(a[0]) or run(*a))
+    timeline = board_timelines(boards_after(spark, log, 10)).orderBy("msg_seq")
+    assert [point.alarm_type for point in timeline.collect()] == 9 * ["A"] + ["held"]
+    assert len(passes) <= 3 and len(passes[0].cuts.first()[1]) > 20
+
+
+def test_a_payment_keeps_its_slot_while_it_is_held(spark):
+    log = log_of([paid_at(seconds) for seconds in range(6)])
+    boards = boards_after(spark, log[5:], 4, boards_after(spark, log[:5], 4))
+    slots = dict(board_timelines(boards).select("msg_seq", "slot").collect())
+    assert slots == {5: 0, 2: 1, 3: 2, 4: 3}
+
+
 def test_an_alarm_marks_one_earlier_and_one_later_payment(spark):
     events = [paid_at(100), paid_at(100.5), alarm_at(100.4, "A"), alarm_at(100.4, "B")]
     events += [alarm_at(201, "C"), paid_at(200), paid_at(101), paid_at(101), paid_at(101)]

@@ -75,19 +75,18 @@ def test_exported_profiles_load_back(spark, data_dir):
         assert_same_rows(load(hashes), map(readable, table_rows(data_dir, load.__name__)))
 
 
-def test_kafka_positions_are_unique_and_follow_each_partition(spark):
-    records = [
-        (topic, partition, offset, at(0), f"{offset}".encode())
-        for topic in (schemas.TRANSACTIONS_TOPIC, schemas.ALARMS_TOPIC)
-        for partition in (0, 1, 999)
-        for offset in (0, 1, 2**40)
-    ]
+def test_kafka_topics_merge_by_append_time_in_offset_order(spark):
+    paid, alarmed = schemas.TRANSACTIONS_TOPIC, schemas.ALARMS_TOPIC
+    arrivals = [(paid, 0, 2**40, 1), (paid, 999, 5, 2), (alarmed, 0, 0, 3), (paid, 999, 6, 5)]
+    arrivals += [(paid, 999, 7, 0), (alarmed, 0, 1, 6), (paid, 0, 2**40 + 1, 7)]
+    records = [(*place, at(time), b"%d" % n) for n, (*place, time) in enumerate(arrivals)]
     schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
-    log = kafka.as_message_log(spark.createDataFrame(records, schema)).orderBy("msg_seq")
+    batch = spark.createDataFrame(records[::-1], schema)
+    log = kafka.as_message_log(batch, 0).union(kafka.as_message_log(batch, 1)).orderBy("msg_seq")
     assert log.dtypes == frame(spark, "topic_messages", []).dtypes
     rows = log.collect()
-    assert len({row.msg_seq for row in rows}) == len(records)
-    assert [int(row.payload) for row in rows] == sorted(record[2] for record in records)
+    assert len({row.msg_seq for row in rows}) == 2 * len(records)
+    assert [int(row.payload) for row in rows] == 2 * list(range(len(records)))
 
 
 def test_kafka_records_keep_each_users_order(spark):
