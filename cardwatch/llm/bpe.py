@@ -34,6 +34,9 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = np.array([*range(256), *sorted(set(range(256)) - set(_VISIBLE_BYTES))])
 # A symbol is a byte, plus this if it is the last of a word and the vocabulary marks word ends.
 _WORD_END = 256
+# A task that both encodes and decodes has two Python workers, so each is kept small.
+_REMEMBERED_SPANS = 150_000
+_CHUNK_BYTES = 512 << 10
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -43,7 +46,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     Every row gives one row, also if it is repeated or its `doc_id` is null.
     """
     encoder = per_worker(BytePairEncoder(tokenizer_path))
-    ids = chunked_column(lambda texts: encoder().encode(texts), whole_text(), "ARRAY<INT>")
+    text = whole_text()
+    ids = chunked_column(lambda texts: encoder().encode(texts), text, "ARRAY<INT>", _CHUNK_BYTES)
     return documents.select("doc_id", ids.alias("ids"))
 
 
@@ -54,7 +58,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer file names no decoder, the text is the tokens' spellings with spaces between them.
     """
     decoder = per_worker(BytePairDecoder(tokenizer_path))
-    text = chunked_column(lambda ids: decoder().decode(ids), F.col("ids"), "STRING")
+    text = chunked_column(lambda ids: decoder().decode(ids), F.col("ids"), "STRING", _CHUNK_BYTES)
     return encoded.select("doc_id", "ids", text.alias("text"))
 
 
@@ -87,7 +91,7 @@ class BytePairEncoder:
             raise ValueError("the vocabulary lacks a token for some byte")
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         self._merges = MergeTable(np.array(merges, np.int64))
-        self._memory = SpanMemory(self._encode_spans)
+        self._memory = SpanMemory(self._encode_spans, _REMEMBERED_SPANS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, offsets = self._memory.encode(texts)

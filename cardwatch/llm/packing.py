@@ -27,6 +27,7 @@ _PIECES = (
     "sequence_id BIGINT, offset BIGINT"
 )
 _TOKENS_PER_BATCH = 1 << 20
+_REMEMBERED_SPANS = 600_000
 _SPANS_PER_TEXT = 64
 # No span holds this, because a span ends between a letter and a line feed.
 _SEPARATOR = "Q\n"
@@ -54,7 +55,7 @@ def pack_documents(
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")
     use_small_batches(documents.sparkSession)
-    memory = per_worker(SpanMemory(_LibraryEncoder(tokenizer_path)))
+    memory = per_worker(SpanMemory(_LibraryEncoder(tokenizer_path), _REMEMBERED_SPANS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer's own threads would only compete for it.

@@ -12,7 +12,6 @@ from cardwatch.llm.batches import cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_SPANS = 600_000
 _LONGEST_REMEMBERED = 32
 _WORD_ENDS = " \n,."
 _PROBE = "It's  a probe,\n\nwith café au lait... and 12.5 m, too. \n"
@@ -56,13 +55,14 @@ def cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class SpanMemory:
-    """Encodes texts span by span, and remembers a bounded number of recently used spans.
+    """Encodes texts span by span, and remembers from `capacity` to twice as many recent ones.
 
     `encode_spans` gives the ids of each span as the bytes of `ID_TYPE` numbers.
     """
 
-    def __init__(self, encode_spans: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_spans: Callable[[list[str]], list[bytes]], capacity: int):
         self._encode_spans = encode_spans
+        self._capacity = capacity
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -75,7 +75,7 @@ class SpanMemory:
         return data.view(ID_TYPE), offsets[text_offsets] // ID_TYPE.itemsize
 
     def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._recent) > _REMEMBERED_SPANS:
+        if len(self._recent) > self._capacity:
             self._recent, self._older = {}, self._recent
         spans = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._recent.get, spans))
