@@ -132,7 +132,8 @@ def test_odd_and_very_large_records_survive_a_round_trip(spark, tmp_path):
 
 
 def test_the_reader_notices_a_wrong_digest_and_stray_lines(spark, tmp_path):
-    record = f"WARC/1.0\r\nWARC-Block-Digest: sha1:{'0' * 40}\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    digest = "sha1:" + "0" * 40
+    record = f"WARC/1.0\r\nWARC-Block-Digest: {digest}\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(f"{record}stray\nlines\n{record[:-5]}".encode())
     faults = [row["fault"] for row in rows_of(warc.read_warc(spark, str(tmp_path)))]
     assert faults == ["bad_digest", "bad_header", "truncated"]
