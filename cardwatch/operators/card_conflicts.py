@@ -6,17 +6,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import geo
 from cardwatch.functions.times import HOUR, SECOND, period_number
+from cardwatch.operators import running
+from cardwatch.operators.timelines import Timelines
 from cardwatch.sources.folders import checkpointed
 from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _FRAME = ["user_id", "frame"]
 _PAYMENT = ["micros", "card_id", "latitude", "longitude"]
-_CHUNK_ROWS = 1000
+_CHUNK_ROWS = 250
+_CURVE_BITS = 20
+# Bounds settle a pair of chunks only by more than this many radians, which rounding cannot undo.
+_MARGIN = 1e-7
 
 _Chunk = dict[str, np.ndarray]
 
@@ -27,19 +32,20 @@ def card_conflicts(
     """The payments made too far from another card of their user that paid shortly before.
 
     Each gets its number of conflicts and the earliest partner. Payments are packed into bounded
-    chunks, and pairs of chunks are spread over tasks. A task compares two chunks as a matrix and
-    keeps a count and one partner per payment, so pairs of payments never become rows. Neither a
-    busy card's own traffic nor resent copies add comparisons.
+    chunks that are close in place and time. The bounds of two chunks often show that none or all
+    of their payments conflict, and only the other pairs are compared, as a matrix in a task. Pairs
+    of payments never become rows. Neither a busy card's own traffic nor resent copies add work.
     """
     period = within_seconds * SECOND
     framed = checkpointed(_contested(payments, period))
     distinct = framed.groupBy(*_FRAME, *_PAYMENT).agg(
         F.min("seq").alias("seq"), F.count("*").alias("copies")
     )
-    pairs = _chunk_pairs(checkpointed(distinct))
+    speed = limits.multi_card_kmh / geo.EARTH_RADIUS_KM / HOUR
+    pairs = _chunk_pairs(_numbered(checkpointed(distinct), period, speed), period, speed)
 
     entry = pairs.schema["own"].dataType.elementType.simpleString()
-    compare = partial(_compare_chunks, period, limits.multi_card_kmh / geo.EARTH_RADIUS_KM / HOUR)
+    compare = partial(_compare_chunks, period, speed)
     schema = f"user_id BIGINT, frame BIGINT, own {entry}, other {entry}, n BIGINT"
     conflicts = (
         pairs.mapInArrow(compare, schema)
@@ -65,25 +71,76 @@ def _contested(payments: DataFrame, period: int) -> DataFrame:
         "seq", "user_id", *_PAYMENT, F.explode(F.array(own_period, own_period + 1)).alias("frame")
     )
     frames = framed.groupBy(_FRAME).agg((F.min("card_id") < F.max("card_id")).alias("contested"))
-    return framed.join(frames.where("contested"), _FRAME, "semi")
+    # Spark splits a skewed join only if the other side is stored rather than just aggregated.
+    return framed.join(checkpointed(frames.where("contested")), _FRAME, "semi")
 
 
-def _chunk_pairs(distinct: DataFrame) -> DataFrame:
-    """Each chunk of a frame, as `own`, with each chunk that it must meet, as `other`."""
-    n_mixed, n_main, spread = F.col("n_mixed"), F.col("n_main"), F.xxhash64("seq")
+def _numbered(distinct: DataFrame, period: int, radians_per_micro: float) -> DataFrame:
+    """Each payment with the `number` of its chunk, and how many chunks that may have to meet."""
+    n_mixed, n_main = F.col("n_mixed"), F.col("n_main")
     is_apart = (F.col("card_id") == F.col("main")) & (n_main > 0)
-    number = F.when(is_apart, n_mixed + F.pmod(spread, n_main)).otherwise(F.pmod(spread, n_mixed))
+    laid_out = distinct.join(checkpointed(_chunk_layout(distinct)), _FRAME)
+    along_curve = F.struct(_z_order(period, radians_per_micro).alias("z"), "seq")
+    crowded = laid_out.where(n_mixed + n_main > 1).withColumns(
+        {"side": F.xxhash64(*_FRAME, is_apart), "along_curve": along_curve}
+    )
+    ranked = Timelines.of(crowded, "side", "along_curve").scan({"rank": running.count()}).rows
+    alone = laid_out.where(n_mixed + n_main == 1).withColumn("rank", F.lit(0))
+    number = F.floor(F.col("rank") / _CHUNK_ROWS) + F.when(is_apart, n_mixed).otherwise(0)
     n_to_meet = F.when(is_apart, n_mixed).otherwise(n_mixed + n_main)
+    everything = alone.union(ranked.select(alone.columns))
+    return everything.withColumns({"number": number, "n_to_meet": n_to_meet})
+
+
+def _z_order(period: int, radians_per_micro: float) -> Column:
+    """A position on a curve through place and time, with time counted as the distance it allows."""
+    travelled = F.degrees((F.col("micros") - (F.col("frame") - 1) * period) * radians_per_micro)
+    axes = (F.col("latitude") + 90, F.col("longitude") + 180, travelled)
+    cells = [F.floor(F.pmod(degrees, F.lit(360.0)) / 360 * 2**_CURVE_BITS) for degrees in axes]
+
+    def interleave(position: Column, bit: Column) -> Column:
+        return 8 * position + sum(F.getbit(cell, bit) * 2**axis for axis, cell in enumerate(cells))
+
+    bits = F.sequence(F.lit(_CURVE_BITS - 1), F.lit(0))
+    return F.aggregate(bits, F.lit(0).cast("bigint"), interleave)
+
+
+def _chunk_pairs(numbered: DataFrame, period: int, radians_per_micro: float) -> DataFrame:
+    """The chunks `own` and `other` that may conflict, and whether that `is_certain` throughout."""
     entry = F.struct("micros", "seq", "card_id", "latitude", "longitude", "copies")
-    chunks = checkpointed(
-        distinct.join(_chunk_layout(distinct), _FRAME)
-        .groupBy(*_FRAME, number.alias("number"), n_to_meet.alias("n_to_meet"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    axes = dict(zip("xyz", geo.unit_vector(geo.place()))) | {"t": F.col("micros")}
+    box = F.struct(
+        *(F.min(value).alias(f"{axis}0") for axis, value in axes.items()),
+        *(F.max(value).alias(f"{axis}1") for axis, value in axes.items()),
+    )
+    chunks = numbered.groupBy(*_FRAME, "number", "n_to_meet")
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    chunks = checkpointed(chunks.agg(entries, box.alias("box")))
+
+    def side(number: str, **columns: str) -> DataFrame:
+        renamed = (F.col(old).alias(new) for new, old in columns.items())
+        return chunks.select(*_FRAME, F.col("number").alias(number), *renamed)
+
+    def angle(gaps: Iterator[Column]) -> Column:
+        return 2 * F.asin(F.least(F.sqrt(sum(gap * gap for gap in gaps)) / 2, F.lit(1.0)))
+
+    a, b = F.col("a"), F.col("b")
+    ends = [(a[f"{axis}0"], a[f"{axis}1"], b[f"{axis}0"], b[f"{axis}1"]) for axis in "xyz"]
+    nearest = angle(F.greatest(a0 - b1, b0 - a1, F.lit(0.0)) for a0, a1, b0, b1 in ends) - _MARGIN
+    farthest = angle(F.greatest(a1 - b0, b1 - a0) for a0, a1, b0, b1 in ends) + _MARGIN
+    soonest, latest = a.t0 - b.t1, a.t1 - b.t0
+    is_possible = (latest > 0) & (soonest <= period) & (farthest >= soonest * radians_per_micro)
+    is_certain = (soonest > 0) & (latest <= period) & (nearest >= latest * radians_per_micro)
+    return (
+        side("own_number", a="box", n_to_meet="n_to_meet")
+        .where(a.t1 >= F.col("frame") * period)
+        .withColumn("other_number", F.explode(F.sequence(F.lit(0), F.col("n_to_meet") - 1)))
+        .join(side("other_number", b="box"), [*_FRAME, "other_number"])
+        .where(is_possible)
+        .join(side("other_number", other="entries"), [*_FRAME, "other_number"])
+        .join(side("own_number", own="entries"), [*_FRAME, "own_number"])
+        .select(*_FRAME, "own", "other", is_certain.alias("is_certain"))
     )
-    to_meet = F.explode(F.sequence(F.lit(0), F.col("n_to_meet") - 1))
-    own = chunks.select(*_FRAME, to_meet.alias("number"), F.col("entries").alias("own"))
-    other = chunks.select(*_FRAME, "number", F.col("entries").alias("other"))
-    return own.join(other, [*_FRAME, "number"]).drop("number")
 
 
 def _chunk_layout(distinct: DataFrame) -> DataFrame:
@@ -106,19 +163,15 @@ def _compare_chunks(
     """For each payment of a frame's newer period, its conflicts with the other chunk."""
     for batch in batches:
         found = []
-        frames = batch["frame"].to_numpy()
+        frames, is_certain = batch["frame"].to_numpy(), batch["is_certain"].to_pylist()
         for row, (own, other) in enumerate(zip(_chunks(batch["own"]), _chunks(batch["other"]))):
             newer = slice(np.searchsorted(own["micros"], frames[row] * period), None)
-            elapsed = own["micros"][newer, None] - other["micros"]
-            chord = np.sqrt(sum((own[axis][newer, None] - other[axis]) ** 2 for axis in "xyz"))
-            conflict = (
-                (own["card_id"][newer, None] != other["card_id"])
-                & (elapsed > 0)
-                & (elapsed <= period)
-                & (2 * np.arcsin(np.minimum(chord / 2, 1)) >= elapsed * radians_per_micro)
-            )
-            n, earliest = conflict @ other["copies"], other["index"][conflict.argmax(axis=1)]
-            found.append(np.array([np.full_like(n, row), own["index"][newer], earliest, n]))
+            own = {name: values[newer] for name, values in own.items()}
+            if is_certain[row]:
+                n, first = _of_other_cards(own, other)
+            else:
+                n, first = _too_far(own, other, period, radians_per_micro)
+            found.append(np.array([np.full_like(n, row), own["index"], other["index"][first], n]))
         rows, owns, others, counts = np.hstack(found)
         result = (
             batch.select(_FRAME)
@@ -130,6 +183,29 @@ def _compare_chunks(
         yield result.filter(counts > 0)
 
 
+def _too_far(own: _Chunk, other: _Chunk, period: int, radians_per_micro: float) -> tuple:
+    """Per own payment, how many of the other chunk conflict with it, and the place of the first."""
+    elapsed = own["micros"][:, None] - other["micros"]
+    chord = np.sqrt(sum((own[axis][:, None] - other[axis]) ** 2 for axis in "xyz"))
+    conflict = (
+        (own["card_id"][:, None] != other["card_id"])
+        & (elapsed > 0)
+        & (elapsed <= period)
+        & (2 * np.arcsin(np.minimum(chord / 2, 1)) >= elapsed * radians_per_micro)
+    )
+    return conflict @ other["copies"], conflict.argmax(axis=1)
+
+
+def _of_other_cards(own: _Chunk, other: _Chunk) -> tuple:
+    """Like `_too_far` without comparing, where every payment of another card is known to be."""
+    _, cards = np.unique(np.concatenate([own["card_id"], other["card_id"]]), return_inverse=True)
+    own_cards, other_cards = np.split(cards, [len(own["card_id"])])
+    per_card = np.zeros(len(cards), np.int64)
+    np.add.at(per_card, other_cards, other["copies"])
+    first = np.where(own_cards == other_cards[0], (other_cards != other_cards[0]).argmax(), 0)
+    return per_card.sum() - per_card[own_cards], first
+
+
 def _chunks(column: pa.ListArray) -> Iterator[_Chunk]:
     """Each row's entries as arrays, with their places on the unit sphere and their flat `index`."""
     entries = column.flatten()

@@ -143,3 +143,29 @@ def test_conflicts_of_a_user_whose_partners_need_many_chunks(spark, tmp_path, mo
     folder = write_folder(tmp_path, payments=payments)
     expected = sql_rows(folder, equivalent_sql("card_conflict_audit"))
     assert_same_rows(evaluation.card_conflict_audit(spark, folder), expected)
+
+
+def test_twice_the_payments_in_one_town_take_less_than_four_times_the_comparisons(
+    spark, tmp_path, monkeypatch
+):
+    chunk_pairs, made = card_conflicts._chunk_pairs, []
+
+    def recording(*args):
+        made.append(chunk_pairs(*args))
+        return made[-1]
+
+    monkeypatch.setattr(card_conflicts, "_CHUNK_ROWS", 10)
+    monkeypatch.setattr(card_conflicts, "_chunk_pairs", recording)
+    draw = random.Random(2)
+    payments = [
+        payment(seq, draw.uniform(0, 300), card_id=seq % 400)
+        | {axis: draw.uniform(50, 50.3) for axis in ("latitude", "longitude")}
+        for seq in range(3000)
+    ]
+    for size in (1500, 3000):
+        folder = write_folder(tmp_path / str(size), payments=payments[:size])
+        audit = evaluation.card_conflict_audit(spark, folder)
+    assert_same_rows(audit, sql_rows(folder, equivalent_sql("card_conflict_audit")))
+    compared = "sum(size(own) * size(other)) FILTER (WHERE NOT is_certain)"
+    fewer, more = (pairs.selectExpr(compared, "count_if(is_certain)").first() for pairs in made)
+    assert more[0] < 3.6 * fewer[0] and more[1] > 0
