@@ -22,7 +22,7 @@ _TYPE, _MICROS, _IS_OWN = range(3)
 def with_pairing(own: DataFrame, outside: DataFrame) -> DataFrame:
     """The alarms of both sides with `is_own` and `is_paired`.
 
-    An own alarm is known by its `seq` and `payment_seq`; an outside one has its `alarm_seq` as both.
+    An own alarm is known by `seq` and `payment_seq`; an outside one has its `alarm_seq` as both.
     """
     head = ["card_id", "alarm_type", "alarm_time"]
     ours = own.select(*head, F.lit(True).alias("is_own"), "seq", "payment_seq")

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
@@ -33,7 +33,9 @@ _RULES_CHANGED_PER_MOVE = 3
 _REPORT_SCHEMA = (
     "alarm_type STRING, parameter STRING, default_threshold DOUBLE, enabled BOOLEAN, "
     "threshold DOUBLE, n_alarms BIGINT, n_caught BIGINT, total_alarms BIGINT, "
-    "alarm_budget BIGINT, total_caught BIGINT, n_anomalies BIGINT"
+    "alarm_budget BIGINT, total_caught BIGINT, n_anomalies BIGINT, "
+    "held_out_alarms BIGINT, held_out_budget BIGINT, held_out_caught BIGINT, "
+    "held_out_anomalies BIGINT"
 )
 
 
@@ -80,19 +82,26 @@ def tune_thresholds(
     memory: Memory,
     alarms_per_payment: float = 0.05,
     space: SearchSpace = SEARCH_SPACE,
+    held_out: Column | None = None,
 ) -> DataFrame:
     """One row per rule with its chosen threshold, or switched off, and what the choice achieves.
 
     History is replayed once for all candidates, and a local search then needs only the counts.
-    The figures are measured on the same payments that the thresholds were chosen for.
+    Payments for which `held_out` is true play no part in the choice. The `held_out_` figures are
+    measured on them, and the others on the rest.
     """
     menus = _menus(space)
-    replay = _replayed(payments, memory, [each for menu in menus for each in menu if each.bit])
-    n_payments, n_anomalies = payments.agg(F.count("*"), F.count_if(is_anomaly())).first()
+    payments = payments.withColumn("held_out", F.lit(False) if held_out is None else held_out)
+    options = [each for menu in menus for each in menu if each.bit]
+    replay, later = _replayed(payments, memory, options)
+    sides = (~F.col("held_out"), F.col("held_out"))
+    sizes = (F.count_if(side & kind) for side in sides for kind in (F.lit(True), is_anomaly()))
+    n_payments, n_anomalies, n_held_out, held_out_anomalies = payments.agg(*sizes).first()
     budget = int(alarms_per_payment * n_payments)
     chosen = _climb(replay, menus, budget)
 
     total_caught, *caught_alone = replay.caught([chosen, *([option] for option in chosen)])
+    (held_out_caught,) = later.caught([chosen])
     report = [
         {
             "alarm_type": option.alarm_type,
@@ -106,6 +115,10 @@ def tune_thresholds(
             "alarm_budget": budget,
             "total_caught": total_caught,
             "n_anomalies": n_anomalies,
+            "held_out_alarms": later.alarms(chosen),
+            "held_out_budget": int(alarms_per_payment * n_held_out),
+            "held_out_caught": held_out_caught,
+            "held_out_anomalies": held_out_anomalies,
         }
         for option, n_caught in zip(chosen, caught_alone)
     ]
@@ -123,7 +136,8 @@ def _menus(space: SearchSpace) -> list[list[_Option]]:
     ]
 
 
-def _replayed(payments: DataFrame, memory: Memory, options: Sequence[_Option]) -> _Replay:
+def _replayed(payments: DataFrame, memory: Memory, options: Sequence[_Option]) -> list[_Replay]:
+    """What the options did on the payments to tune on, and on those held out."""
     card_rules = {
         str(option.bit): replace(CARD_RULES[option.alarm_type](option.limits), details={})
         for option in options
@@ -135,11 +149,15 @@ def _replayed(payments: DataFrame, memory: Memory, options: Sequence[_Option]) -
         if option.alarm_type not in CARD_RULES:
             alarms = Detector.of([option.alarm_type], option.limits).alarms(payments, memory)
             flags = flags.union(alarms.select(F.lit(option.bit), "payment_seq"))
-    flags = checkpointed(flags.toDF("bit", "seq"))
+    labels = payments.select("seq", "held_out", is_anomaly().alias("is_anomaly"))
+    flags = checkpointed(flags.toDF("bit", "seq").join(labels, "seq"))
 
-    anomalies = flags.join(payments.where(is_anomaly()), "seq", "semi")
-    per_set = anomalies.groupBy("seq").agg(F.bit_or("bit").alias("bits")).groupBy("bits").count()
-    return _Replay(dict(flags.groupBy("bit").count().collect()), checkpointed(per_set))
+    def summary(flags: DataFrame) -> _Replay:
+        anomalies = flags.where("is_anomaly").groupBy("seq").agg(F.bit_or("bit").alias("bits"))
+        per_set = checkpointed(anomalies.groupBy("bits").count())
+        return _Replay(dict(flags.groupBy("bit").count().collect()), per_set)
+
+    return [summary(flags.where(F.col("held_out") == side)) for side in (False, True)]
 
 
 def _climb(replay: _Replay, menus: Sequence[_Choice], budget: int) -> _Choice:

@@ -1,11 +1,13 @@
 """Judging and tuning the rules on the labelled archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.jobs import archive
 from cardwatch.operators import card_conflicts, evaluation, tuning
 from cardwatch.plans import rules
 from cardwatch.plans.data_folder import DataFolder
+from cardwatch.plans.models import TRAINING_CUTOFF
 
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +34,13 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thresholds that together catch most anomalies with one alarm per twenty payments."""
+    """The thresholds that together catch most anomalies with one alarm per twenty payments.
+
+    They are chosen on the payments before April 2025, and also measured on the later ones.
+    """
     data = DataFolder(spark, data_dir)
-    return tuning.tune_thresholds(data.valid_payments(), data.rule_memory())
+    is_later = F.col("ts") >= F.lit(TRAINING_CUTOFF)
+    return tuning.tune_thresholds(data.valid_payments(), data.rule_memory(), held_out=is_later)
 
 
 def event_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,30 @@ def test_risk_flows_evenly_through_a_shared_spot(ask):
     payments.append(payment(3, card_id=3, latitude=5.0))
     risks = ask("risk_propagation", "card_id, round(risk,9)", payments=payments)
     assert risks == [(1, 0.575), (2, 0.425), (3, 0.0)]
+
+
+def test_velocity_counts_strictly_earlier_times_up_to_the_very_end_of_each_span(ask):
+    spent = [(300, 20.0), (0, 10.0), (0, -5.0), (300.000001, 60.0), (86_700, 1.0)]
+    payments = [payment(seq, time, value=value) for seq, (time, value) in enumerate(spent)]
+    assert ask("payment_velocity", "seq, n_5min, n_24h, max_24h, past_mean", payments=payments) == [
+        (0, 2, 2, 10.0, 10.0),
+        (1, 0, 0, None, None),
+        (2, 0, 0, None, None),
+        (3, 1, 3, 20.0, 15.0),
+        (4, 0, 2, 60.0, 30.0),
+    ]
+
+
+def test_an_incident_ends_after_more_than_an_hour_of_silence(ask):
+    alarms = feed((2, 0, "A", 1), (1, 0, "b", 1), (3, 3600, "A", 1), (4, 7200.000001, "C", 1))
+    incidents = ask("alarm_incidents", "n_alarms, first_type, alarm_types", alarm_feed=2 * alarms)
+    assert incidents == [(1, "C", ["C"]), (3, "b", ["A", "b"])]
+
+
+def test_the_scorecard_counts_an_unlabelled_payment_on_neither_side(ask):
+    labelled = [(-1.0, True), (-1.0, False), (-1.0, None), *3 * [(150.0, True)]]
+    payments = [payment(n, 900 * n, value=v, anomaly=a) for n, (v, a) in enumerate(labelled)]
+    columns = "n_alarms, alarm_type, rule_precision, rule_recall"
+    *silent, negative = ask("rule_scorecard", columns, payments=payments)
+    assert negative == (3, "NegativeTransaction", 0.5, 0.25)
+    assert [(row[0], *row[2:]) for row in silent] == 9 * [(0, None, 0.0)]

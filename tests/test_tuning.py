@@ -7,6 +7,7 @@ from cardwatch import schemas
 from cardwatch.operators import tuning
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.plans.evaluation import tune_rule_thresholds
+from cardwatch.plans.models import TRAINING_CUTOFF
 from cardwatch.thresholds import DEFAULT_THRESHOLDS
 from tests.support import brute_rules
 from tests.support.compare import table_rows
@@ -32,6 +33,13 @@ def test_the_chosen_thresholds_do_what_the_report_says(spark, sample_dir):
     thresholds = {row.parameter: row.threshold for row in enabled}
     flags = flagged(sample_dir, thresholds, {row.alarm_type for row in enabled})
     totals, true = report[0], anomalies(sample_dir)
+    payments = brute_rules.usable(table_rows(sample_dir, "payments"))
+    later = {paid["seq"] for paid in payments if paid["ts"] >= TRAINING_CUTOFF}
+    assert totals.held_out_alarms == sum(seq in later for seq in flags)
+    assert totals.held_out_anomalies == len(true & later)
+    assert totals.held_out_caught == len(true & later & set(flags)) > len(true & later) / 2
+
+    flags, true = [seq for seq in flags if seq not in later], true - later
     assert len(flags) == sum(row.n_alarms for row in report) == totals.total_alarms
     assert totals.total_alarms <= totals.alarm_budget
     assert (totals.total_caught, totals.n_anomalies) == (len(true.intersection(flags)), len(true))
