@@ -1,7 +1,8 @@
 """The rule across a user's cards: two of them were used too far apart for the time between.
 
 An alarm empties the user's recent payments, so every alarm depends on the ones before it. That
-makes this the one rule that needs a state machine instead of windows.
+makes this the one rule that needs a state machine instead of windows. Array operations clear nearly
+all payments beforehand, and only the few that may raise an alarm are taken one by one.
 """
 
 import math
@@ -9,6 +10,9 @@ from bisect import insort
 from functools import partial
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,8 @@ from cardwatch.thresholds import Thresholds
 
 _ENTRY_FIELDS = ("micros", "card_id", "latitude", "longitude")
 _BY_TIME = itemgetter(0)
+# So many late payments among a user's last arrivals still let the next one be cleared.
+_LATE_ARRIVALS = 3
 
 
 def follow_users(
@@ -37,7 +43,8 @@ def follow_users(
         return F.reverse(F.slice(F.sort_array(F.concat(earlier, later), asc=False), 1, size))
 
     start = partial(_RecentPayments, size, limits.multi_card_kmh)
-    spec = state_machine.MachineSpec(start, _ENTRY_FIELDS, guess=latest_of_both)
+    screen = partial(_Screen, size, limits.multi_card_kmh)
+    spec = state_machine.MachineSpec(start, _ENTRY_FIELDS, guess=latest_of_both, screen=screen)
     needed = dict.fromkeys(["seq", order, "user_id", *_ENTRY_FIELDS])
     entries = payments.withColumn("micros", F.unix_micros("ts")).select(*needed)
     return state_machine.run_machine(Timelines.of(entries, "user_id", order), spec, memory)
@@ -94,10 +101,56 @@ class _RecentPayments:
         del self.entries[: -self.size]
         return None
 
+    def add_harmless(self, payments: list[tuple]) -> None:
+        """Take in payments of which none raises an alarm."""
+        self.entries = sorted(self.entries + payments, key=_BY_TIME)[-self.size :]
+
     def state(self) -> list[tuple]:
         return self.entries
 
 
+class _Screen:
+    """Clears a payment if its last few arrivals hold all entries and none of them conflicts.
+
+    They hold all entries if enough of them are no older than anything that arrived before them.
+    """
+
+    def __init__(self, size: int, max_kmh: float, batch: pa.RecordBatch):
+        micros, card_id, lat, lon = (batch[name].fill_null(0).to_numpy() for name in _ENTRY_FIELDS)
+        lat, lon = np.radians(lat), np.radians(lon)
+        places = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        self.micros, self.n_last = micros, size + _LATE_ARRIVALS
+        self.may_conflict = np.zeros(len(batch), bool)
+        for lag in range(1, self.n_last + 1):
+            chord = np.linalg.norm(places[:, lag:] - places[:, :-lag], axis=0)
+            elapsed = np.abs(micros[lag:] - micros[:-lag])
+            reach = elapsed * (max_kmh / EARTH_RADIUS_KM / HOUR)
+            # An arc is at most half of pi times its chord.
+            may_be_far = (elapsed > 0) & (1.6 * chord + 1e-12 >= reach)
+            self.may_conflict[lag:] |= may_be_far & (card_id[lag:] != card_id[:-lag])
+        last_times = sliding_window_view(np.pad(micros, (self.n_last, 0)), self.n_last)
+        self.oldest_needed = np.sort(last_times, axis=1)[:, -size]
+
+    def run(self, machine: _RecentPayments, rows: list[tuple], start: int, stop: int) -> dict:
+        alarms = {}
+        for index in self._suspects(machine.entries, start, stop):
+            machine.add_harmless(rows[start:index])
+            if (partner := machine.step(rows[index])) is not None:
+                alarms[index] = partner
+            start = index + 1
+        machine.add_harmless(rows[start:stop])
+        return alarms
+
+    def _suspects(self, entries: list[tuple], start: int, stop: int) -> list[int]:
+        is_suspect = self.may_conflict[start:stop].copy()
+        reached = np.maximum.accumulate(self.micros[start:stop])[: -self.n_last]
+        if entries:
+            is_suspect[: self.n_last] = True
+            reached = np.maximum(reached, _BY_TIME(entries[-1]))
+        is_suspect[self.n_last :] |= self.oldest_needed[start + self.n_last : stop] < reached
+        return (start + np.flatnonzero(is_suspect)).tolist()
+
+
 def _at_least_apart(degrees: float, lat1: float, lon1: float, lat2: float, lon2: float) -> bool:
     """Whether two places are so many degrees of arc apart; most pairs need no trigonometry."""
     if degrees > 180 or degrees > abs(lat1 - lat2) + abs(lon1 - lon2):

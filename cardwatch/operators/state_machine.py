@@ -16,8 +16,10 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from hashlib import sha256
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,13 @@ class Machine(Protocol):
         """The entries from which an equal machine can be started."""
 
 
+class Screen(Protocol):
+    """Rules out, for a whole batch at once, the rows that cannot have an output."""
+
+    def run(self, machine: Machine, rows: list[tuple], start: int, stop: int) -> dict[int, tuple]:
+        """Take a stretch of the batch's rows into a machine; return the outputs by position."""
+
+
 @dataclass(frozen=True)
 class MachineSpec:
     """How to `start` a machine from a state, and the columns that are its `fields`.
@@ -62,12 +71,15 @@ class MachineSpec:
 
     `carry` is for states too large for that. From the `START` and final `STATE` of all runs so far,
     and of each segment's best run, it proposes a `STATE` for every segment to start from.
+
+    With a `screen`, the machine is stepped only through the rows that it cannot rule out.
     """
 
     start: Callable[[list[tuple]], Machine]
     fields: Sequence[str]
     guess: Merge | None = None
     carry: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    screen: Callable[[pa.RecordBatch], Screen] | None = None
 
 
 def run_machine(timelines: Timelines, spec: MachineSpec, memory: DataFrame | None) -> DataFrame:
@@ -185,15 +197,15 @@ def _run_segments(timelines: Timelines, spec: MachineSpec, rows: DataFrame) -> D
         .add(_TO, "string")
         .toNullable()
     )
-    run = partial(_run_partition, segment, order, spec.fields, spec.start, to_arrow_schema(schema))
+    in_tasks = MachineSpec(spec.start, spec.fields, screen=spec.screen)
+    run = partial(_run_partition, segment, order, in_tasks, to_arrow_schema(schema))
     return ordered.mapInArrow(run, schema)
 
 
 def _run_partition(
     segment_key: Sequence[str],
     order: str,
-    fields: Sequence[str],
-    start: Callable[[list[tuple]], Machine],
+    spec: MachineSpec,
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
@@ -205,26 +217,39 @@ def _run_partition(
 
     for batch in batches:
         found, ended = {}, []
-        rows = zip(_tuples(batch, segment_key), _tuples(batch, fields))
-        for index, (segment, row) in enumerate(rows):
+        rows = list(_tuples(batch, spec.fields))
+        take_in = _step_through if spec.screen is None else spec.screen(batch).run
+        for segment, start, stop in _stretches(batch, segment_key):
             if segment != current:
                 if machine is not None:
                     ended.append(last_row())
-                saved = [tuple(entry.values()) for entry in batch[STATE][index].as_py()]
+                saved = [tuple(entry.values()) for entry in batch[STATE][start].as_py()]
                 run = dict(zip(segment_key, segment)) | {_FROM: _digest(saved), _FIRED: False}
                 run[START] = list(saved) if run[N_SEGMENTS] > 1 else []
-                current, machine = segment, start(saved)
-                if not batch[order][index].is_valid:
-                    continue
-            output = machine.step(row)
-            if output is not None:
-                found[index], run[_FIRED] = output, True
+                current, machine = segment, spec.start(saved)
+                start += not batch[order][start].is_valid
+            raised = take_in(machine, rows, start, stop)
+            found |= raised
+            run[_FIRED] |= bool(raised)
         yield _with_outputs(batch, found, schema)
         yield pa.RecordBatch.from_pylist(ended, schema)
     if machine is not None:
         yield pa.RecordBatch.from_pylist([last_row()], schema)
 
 
+def _stretches(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[list, int, int]]:
+    """Each run of rows that agree in the key columns: their values, its start and its stop."""
+    values = np.column_stack([batch[name].to_numpy() for name in key])
+    changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+    bounds = [0, *changes.tolist(), len(batch)] if len(batch) else []
+    return ((values[start].tolist(), start, stop) for start, stop in pairwise(bounds))
+
+
+def _step_through(machine: Machine, rows: list[tuple], start: int, stop: int) -> dict[int, tuple]:
+    stepped = enumerate(map(machine.step, rows[start:stop]), start)
+    return {index: output for index, output in stepped if output is not None}
+
+
 def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
     """Rows as Python tuples. Nulls become zeros, so that NumPy keeps integers exact."""
     columns = (batch[name].fill_null(pa.scalar(0).cast(batch[name].type)) for name in names)
