@@ -4,8 +4,6 @@ Every file holds one range of positions, and files appear in that order with ris
 times. A reader can therefore take any number of files per batch, and resume after more were added.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType

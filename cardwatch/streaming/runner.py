@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -99,14 +99,18 @@ class StreamJob:
     def _require_order(self, batch: MicroBatch, position: str) -> None:
         """The highest position so far is the name of an empty folder, below one for the batch."""
         spark, marks = batch.rows.sparkSession, f"{self.restart}/positions"
-        reached = [int(name) for name in folders.child_names(spark, f"{marks}/{batch.id - 1}")]
-        lowest, highest = batch.rows.agg(F.min(position), F.max(position)).first()
-        if lowest is not None and reached and lowest <= reached[0]:
-            raise ValueError(
-                f"input is out of order: {position} {lowest} came after {reached[0]}. Files must "
-                "arrive in order of position, or be read in one batch."
-            )
-        for mark in reached if highest is None else [highest]:
+        reached = folders.child_names(spark, f"{marks}/{batch.id - 1}")
+        ends = batch.rows.agg(F.min(position), F.max(position)).first()
+        if ends[0] is not None:
+            # A decoded payment's position is a struct of its message and its item.
+            lowest, highest = (list(end) if isinstance(end, Row) else [end] for end in ends)
+            if reached and lowest <= [int(part) for part in reached[0].split("_")]:
+                raise ValueError(
+                    f"input is out of order: {position} {ends[0]} came after {reached[0]}. Files "
+                    "must arrive in order of position, or be read in one batch."
+                )
+            reached = ["_".join(map(str, highest))]
+        for mark in reached:
             folders.make_folder(spark, f"{marks}/{batch.id}/{mark}")
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -11,9 +11,10 @@ from cardwatch.operators import state_machine
 from cardwatch.operators.alarm_board import board_timelines, updated_boards
 from cardwatch.plans import dashboards as queries
 from cardwatch.plans.data_folder import DataFolder
-from cardwatch.sources import decoding, profile_hashes
+from cardwatch.sources import decoding, kafka, profile_hashes
 from cardwatch.sources.tables import read_files
 from cardwatch.streaming.dashboards import keep_alarm_dashboards, keep_label_dashboards
+from cardwatch.streaming.runner import StreamJob
 from cardwatch.streaming.sinks import KeyedTable
 from tests.support import brute_dashboards, brute_decoding
 from tests.support.awkward import FLEET_CARD, awkward_tables
@@ -77,6 +78,23 @@ def test_alarm_dashboards_resume_with_their_stored_alarms(spark, tmp_path, capac
     assert_same_rows(timeline, brute_dashboards.timelines(PAYMENTS, ALARMS, KNOWN, capacity))
 
 
+def test_kafka_records_give_the_same_timeline_as_the_file_log(spark, tmp_path):
+    records = frame(spark, "topic_messages", TABLES["topic_messages"]).selectExpr(
+        "topic",
+        "0 AS partition",
+        "row_number() OVER (PARTITION BY topic ORDER BY msg_seq) AS offset",
+        "timestamp_seconds(row_number() OVER (ORDER BY msg_seq)) AS timestamp",
+        "CAST(payload AS BINARY) AS value",
+    )
+    records.write.parquet(f"{tmp_path}/records")
+    stream = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/records")
+    cards = profile_hashes.card_profiles(frame(spark, "profile_store", TABLES["profile_store"]))
+    job = StreamJob(f"{tmp_path}/output", f"{tmp_path}/restart", prepare=kafka.as_message_log)
+    timeline = keep_alarm_dashboards(stream, cards, job).final().drop("slot", "msg_seq")
+    expected = brute_dashboards.timelines(PAYMENTS, ALARMS, KNOWN, 10_000)
+    assert_same_rows(timeline, [{name: row[name] for name in timeline.columns} for row in expected])
+
+
 @pytest.mark.parametrize("alarm_share", [0.005, 0.4])
 def test_busy_cards_boards_survive_splitting(spark, alarm_share):
     """The last payments of each card revisit all times, so their marks reveal the held alarms."""

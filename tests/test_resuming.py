@@ -7,12 +7,14 @@ from cardwatch import schemas
 from cardwatch.jobs import archive
 from cardwatch.operators.detection import Detector
 from cardwatch.sources import encoding
+from cardwatch.sources.decoding import live_payments
 from cardwatch.sources.logs import append_to_log
 from cardwatch.sources.tables import stream_files
 from cardwatch.streaming import detection
 from cardwatch.streaming.runner import StreamJob
 from tests.support import brute_rules
-from tests.support.builders import add_file, frame, payment
+from tests.support.builders import add_file, frame, message, payment, wire_fields
+from tests.support.feeding import feed_in_batches
 
 PAYMENTS = [payment(seq, seq * 3 + seq // 5 * 20, card_id=seq % 2) for seq in range(60)]
 
@@ -68,3 +70,14 @@ def test_twenty_batches_that_merge_their_memory_equal_one(spark, tmp_path):
     running = rapid_alarms(spark, tmp_path, 1)
     assert sorted(alarm.seq for alarm in running.final().collect()) == alarmed(PAYMENTS)
     assert running.query.lastProgress.batchId >= 19
+
+
+def test_a_job_on_payments_resumes_when_they_are_decoded_from_the_log(spark, tmp_path):
+    def start(data, job):
+        payments = live_payments(data.stream("topic_messages"))
+        detector = Detector.of([schemas.RAPID_TRANSACTIONS])
+        return detection.detect_in_payments(payments, detector, job)
+
+    log = [message(paid["seq"], wire_fields(paid)) for paid in PAYMENTS]
+    alarms = feed_in_batches(spark, tmp_path, {"topic_messages": log}, start)
+    assert sorted(alarm.seq.msg_seq for alarm in alarms.collect()) == alarmed(PAYMENTS)
