@@ -25,17 +25,14 @@ from cardwatch.llm.batches import (
     offsets_of,
     per_worker,
 )
+from cardwatch.llm.byte_spelling import bytes_of
 from cardwatch.llm.merges import MergeTable
 from cardwatch.llm.spans import ID_TYPE, SpanMemory, load_tokenizer
 from cardwatch.llm.texts import whole_text
 
-# Byte-level vocabularies spell these bytes as themselves, and the rest as U+0100 onwards.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_CHARACTER = np.array([*range(256), *sorted(set(range(256)) - set(_VISIBLE_BYTES))])
 # A symbol is a byte, plus this if it is the last of a word and the vocabulary marks word ends.
 _WORD_END = 256
 # A task that both encodes and decodes has two Python workers, so each is kept small.
-_REMEMBERED_SPANS = 150_000
 _CHUNK_BYTES = 512 << 10
 
 
@@ -81,7 +78,7 @@ class BytePairEncoder:
         self._inside_token = np.zeros((2 * _WORD_END, 2 * _WORD_END), bool)
         for token, token_id in vocabulary.items():
             spelling = token.removesuffix(suffix) or token
-            symbols = _bytes_of(spelling).tolist()
+            symbols = bytes_of(spelling).tolist()
             symbols[-1] += self._word_end * (spelling != token)
             if len(symbols) == 1:
                 self._id_of_symbol[symbols[0]] = token_id
@@ -91,7 +88,7 @@ class BytePairEncoder:
             raise ValueError("the vocabulary lacks a token for some byte")
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         self._merges = MergeTable(np.array(merges, np.int64))
-        self._memory = SpanMemory(self._encode_spans, _REMEMBERED_SPANS)
+        self._memory = SpanMemory(self._encode_spans)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, offsets = self._memory.encode(texts)
@@ -99,7 +96,7 @@ class BytePairEncoder:
 
     def fragments(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The symbols of words in byte-level spelling, the certain cuts, and each word's first."""
-        symbols = _bytes_of("".join(words))
+        symbols = bytes_of("".join(words))
         word_offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
         symbols[word_offsets[1:] - 1] += self._word_end
         is_cut = np.ones(len(symbols) + 1, bool)
@@ -147,7 +144,7 @@ class BytePairDecoder:
         tokens: list[bytes | None] = [None] * (max(vocabulary.values()) + 1)
         for token, token_id in vocabulary.items():
             as_spelled = decoder is None or token_id in added
-            tokens[token_id] = token.encode() if as_spelled else bytes(_bytes_of(token).tolist())
+            tokens[token_id] = token.encode() if as_spelled else bytes(bytes_of(token).tolist())
         self._tokens = pa.array([*tokens, None], pa.binary())
         self._separator = b" " if decoder is None else b""
 
@@ -159,10 +156,6 @@ class BytePairDecoder:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def _bytes_of(spelling: str) -> np.ndarray:
-    return _BYTE_OF_CHARACTER[np.frombuffer(spelling.encode("utf-16-le"), "<u2")]
-
-
 def _require_plain_byte_pairs(definition: dict) -> None:
     model, added = definition["model"], definition["added_tokens"]
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):

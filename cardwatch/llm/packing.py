@@ -9,17 +9,17 @@ shuffled.
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import chunks, per_worker, use_small_batches
+from cardwatch.llm.library_encoder import LibraryEncoder
 from cardwatch.llm.slack import Piece, Pool
-from cardwatch.llm.spans import ID_TYPE, SpanMemory, load_tokenizer
+from cardwatch.llm.spans import ID_TYPE, SpanMemory
 from cardwatch.llm.texts import whole_text
 
 _PIECES = (
@@ -27,10 +27,6 @@ _PIECES = (
     "sequence_id BIGINT, offset BIGINT"
 )
 _TOKENS_PER_BATCH = 1 << 20
-_REMEMBERED_SPANS = 600_000
-_SPANS_PER_TEXT = 64
-# No span holds this, because a span ends between a letter and a line feed.
-_SEPARATOR = "Q\n"
 
 
 def pack_documents(
@@ -55,7 +51,7 @@ def pack_documents(
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive and max_padding must not be negative")
     use_small_batches(documents.sparkSession)
-    memory = per_worker(SpanMemory(_LibraryEncoder(tokenizer_path), _REMEMBERED_SPANS))
+    memory = per_worker(SpanMemory(LibraryEncoder(tokenizer_path)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer's own threads would only compete for it.
@@ -103,29 +99,6 @@ def fill_windows(
     yield from drain(0)
 
 
-class _LibraryEncoder:
-    """Encodes spans with the `tokenizers` library, many in one text, since a text costs the most.
-
-    The library parts a text at its added tokens before anything else, so one can separate spans.
-    """
-
-    def __init__(self, tokenizer_path: str):
-        self._tokenizer = load_tokenizer(tokenizer_path)
-        self._tokenizer.add_special_tokens([_SEPARATOR])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-
-    def __call__(self, spans: list[str]) -> list[bytes]:
-        return [ids for some in batched(spans, _SPANS_PER_TEXT) for ids in self._together(some)]
-
-    def _together(self, spans: tuple[str, ...]) -> list[bytes]:
-        texts = [_SEPARATOR.join(spans)]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        bounds = [-1, *np.flatnonzero(ids == self._separator_id).tolist(), len(ids)]
-        data, size = ids.tobytes(), ID_TYPE.itemsize
-        return [data[(before + 1) * size : after * size] for before, after in pairwise(bounds)]
-
-
 def _tokenised(
     batches: Iterator[pa.RecordBatch], memory: SpanMemory, end_id: int
 ) -> Iterator[Piece]:

@@ -2,17 +2,23 @@
 
 import os
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from cardwatch.llm.batches import cut_bytes, flat_bytes
+from cardwatch.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_LONGEST_REMEMBERED = 32
+# A slot of the memory is a cell for a span and one for its ids, so it takes 96 MiB in all.
+_SPAN_CELL, _IDS_CELL = 32, 64
+_SLOT = np.dtype((np.void, _SPAN_CELL + _IDS_CELL))
+_SLOT_BITS = 20
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_ENDS = " \n,."
 _PROBE = "It's  a probe,\n\nwith café au lait... and 12.5 m, too. \n"
 
@@ -41,52 +47,81 @@ def cut_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts cut where a word surely ends, and the offsets between the texts' spans.
 
     That is before a space, line feed, comma or full stop that follows an ASCII letter, and before
-    a space that follows a character from U+00C0 to U+07FF, none of which is white space.
+    a space that follows a comma, a full stop or a character from U+00C0 to U+07FF, none of which is
+    white space.
     """
     data, offsets = flat_bytes(texts)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_end = np.logical_or.reduce([data == ord(end) for end in _WORD_ENDS])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & is_end[1:]
-    is_cut[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & (data[2:] == ord(" "))
+    is_space = data == ord(" ")
+    is_cut[1:-1] |= ((data[:-1] == ord(",")) | (data[:-1] == ord("."))) & is_space[1:]
+    is_cut[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & is_space[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 class SpanMemory:
-    """Encodes texts span by span, and remembers from `capacity` to twice as many recent ones.
+    """Encodes texts span by span, and remembers short spans in a hash table of fixed size.
 
+    A slot holds the latest span that hashed to it, in full, so a collision only costs time.
     `encode_spans` gives the ids of each span as the bytes of `ID_TYPE` numbers.
     """
 
-    def __init__(self, encode_spans: Callable[[list[str]], list[bytes]], capacity: int):
+    def __init__(
+        self, encode_spans: Callable[[list[str]], list[bytes]], slot_bits: int = _SLOT_BITS
+    ):
         self._encode_spans = encode_spans
-        self._capacity = capacity
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._slot_bits = slot_bits
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets between the texts."""
         spans, text_offsets = cut_spans(texts)
         coded = spans.dictionary_encode()
-        distinct = pa.array(self._look_up(coded.dictionary), pa.large_binary())
-        data, offsets = flat_bytes(distinct.take(coded.indices))
+        data, offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return data.view(ID_TYPE), offsets[text_offsets] // ID_TYPE.itemsize
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._recent) > self._capacity:
-            self._recent, self._older = {}, self._recent
-        spans = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._recent.get, spans))
-        unknown = []
-        for i in [i for i, found in enumerate(ids) if found is None]:
-            if spans[i] in self._older:
-                ids[i] = self._recent[spans[i]] = self._older.pop(spans[i])
-            else:
-                unknown.append(i)
-        for i, encoded in zip(unknown, self._encode_spans([spans[i] for i in unknown])):
-            ids[i] = encoded
-            if len(spans[i]) <= _LONGEST_REMEMBERED:
-                self._recent[spans[i]] = encoded
-        return ids
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.zeros(1 << self._slot_bits, _SLOT)
+
+    def _look_up(self, spans: pa.Array) -> pa.Array:
+        keys, is_short = _into_cells(spans, _SPAN_CELL)
+        slots = self._slots(keys)
+        held = self._table[slots].view(np.uint8).reshape(-1, _SLOT.itemsize)
+        is_same = held[:, :_SPAN_CELL].view(np.uint64) == keys.view(np.uint64)
+        is_known = is_short & is_same.all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        unseen = spans.take(new).to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._encode_spans(unseen), pa.binary())
+        ids, are_few = _into_cells(encoded, _IDS_CELL)
+        fits = is_short[new] & are_few
+        self._table[slots[new[fits]]] = np.hstack([keys[new], ids])[fits].view(_SLOT).ravel()
+
+        positions = np.empty(len(spans), np.int64)
+        positions[np.concatenate([known, new])] = np.arange(len(spans))
+        return pa.concat_arrays([_out_of_cells(held[known, _SPAN_CELL:]), encoded]).take(positions)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.view(np.uint64).T:
+            hashes = (hashes ^ hashes >> 32 ^ part) * _MULTIPLIER
+        return (hashes >> 64 - self._slot_bits).astype(np.intp)
+
+
+def _into_cells(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of bytes that hold a value, zeros and then its length, and which values fit in one."""
+    data, offsets = flat_bytes(values)
+    lengths = np.minimum(np.diff(offsets), width).astype(np.uint8)
+    cells = sliding_window_view(np.pad(data, (0, width)), width)[offsets[:-1]]
+    cells *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    cells[:, -1] = lengths
+    return cells, lengths < width
+
+
+def _out_of_cells(cells: np.ndarray) -> pa.Array:
+    is_used = np.arange(cells.shape[1], dtype=np.uint8) < cells[:, -1:]
+    return cut_bytes(cells[is_used], offsets_of(cells[:, -1]))
