@@ -33,11 +33,12 @@ def name_scenarios(
 ) -> DataFrame:
     """Train before the cutoff and name the anomalies from then on.
 
-    Writes and returns the table `scenarios`, with their `confusion` beside it.
+    Writes and returns the table `scenarios`, with their `confusion` and the `forest` beside it.
     """
     past, future = _split(payments, profiles, cutoff)
     model = replace_table(scenarios.train_scenario_model(past), f"{output}/model")
-    named = scenarios.with_predicted_scenario(future.where("anomaly"), model)
+    forest = PipelineModel.load(_save(scenarios.train_group_forest(past), output, "forest"))
+    named = scenarios.with_predicted_scenario(future.where("anomaly"), model, forest)
     named = named.select("seq", "card_id", "scenario", "predicted")
     named = replace_table(named, f"{output}/scenarios")
     replace_table(scenarios.scenario_confusion(named), f"{output}/confusion")
@@ -67,7 +68,7 @@ def _split(
     return featured.where(is_past), featured.where(~is_past)
 
 
-def _save(model: PipelineModel, output: str) -> str:
-    path = next_version(SparkSession.active(), f"{output}/model")
+def _save(model: PipelineModel, output: str, name: str = "model") -> str:
+    path = next_version(SparkSession.active(), f"{output}/{name}")
     model.save(path)
     return path

@@ -21,15 +21,26 @@ _SCORE_LEVELS = 10_000
 def train_anomaly_model(featured: DataFrame) -> PipelineModel:
     """Learn from all labelled payments which ones are anomalous."""
     labelled = featured.withColumn("label", F.col("anomaly").cast("double"))
-    return PipelineModel(_fit_forest(labelled))
+    return train_forest(labelled)
 
 
 def with_score(featured: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `score`, from 0 to 1. It is 0 throughout if training did not see both classes."""
+    score = F.zeroifnull(F.get("votes", 1))
+    return with_votes(featured, model).select(*featured.columns, score.alias("score"))
+
+
+def train_forest(featured: DataFrame) -> PipelineModel:
+    """Learn the class number `label` from all rows that have one."""
+    return PipelineModel(_fit_forest(featured))
+
+
+def with_votes(featured: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add `votes`, each class's share. There are none if training saw fewer than two classes."""
     predicted = model.transform(featured.fillna(_MISSING, FEATURES))
     has_forest = "probability" in predicted.columns
-    score = vector_to_array(F.col("probability"))[1] if has_forest else F.lit(0.0)
-    return predicted.select(*featured.columns, score.alias("score"))
+    votes = vector_to_array(F.col("probability")) if has_forest else F.array().cast("array<double>")
+    return predicted.select(*featured.columns, votes.alias("votes"))
 
 
 def score_quality(scored: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Naming the fraud scenario of an anomalous payment, by naive Bayes over `FEATURES`.
+"""Naming the fraud scenario of an anomalous payment from its `FEATURES`.
 
-Labels are free text, so there may be any number of scenarios. The model is a table with one row of
-aggregates for each, which is never collected or broadcast by hint.
+Labels are free text, so there may be any number of scenarios, more than a forest could hold. They
+are therefore hashed into a fixed number of groups, on which a random forest votes. Naive Bayes
+weighs every single scenario, which tells those of a group apart, and the two opinions are
+multiplied. Its part of the model is a table with a row of aggregates for each scenario, which is
+never collected or broadcast by hint.
 """
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.labels import is_anomaly, scenario
+from cardwatch.models.classifiers import train_forest, with_votes
 from cardwatch.models.features import FEATURES
 from cardwatch.sources.folders import checkpointed
 
@@ -18,12 +23,20 @@ _SHARED_VARIANCE = 0.003
 _LEAST_VARIANCE = 1e-12
 _LEAST_SHARE = 0.01
 _SCENARIOS_PER_BLOCK = 200
+_GROUPS = 64
+# Naive Bayes counts related features as independent, so the forest's vote weighs more.
+_VOTE_WEIGHT = 3.0
+_LEAST_VOTE = 0.002
+
+
+def train_group_forest(featured: DataFrame) -> PipelineModel:
+    """Learn from all labelled anomalies with a scenario which group it is in."""
+    return train_forest(_named(featured).withColumn("label", _group(F.col("scenario")) * 1.0))
 
 
 def train_scenario_model(featured: DataFrame) -> DataFrame:
     """Per scenario of the labelled anomalies, its size and how each feature is distributed."""
-    named = featured.withColumn("scenario", scenario())
-    named = named.where(is_anomaly() & F.isnotnull("scenario"))
+    named = _named(featured)
     moments = [
         F.struct(
             (F.count(value) / F.count("*")).alias("present"),
@@ -41,7 +54,9 @@ def train_scenario_model(featured: DataFrame) -> DataFrame:
     return model.withColumn("features", F.array(*widened))
 
 
-def with_predicted_scenario(featured: DataFrame, model: DataFrame) -> DataFrame:
+def with_predicted_scenario(
+    featured: DataFrame, model: DataFrame, forest: PipelineModel
+) -> DataFrame:
     """Add the labelled `scenario` and the likeliest one as `predicted`; null if there is none.
 
     Every payment meets the scenarios a block at a time, in one of many lanes that each have a copy.
@@ -53,9 +68,9 @@ def with_predicted_scenario(featured: DataFrame, model: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("*")).alias("candidates"))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    meetings = featured.select(
-        "seq",
-        F.array(*_inputs()).alias("inputs"),
+    described = with_votes(featured.withColumn("inputs", F.array(*_inputs())), forest)
+    meetings = described.select(
+        *("seq", "inputs", "votes"),
         F.pmod(F.hash("seq"), F.lit(lanes)).alias("lane"),
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
     ).join(blocks, ["block", "lane"])
@@ -69,6 +84,14 @@ def scenario_confusion(predicted: DataFrame) -> DataFrame:
     return predicted.groupBy("scenario", "predicted").agg(F.count("*").alias("n_payments"))
 
 
+def _named(featured: DataFrame) -> DataFrame:
+    return featured.withColumn("scenario", scenario()).where(is_anomaly() & F.isnotnull("scenario"))
+
+
+def _group(name: Column) -> Column:
+    return F.pmod(F.hash(name), F.lit(_GROUPS))
+
+
 def _inputs() -> list[Column]:
     """The features on a signed logarithmic scale, since they span many orders of magnitude."""
     return [F.signum(name) * F.log1p(F.abs(name)) for name in FEATURES]
@@ -83,4 +106,6 @@ def _scored(candidate: Column) -> Column:
 
     terms = F.zip_with("inputs", candidate.features, log_likelihood)
     score = F.aggregate(terms, F.log(candidate.n_payments), lambda total, term: total + term)
+    vote = F.zeroifnull(F.get("votes", _group(candidate.scenario)))
+    score += _VOTE_WEIGHT * F.log(vote + _LEAST_VOTE)
     return F.struct(score.alias("score"), candidate.scenario.alias("scenario"))
