@@ -48,13 +48,12 @@ def memory_from_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def card_history(
-    payments: DataFrame,
+    cards: Timelines,
     parts: History,
     limits: Thresholds = DEFAULT_THRESHOLDS,
     memory: DataFrame | None = None,
-    order: str = "seq",
 ) -> Timelines:
-    """Add the chosen parts to valid payments, all with one shuffle."""
+    """Add the chosen parts to valid payments by card, all with one shuffle."""
     if History.WINDOW in parts:
         parts |= History.BASELINE
     summaries, derived = {}, {}
@@ -84,7 +83,7 @@ def card_history(
     if History.FIRST in parts:
         summaries["first_ts"] = running.first(F.col("ts"))
 
-    cards = Timelines.of(payments, "card_id", order).scan(summaries, memory).with_columns(**derived)
+    cards = cards.scan(summaries, memory).with_columns(**derived)
     if History.BASELINE in parts:
         cards = cards.with_columns(window_mean=_mean(_spent_in_window()))
         if History.LOOKUPS in parts:
@@ -104,7 +103,8 @@ def km_from_previous() -> Column:
 
 def travel_legs(payments: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Distance, time and speed from each payment's previous arrival on the same card."""
-    pairs = card_history(payments, History.PREVIOUS).rows.where(F.col("previous").isNotNull())
+    cards = card_history(Timelines.of(payments, "card_id"), History.PREVIOUS)
+    pairs = cards.rows.where(F.col("previous").isNotNull())
     legs = pairs.select(
         "seq",
         "card_id",
@@ -124,7 +124,8 @@ def rolling_baseline(
     payments: DataFrame, profiles: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Every full window of every card, with its mean and the baseline it is judged against."""
-    cards = card_history(payments, History.BASELINE, limits, memory_from_profiles(profiles))
+    memory = memory_from_profiles(profiles)
+    cards = card_history(Timelines.of(payments, "card_id"), History.BASELINE, limits, memory)
     window_no = (F.col("n_earlier") + 1 - limits.window_size) / limits.window_step
     return cards.rows.where(F.col("window_values").isNotNull()).select(
         "card_id",

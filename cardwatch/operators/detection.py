@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
@@ -117,12 +119,26 @@ class Detector:
         self, payments: DataFrame, parts: History, memory: Memory, order: str
     ) -> tuple[Timelines | None, DataFrame | None]:
         """The payments followed by card and by user; None for a pass that no rule needs."""
-        history, followed = None, None
-        if parts:
-            history = card_history(payments, parts, self.limits, memory.cards, order)
-        if self.multi_card:
-            followed = multi_card.follow_users(payments, self.limits, memory.users, order)
-        return history, followed
+        on_cards = partial(card_history, parts=parts, limits=self.limits, memory=memory.cards)
+        on_users = partial(multi_card.follow_users, limits=self.limits, memory=memory.users)
+        follow = {"card_id": on_cards} if parts else {}
+        follow |= {"user_id": on_users} if self.multi_card else {}
+        timelines = Timelines.by_each(payments, list(follow), order) if follow else {}
+        passes = [partial(follow[key], timelines[key]) for key in follow]
+        # Linking a busy key's segments takes a chain of small jobs, which leaves most cores idle.
+        if sum(each.cuts is not None for each in timelines.values()) > 1:
+            results = _side_by_side(payments.sparkSession, passes)
+        else:
+            results = [run() for run in passes]
+        followed = dict(zip(follow, results))
+        return followed.get("card_id"), followed.get("user_id")
+
+
+def _side_by_side(spark: SparkSession, steps: list[Callable]) -> list:
+    """Submit the jobs of independent steps at once, in the caller's job group."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
 
 
 def _union(alarms: list[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ all payments beforehand, and only the few that may raise an alarm are taken one
 
 import math
 from bisect import insort
+from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 
@@ -30,9 +31,7 @@ _BY_TIME = itemgetter(0)
 _LATE_ARRIVALS = 3
 
 
-def follow_users(
-    payments: DataFrame, limits: Thresholds, memory: DataFrame | None = None, order: str = "seq"
-) -> DataFrame:
+def follow_users(users: Timelines, limits: Thresholds, memory: DataFrame | None) -> DataFrame:
     """Compare every payment with its user's recent ones.
 
     Pass the result to `multi_card_alarms`, and to `user_memory` to continue later.
@@ -45,9 +44,9 @@ def follow_users(
     start = partial(_RecentPayments, size, limits.multi_card_kmh)
     screen = partial(_Screen, size, limits.multi_card_kmh)
     spec = state_machine.MachineSpec(start, _ENTRY_FIELDS, guess=latest_of_both, screen=screen)
-    needed = dict.fromkeys(["seq", order, "user_id", *_ENTRY_FIELDS])
-    entries = payments.withColumn("micros", F.unix_micros("ts")).select(*needed)
-    return state_machine.run_machine(Timelines.of(entries, "user_id", order), spec, memory)
+    needed = dict.fromkeys(["seq", users.order, *users.segment_key, *_ENTRY_FIELDS])
+    entries = users.rows.withColumn("micros", F.unix_micros("ts")).select(*needed)
+    return state_machine.run_machine(replace(users, rows=entries), spec, memory)
 
 
 def multi_card_alarms(followed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ still processed, and no result depends on the estimate.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -34,25 +35,18 @@ def min_segment_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SEGMENT_SETTING, str(_DEFAULT_MIN_SEGMENT_ROWS)))
 
 
-def cut_points(rows: DataFrame, key: str, order: str, min_rows: int) -> pa.Table | None:
-    """Per busy key, the ascending values of `order` at which a new segment starts, as `CUTS`.
+def cut_points(
+    rows: DataFrame, keys: Sequence[str], order: str, min_rows: int
+) -> dict[str, pa.Table | None]:
+    """For each key column, its busy values with the ascending starts of their segments as `CUTS`.
 
-    Each is the value of an actual row other than the key's first, so no segment is empty.
+    A start is the `order` of an actual row other than the key's first, so no segment is empty.
+    The rows are scanned once, however many key columns there are.
     """
-    sample, min_samples = _sample(rows, key, order, min_rows)
+    sample, min_samples = _sample(rows, keys, order, min_rows)
     sample.persist()
     try:
-        busy = _busy_keys(sample, key, min_samples)
-        if not busy.segments:
-            return None
-        # On a large table the sample is thinned, so that the window below sees a bounded number of
-        # rows: a few dozen per segment.
-        thinning = max(1, busy.samples_per_segment // _SAMPLES_PER_SEGMENT)
-        kept = F.col(key).isin(list(busy.segments)) & (F.hash(order) % thinning == 0)
-        position = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
-        is_cut = (position > 0) & (position % (busy.samples_per_segment // thinning) == 0)
-        cuts = sample.where(kept).withColumn("is_cut", is_cut).where("is_cut")
-        return cuts.groupBy(key).agg(F.sort_array(F.collect_list(order)).alias(CUTS)).toArrow()
+        return {key: _cuts(sample, key, order, min_samples) for key in keys}
     finally:
         sample.unpersist()
 
@@ -66,7 +60,7 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, key: str, row_id: str = "seq"):
         spark = rows.sparkSession
-        sample, min_samples = _sample(rows, key, row_id, min_segment_rows(spark))
+        sample, min_samples = _sample(rows, [key], row_id, min_segment_rows(spark))
         busy = _busy_keys(sample, key, min_samples).segments
         counts = pa.table({key: list(busy), "_salts": list(busy.values())})
         self._key, self._counts = key, spark.createDataFrame(counts) if busy else None
@@ -94,16 +88,32 @@ def salted_join(
     return SaltedRows(rows, key, row_id).join(lookup, how)
 
 
-def _sample(rows: DataFrame, key: str, row_id: str, min_rows: int) -> tuple[DataFrame, int]:
+def _sample(
+    rows: DataFrame, keys: Sequence[str], row_id: str, min_rows: int
+) -> tuple[DataFrame, int]:
     """A sample that ignores file layout, and how many of its rows stand for `min_rows` rows."""
     stride = max(1, min_rows // _SAMPLES_PER_SEGMENT)
-    drawn = F.col(key).isNotNull() & (F.xxhash64(row_id) % stride == 0)
-    return rows.where(drawn).select(key, row_id), min_rows // stride
+    return rows.where(F.xxhash64(row_id) % stride == 0).select(*keys, row_id), min_rows // stride
+
+
+def _cuts(sample: DataFrame, key: str, order: str, min_samples: int) -> pa.Table | None:
+    busy = _busy_keys(sample, key, min_samples)
+    if not busy.segments:
+        return None
+    # On a large table the sample is thinned, so that the window below sees a bounded number of
+    # rows: a few dozen per segment.
+    thinning = max(1, busy.samples_per_segment // _SAMPLES_PER_SEGMENT)
+    kept = F.col(key).isin(list(busy.segments)) & (F.hash(order) % thinning == 0)
+    position = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    is_cut = (position > 0) & (position % (busy.samples_per_segment // thinning) == 0)
+    cuts = sample.where(kept).withColumn("is_cut", is_cut).where("is_cut")
+    return cuts.groupBy(key).agg(F.sort_array(F.collect_list(order)).alias(CUTS)).toArrow()
 
 
 def _busy_keys(sample: DataFrame, key: str, min_samples: int) -> _BusyKeys:
     """The keys that are both large and more than an even share of the shuffle partitions."""
-    counts = sample.rollup(key).count().where(F.col("count") > _TOLERATED_SEGMENTS * min_samples)
+    counts = sample.where(F.isnotnull(key)).rollup(key).count()
+    counts = counts.where(F.col("count") > _TOLERATED_SEGMENTS * min_samples)
     largest = counts.orderBy(F.desc("count")).limit(MAX_SEGMENTS // _TOLERATED_SEGMENTS + 1)
     sizes = dict(largest.collect())
     total = sizes.pop(None, 0)

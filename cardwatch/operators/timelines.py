@@ -12,9 +12,10 @@ table with one row per key and one column per summary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,15 +50,18 @@ class Timelines:
 
         The key is an integer and never null. The order is unique within a key; it may be a struct.
         """
+        return cls.by_each(rows, [key], order, min_segment_rows)[key]
+
+    @classmethod
+    def by_each(
+        cls, rows: DataFrame, keys: Sequence[str], order: str, min_segment_rows: int | None = None
+    ) -> dict[str, Timelines]:
+        """The timelines of the same rows by each of several keys, from one sample."""
         spark = rows.sparkSession
         # Only a busy key needs the folder, but a job should not work until it meets one.
         shared_folder(spark)
-        cuts = skew.cut_points(rows, key, order, min_segment_rows or skew.min_segment_rows(spark))
-        if not cuts:
-            uncut = cls(rows, key, order)
-            return replace(uncut, rows=uncut.at_first_segment(rows))
-        cut = cls(rows, key, order, spark.createDataFrame(cuts))
-        return replace(cut, rows=cut._numbered(most_cuts=max(map(len, cuts[CUTS]))))
+        cuts = skew.cut_points(rows, keys, order, min_segment_rows or skew.min_segment_rows(spark))
+        return {key: cls(rows, key, order)._cut_at(cuts[key]) for key in keys}
 
     @property
     def segment_key(self) -> list[str]:
@@ -170,6 +174,12 @@ class Timelines:
             return F.broadcast(starts)
         return starts.unionByName(memory.where(~is_cut), allowMissingColumns=True)
 
+    def _cut_at(self, cuts: pa.Table | None) -> Timelines:
+        if not cuts:
+            return replace(self, rows=self.at_first_segment(self.rows))
+        cut = replace(self, cuts=self.rows.sparkSession.createDataFrame(cuts))
+        return replace(cut, rows=cut._numbered(most_cuts=max(map(len, cuts[CUTS]))))
+
     def _with_cuts(self, keyed: DataFrame) -> DataFrame:
         if self.cuts is None:
             return keyed.withColumn(N_SEGMENTS, F.lit(1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators.card_history import History, card_history
 from cardwatch.operators.detection import NO_MEMORY, Detector, Memory
 from cardwatch.operators.profiles import written_back
+from cardwatch.operators.timelines import Timelines
 from cardwatch.operators.validation import valid_payments
 from cardwatch.sources import decoding
 from cardwatch.sources.encoding import alarm_json
@@ -100,7 +101,8 @@ def write_back_profiles(payments: DataFrame, profiles: DataFrame, job: StreamJob
     def process(batch: MicroBatch) -> None:
         rows = batch.cache(batch.rows)
         memory = stored.read(batch.id, rows.select("card_id"))
-        history = card_history(rows, History.BASELINE | History.FIRST, memory=memory)
+        by_card = Timelines.of(rows, "card_id")
+        history = card_history(by_card, History.BASELINE | History.FIRST, memory=memory)
         learned = batch.cache(history.memory())
         stored.upsert(learned, batch.id)
         _write_back(cards, learned, batch.id)
