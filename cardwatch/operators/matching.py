@@ -9,11 +9,13 @@ from cardwatch.functions.times import SECOND
 # The most microseconds that a matching alarm and payment can be apart.
 MATCH_REACH = SECOND - 1
 
-_ALARM_POINT = ["card_id", "alarm_time"]
+# A flood of alarms may all point at one card and time, so they are dealt into lanes.
+_ALARM_POINT = ["card_id", "alarm_time", "_lane"]
+_LANES_PER_PARTITION = 8
 
 
-def candidates(alarms: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per card and alarm time with a match: `n_candidates`, and the first to arrive as `payment`.
+def _candidates(alarms: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per alarm point with a match: `n_candidates`, and the first to arrive as `payment`.
 
     A band join would pair every alarm with every copy of a resent payment. Instead time is cut
     into buckets as wide as the band, so that a band is the end of one bucket and the start of the
@@ -58,23 +60,29 @@ def candidates(alarms: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _join_candidates(alarms: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
+    lanes = _LANES_PER_PARTITION * int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = alarms.withColumn("_lane", F.pmod(F.xxhash64("alarm_seq"), F.lit(lanes)))
+    return dealt.join(_candidates(dealt, payments), _ALARM_POINT, how)
+
+
 def matched_alarms(alarms: DataFrame, payments: DataFrame) -> DataFrame:
     """The alarms that have a match, with `seq`, `ts` and `value` of the first one to arrive."""
-    matched = alarms.join(candidates(alarms, payments), _ALARM_POINT)
+    matched = _join_candidates(alarms, payments)
     return matched.select(*alarms.columns, "n_candidates", "payment.*")
 
 
 def unmatched_alarms(alarms: DataFrame, payments: DataFrame) -> DataFrame:
-    return alarms.join(candidates(alarms, payments), _ALARM_POINT, "anti").select(alarms.columns)
+    return _join_candidates(alarms, payments, "anti").select(alarms.columns)
 
 
 def alarm_timeline(payments: DataFrame, alarms: DataFrame) -> DataFrame:
     """Every payment with the alarms that mark it. Each marks its first match, not its nearest."""
-    per_type = alarms.groupBy(*_ALARM_POINT, "alarm_type").agg(
+    per_type = alarms.groupBy("card_id", "alarm_time", "alarm_type").agg(
         F.count("*").alias("n_alarms"), F.max("alarm_seq").alias("alarm_seq")
     )
     marks = (
-        per_type.join(candidates(per_type, payments), _ALARM_POINT)
+        _join_candidates(per_type, payments)
         .groupBy(F.col("payment.seq").alias("seq"))
         .agg(
             F.sum("n_alarms").alias("n_alarms"),

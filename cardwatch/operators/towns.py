@@ -7,6 +7,7 @@ from cardwatch.functions import geo
 from cardwatch.functions.labels import is_anomaly
 from cardwatch.functions.numbers import is_finite
 from cardwatch.functions.planning import computed_once
+from cardwatch.operators.skew import salted_join
 
 _CUBE = ["cube_x", "cube_y", "cube_z"]
 
@@ -15,7 +16,7 @@ def with_nearest_town(payments: DataFrame, towns: DataFrame, max_km: float = 50.
     """The payments within `max_km` of a town, with the `town_id` of the nearest.
 
     Space is cut into cubes, and each town is listed in every cube that it reaches into. A payment
-    is then measured against the few towns of its own cube only.
+    is then measured against the few towns of its own cube only, and a capital's cube is salted.
     """
     side = max_km / geo.EARTH_RADIUS_KM
     cube = {name: F.floor(axis / side) for name, axis in zip(_CUBE, geo.unit_vector(geo.place()))}
@@ -23,13 +24,14 @@ def with_nearest_town(payments: DataFrame, towns: DataFrame, max_km: float = 50.
     for name, index in cube.items():
         reach = reach.withColumn(name, F.explode(F.sequence(index - 1, index + 1)))
     town = F.struct("town_id", "latitude", "longitude")
-    nearby = reach.groupBy(_CUBE).agg(F.collect_list(town).alias("towns"))
+    nearby = reach.groupBy(F.xxhash64(*_CUBE).alias("cube")).agg(F.collect_set(town).alias("towns"))
 
     def measured(town: Column) -> Column:
         km = geo.distance_km(geo.place(), town)
         return F.struct(km.alias("km"), town["town_id"].alias("town_id"))
 
-    candidates = payments.where(geo.on_map()).withColumns(cube).join(nearby, _CUBE)
+    placed = payments.where(geo.on_map()).withColumn("cube", F.xxhash64(*cube.values()))
+    candidates = salted_join(placed, nearby, "cube")
     nearest = computed_once(F.array_min(F.transform("towns", measured)))
     attributed = candidates.withColumn("nearest", nearest).where(F.col("nearest.km") <= max_km)
     return attributed.select(*payments.columns, "nearest.town_id")

@@ -1,13 +1,14 @@
 """The shape of query plans, which decides whether they hold up on large data."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardwatch.operators import shared_spots, skew
+from cardwatch.operators import matching, shared_spots, skew
 from cardwatch.plans import rules
 from cardwatch.plans.catalog import QUERIES
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import decoding
-from tests.support.builders import add_file, frame, message, payment, write_folder
+from tests.support.builders import add_file, at, frame, message, payment, write_folder
 
 
 @pytest.fixture
@@ -81,3 +82,21 @@ def test_joins_on_a_spot_or_ring_with_most_cards_are_spread(spark, small_segment
     assert risks == pytest.approx([1 / 1000] * 1000)
     assert largest.keys() == {"meeting", "component", "spot", "card_id"}
     assert max(largest.values()) < 100
+
+
+def test_cards_and_users_are_cut_from_one_sample(spark, sample_dir, monkeypatch):
+    sample, drawn = skew._sample, []
+    monkeypatch.setattr(skew, "_sample", lambda *args: drawn.append(args[1]) or sample(*args))
+    rules.all_alarms(spark, sample_dir)
+    assert drawn == [["card_id", "user_id"]]
+
+
+@pytest.mark.parametrize("operator", [matching.matched_alarms, matching.unmatched_alarms])
+def test_a_flood_of_alarms_on_one_moment_is_spread(spark, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    flood = [{"alarm_seq": n, "alarm_time": at(0), "card_id": 1 + n % 2} for n in range(2000)]
+    found = operator(frame(session, "alarm_feed", flood), frame(session, "payments", [payment(1)]))
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 500
