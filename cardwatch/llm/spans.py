@@ -14,7 +14,7 @@ from cardwatch.llm.batches import cut_bytes, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# A slot of the memory is a cell for a span and one for its ids, so it takes 96 MiB in all.
+# A slot of the memory is a cell for a span and one for its ids, so it takes 96 MiB by default.
 _SPAN_CELL, _IDS_CELL = 32, 64
 _SLOT = np.dtype((np.void, _SPAN_CELL + _IDS_CELL))
 _SLOT_BITS = 20
