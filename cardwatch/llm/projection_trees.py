@@ -3,7 +3,8 @@
 A node is split at the median of a random direction, and vectors close to the cut go to both sides.
 A node that fits into a task is grown to its leaves there. A larger one is dealt into chunks that
 each get the same bounded sample of the node; they derive the same splits from it and route their
-own vectors, and the nodes at which the sample runs out are grown in another pass.
+own vectors, and the nodes at which the sample runs out are grown in another pass. A task that
+holds a whole leaf compares it at once, and passes on only the vectors that have a partner in it.
 
 No hyperplane separates a tight cluster. Where one makes up half of a node, the vectors within half
 the linking angle of its centre are marked as a clique: by the triangle inequality they are all
@@ -65,7 +66,8 @@ class Forest:
 def leaves_of(points: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
     """For stored points (`key`, `space`, `vector`), each key's `leaves` and its `clique`.
 
-    Every space has trees of its own. A point that is alone in its space gets no row.
+    Every space has trees of its own. A leaf in which a point is known to link with nothing is not
+    listed for it, and a point without any other gets no row.
     """
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(largest, min_cosine))))
@@ -127,13 +129,14 @@ class _Grower:
 
     def places(self, root: int, sample: np.ndarray, own: np.ndarray) -> Iterator[tuple]:
         """Where the rows `own` end up, as (rows, node, whether it is a leaf, their cliques)."""
+        holds_all = self.weight == 1 and len(own) == len(sample)
         stack = [(root, sample, own)]
         while stack:
             node, sample, own = stack.pop()
             random = np.random.default_rng(node % (1 << 64))
             left, right = random.integers(1, 1 << 63, 2).tolist()
             if len(sample) * self.weight <= self.forest.leaf_size:
-                yield own, node, True, NO_CLIQUE
+                yield self._partnered(own) if holds_all else own, node, True, NO_CLIQUE
             elif self.weight > 1 and len(sample) < _SMALLEST_SAMPLE and node != root:
                 yield own, node, False, NO_CLIQUE
             elif (centre := self._cluster_centre(sample)) is not None:
@@ -151,6 +154,13 @@ class _Grower:
             else:
                 yield own, node, True, NO_CLIQUE
 
+    def _partnered(self, leaf: np.ndarray) -> np.ndarray:
+        """The rows of a whole leaf that are close enough to another of its rows."""
+        vectors = self.vectors[leaf]
+        is_close = vectors @ vectors.T >= self.min_cosine - _ROUNDING_MARGIN
+        np.fill_diagonal(is_close, False)
+        return leaf[is_close.any(axis=1)]
+
     def _cluster_centre(self, sample: np.ndarray) -> np.ndarray | None:
         """The middle of a tight cluster that holds half of the sample, if there is one."""
         some = self.vectors[sample[:: max(1, len(sample) // 100)]]

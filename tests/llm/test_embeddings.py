@@ -83,6 +83,18 @@ def test_a_large_tight_cluster_is_linked_without_comparing_its_pairs(spark, monk
     assert made[0].where(F.col("first_id") < 3000).isEmpty()
 
 
+def test_vectors_without_a_partner_are_not_shuffled_to_their_leaves(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    scattered = unit(random.standard_normal((2000, 64)))
+    vectors = np.concatenate([scattered, turned(scattered[:10], 0.99, random)])
+    tiles, made = embeddings._tiles, []
+    monkeypatch.setattr(embeddings, "_tiles", lambda *args: made.append(tiles(*args)) or made[0])
+    groups = groups_of(spark, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
+    paired = {*range(10), *range(2000, 2010)}
+    assert {row["vec_id"] for row in rows_of(groups.where("n_links = 1"))} == paired
+    assert {row["first_id"] for row in rows_of(made[0].select("first_id"))} == paired
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(i, vector, 1) for i, vector in enumerate(odd + odd)]
