@@ -70,12 +70,12 @@ def leaves_of(points: DataFrame, min_cosine: float, forest: Forest) -> DataFrame
     listed for it, and a point without any other gets no row.
     """
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(largest, min_cosine))))
-    root = F.xxhash64("space", "tree", F.lit(forest.seed)).alias("node")
-    members = points.withColumn("tree", trees).select("key", "vector", root)
+    members = points.select("key", "vector", F.xxhash64("space", F.lit(forest.seed)).alias("node"))
     leaves = []
     while True:
-        places = checkpointed(_grow(members, min_cosine, forest))
+        # The roots of a space hold the same vectors, so one copy of them serves all its trees.
+        n_trees = 1 if leaves else forest.n_trees(largest, min_cosine)
+        places = checkpointed(_grow(members, n_trees, min_cosine, forest))
         leaves.append(places.where("is_leaf"))
         unfinished = places.where(~F.col("is_leaf")).select("key", "node")
         if unfinished.isEmpty():
@@ -92,7 +92,8 @@ def unit_vectors(lists: pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _grow(members: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
+def _grow(members: DataFrame, n_trees: int, min_cosine: float, forest: Forest) -> DataFrame:
+    """Where the members of each `node` end up in so many independent trees below it."""
     sizes = members.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     n_chunks = F.ceil(F.col("size") / forest.chunk_size)
     is_drawn = uniform_draw("node", "key") * F.col("size") < forest.sample_size
@@ -109,7 +110,8 @@ def _grow(members: DataFrame, min_cosine: float, forest: Forest) -> DataFrame:
         own = np.flatnonzero(table["home"].to_numpy() == table["chunk"].to_numpy())
         weight = table["size"][0].as_py() / max(len(sample), 1)
         grower = _Grower(unit_vectors(table["vector"]), weight, min_cosine, forest)
-        places = grower.places(table["node"][0].as_py(), sample, own)
+        roots = _random_at(table["node"][0].as_py()).integers(1, 1 << 63, n_trees).tolist()
+        places = (place for root in roots for place in grower.places(root, sample, own))
         columns = zip(*(np.broadcast_arrays(*place) for place in places))
         rows, node, is_leaf, clique = map(np.concatenate, columns)
         keys = table["key"].take(rows)
@@ -133,7 +135,7 @@ class _Grower:
         stack = [(root, sample, own)]
         while stack:
             node, sample, own = stack.pop()
-            random = np.random.default_rng(node % (1 << 64))
+            random = _random_at(node)
             left, right = random.integers(1, 1 << 63, 2).tolist()
             if len(sample) * self.weight <= self.forest.leaf_size:
                 yield self._partnered(own) if holds_all else own, node, True, NO_CLIQUE
@@ -196,6 +198,10 @@ class _Grower:
         return math.cos(min(linking_angles * math.acos(self.min_cosine), math.pi))
 
 
+def _random_at(node: int) -> np.random.Generator:
+    return np.random.default_rng(node % (1 << 64))
+
+
 def _distance(cosine: float) -> float:
     return math.sqrt(2 - 2 * cosine)
 
