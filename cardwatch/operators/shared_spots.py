@@ -72,24 +72,27 @@ def hotspot_regions(payments: DataFrame, min_payments: int = 5) -> DataFrame:
 
 
 def propagated_risk(payments: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
-    """Personalised PageRank between cards and spots, from the cards with a labelled anomaly."""
+    """Personalised PageRank between cards and spots, from the cards with a labelled anomaly.
+
+    The ties are laid out once by card and once by spot, so a step shuffles only scores.
+    """
     ties = _weighted_ties(payments)
     n_sources = ties.where("is_source").select("card_id").distinct().count()
     start = F.col("is_source").cast("double") / max(n_sources, 1)
     cards = ties.select("card_id", "is_source").distinct().withColumn("risk", start)
-    by_card, by_spot = SaltedRows(ties, "card_id", "spot"), SaltedRows(ties, "spot", "card_id")
-    for _ in range(steps):
-        spots = (
-            by_card.join(cards.select("card_id", "risk"))
-            .groupBy("spot")
-            .agg(F.sum(F.col("risk") * F.col("share_of_card")).alias("risk"))
-        )
-        received = F.sum(F.col("risk") * F.col("share_of_spot"))
-        cards = checkpointed(
-            by_spot.join(spots)
-            .groupBy("card_id", "is_source")
-            .agg((restart * start + (1 - restart) * received).alias("risk"))
-        )
+    sent = F.sum(F.col("risk") * F.col("share_of_card"))
+    received = F.sum(F.col("risk") * F.col("share_of_spot"))
+    with (
+        SaltedRows(ties, "card_id", "spot").partitioned() as by_card,
+        SaltedRows(ties, "spot", "card_id").partitioned() as by_spot,
+    ):
+        for _ in range(steps):
+            scored = by_card.join(cards.select("card_id", "risk"))
+            cards = checkpointed(
+                by_spot.join(scored.groupBy("spot").agg(sent.alias("risk")))
+                .groupBy("card_id", "is_source")
+                .agg((restart * start + (1 - restart) * received).alias("risk"))
+            )
     return cards
 
 

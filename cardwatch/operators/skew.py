@@ -5,8 +5,11 @@ still processed, and no result depends on the estimate.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,6 +76,20 @@ class SaltedRows:
         repeated = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
         return self.rows.join(repeated, [self._key, "_salt"], how).drop("_salt")
 
+    @contextmanager
+    def partitioned(self) -> Iterator[Self]:
+        """The same rows, shuffled and sorted once for all the joins that run within the block.
+
+        They are cached with their lineage, so a lost executor only costs computing its share again.
+        """
+        n_partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        held, on = copy(self), [self._key, "_salt"]
+        held.rows = self.rows.repartition(n_partitions, *on).sortWithinPartitions(*on).persist()
+        try:
+            yield held
+        finally:
+            held.rows.unpersist()
+
     def _with_salt(self, keyed: DataFrame, salt: Column) -> DataFrame:
         if self._counts is None:
             counted = keyed.withColumn("_salts", F.lit(1))

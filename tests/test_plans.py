@@ -1,5 +1,7 @@
 """The shape of query plans, which decides whether they hold up on large data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,24 @@ def test_joins_on_a_spot_or_ring_with_most_cards_are_spread(spark, small_segment
     assert max(largest.values()) < 100
 
 
+def test_a_step_of_risk_propagation_shuffles_scores_but_no_ties(spark, monkeypatch, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    store, plans = shared_spots.checkpointed, []
+
+    def explaining(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return store(rows)
+
+    monkeypatch.setattr(shared_spots, "checkpointed", explaining)
+    rows = [payment(n, card_id=n % 5, anomaly=True, latitude=n % 3 / 2) for n in range(15)]
+    risks = shared_spots.propagated_risk(frame(session, "payments", rows), steps=2).collect()
+    assert [card.risk for card in risks] == pytest.approx([0.2] * 5)
+    shuffled = re.findall(r"Exchange\n(Input.*)\nArguments: .*ENSURE_REQUIREMENTS", plans[-1])
+    assert shuffled and not any("share_of" in columns for columns in shuffled)
+
+
 def test_cards_and_users_are_cut_from_one_sample(spark, sample_dir, monkeypatch):
     sample, drawn = skew._sample, []
     monkeypatch.setattr(skew, "_sample", lambda *args: drawn.append(args[1]) or sample(*args))
