@@ -18,6 +18,8 @@ from cardwatch.thresholds import DEFAULT_THRESHOLDS, Thresholds
 DASHBOARD_POINTS = 10_000
 # What a dashboard keeps of each payment.
 POINT_FIELDS = ("ts", "value", "available_limit", "latitude", "longitude", "anomaly")
+# A busy window starts every minute, so this is also how many of them hold a payment.
+BUSY_WINDOW_MINUTES = 5
 
 _HEAT_CELLS_PER_DEGREE = 10
 
@@ -97,7 +99,8 @@ def daily_spend(payments: DataFrame) -> DataFrame:
 
 def busy_windows(payments: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The five-minute windows, starting every minute, in which a card paid more than once."""
-    windows = payments.groupBy("card_id", F.window("ts", "5 minutes", "1 minute")).agg(
+    window = F.window("ts", f"{BUSY_WINDOW_MINUTES} minutes", "1 minute")
+    windows = payments.groupBy("card_id", window).agg(
         F.count("*").alias("n_payments"),
         F.count_if(F.col("value") < limits.pin_value).alias("n_low"),
         F.max("value").alias("max_value"),

@@ -1,5 +1,6 @@
 """The streaming jobs, run over a data folder."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from cardwatch.plans import profiles
 from cardwatch.plans.data_folder import DataFolder
 from cardwatch.sources import profile_hashes
 from cardwatch.streaming import detection, intake, matching, profile_updates, summaries, user_maps
+from cardwatch.streaming.runner import LiveTable, StreamJob
 
 _ALARM_HEAD = ("seq", "alarm_type", "card_id", "alarm_time")
 
@@ -115,13 +117,13 @@ def stream_match_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's count, time span, hourly histogram and map centre, kept current."""
     data = DataFolder(spark, data_dir)
-    return summaries.keep_card_activity(data.stream("payments"), data.new_job("activity")).final()
+    return _aggregate_payments(data, summaries.keep_card_activity, "activity")
 
 
 def stream_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """One heat map of all payments and labelled anomalies, kept current."""
     data = DataFolder(spark, data_dir)
-    return summaries.keep_heat_map(data.stream("payments"), data.new_job("heat-map")).final()
+    return _aggregate_payments(data, summaries.keep_heat_map, "heat-map")
 
 
 def stream_user_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +137,13 @@ def stream_user_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's spending per day, corrected when payments come late."""
     data = DataFolder(spark, data_dir)
-    return summaries.keep_daily_spend(data.stream("payments"), data.new_job("daily-spend")).final()
+    return _aggregate_payments(data, summaries.keep_daily_spend, "daily-spend")
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding five-minute windows in which a card paid more than once."""
     data = DataFolder(spark, data_dir)
-    return summaries.keep_busy_windows(data.stream("payments"), data.new_job("windows")).final()
+    return _aggregate_payments(data, summaries.keep_busy_windows, "windows")
 
 
 def stream_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,15 @@ def stream_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment stream without resent copies."""
     data = DataFolder(spark, data_dir)
-    return intake.drop_resends(data.stream("payments"), data.new_job("resends")).final()
+    return _aggregate_payments(data, intake.drop_resends, "resends")
+
+
+def _aggregate_payments(
+    data: DataFolder, start: Callable[[DataFrame, StreamJob], LiveTable], purpose: str
+) -> DataFrame:
+    """The whole table is waiting and makes one batch, so the job is sized for all its rows."""
+    job = replace(data.new_job(purpose), batch_rows=data.table("payments").count())
+    return start(data.stream("payments"), job).final()
 
 
 def _detect_in_payments(

@@ -28,14 +28,19 @@ def drop_resends(payments: DataFrame, job: StreamJob) -> LiveTable:
     `dropDuplicates` would keep an arbitrary copy when several share a micro-batch. An aggregate
     can choose, and is passed on only by the batch that saw the payment first.
     """
-    stamped = valid_payments(payments).withColumn("batch_time", F.current_timestamp())
-    originals = stamped.groupBy(*PAYMENT_FIELDS).agg(
-        F.min_by(F.struct(*payments.columns), "seq").alias("original"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
+
+    def fresh(usable: DataFrame) -> DataFrame:
+        stamped = usable.withColumn("batch_time", F.current_timestamp())
+        originals = stamped.groupBy(*PAYMENT_FIELDS).agg(
+            F.min_by(F.struct(*payments.columns), "seq").alias("original"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        return originals.where("is_new").select("original.*")
+
     kept = AppendTable(payments.sparkSession, f"{job.output}/payments")
-    fresh = originals.where("is_new").select("original.*")
-    query = job.start_batches(fresh, lambda batch: kept.append(batch.rows, batch.id), "update")
+    query = job.start_aggregation(
+        valid_payments(payments), fresh, lambda batch: kept.append(batch.rows, batch.id)
+    )
     return LiveTable(query, kept.read)
 
 

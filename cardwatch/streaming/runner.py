@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -12,6 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardwatch.sources import folders
 
+TASK_GROUPS_SETTING = "spark.cardwatch.groupsPerTask"
+_DEFAULT_TASK_GROUPS = 500_000
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_UNLOAD_SETTING = "spark.sql.streaming.stateStore.unloadOnCommit"
+
 # What a stream runs with, unless the session says otherwise.
 _STREAM_SETTINGS = {
     # Aggregates hold an entry per card, or even per payment, which outgrows the heap.
@@ -48,13 +55,15 @@ class StreamJob:
     `output` receives its tables, and `restart` its checkpoint and whatever else it must remember.
     With an `interval` such as "30 seconds" it runs until stopped; without, it processes what has
     arrived and ends. `prepare` is given each batch and its id, and returns the rows that the job
-    is to see.
+    is to see. `batch_rows` is how many rows the largest batch is expected to hold, such as the
+    backlog of the first start. Aggregations size their tasks by it; it changes no result.
     """
 
     output: str
     restart: str
     interval: str | None = None
     prepare: Callable[[DataFrame, int], DataFrame] | None = None
+    batch_rows: int = 0
 
     @classmethod
     def under(cls, folder: str) -> StreamJob:
@@ -88,6 +97,34 @@ class StreamJob:
         writer = stream.writeStream.outputMode(mode).foreachBatch(run)
         return self._start(stream.sparkSession, writer)
 
+    def start_aggregation(
+        self,
+        stream: DataFrame,
+        aggregate: Callable[[DataFrame], DataFrame],
+        process: Callable[[MicroBatch], None],
+        groups_per_row: int = 1,
+    ) -> StreamingQuery:
+        """Call `process` with the rows of `aggregate(stream)` that each micro-batch changes.
+
+        A task holds its groups of a batch in memory, and adaptive execution does not apply to
+        stateful streams. So the state gets as many partitions as `batch_rows` calls for, and at
+        least the session's. A resumed job keeps the number that it first started with.
+        """
+        spark = stream.sparkSession
+        task_groups = int(spark.conf.get(TASK_GROUPS_SETTING, str(_DEFAULT_TASK_GROUPS)))
+        tasks = math.ceil(self.batch_rows * groups_per_row / task_groups)
+        if groups_per_row > 1 and tasks > 1:
+            # Otherwise the task that reads a file split would hold a multiple of all its rows.
+            stream = stream.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+        settings = {}
+        if tasks > int(spark.conf.get(_PARTITIONS_SETTING)):
+            settings[_PARTITIONS_SETTING] = str(tasks)
+            if not self.interval:
+                # Every open partition takes native memory, which pays off only if batches follow.
+                settings |= _left_unset(spark, {_UNLOAD_SETTING: "true"})
+        with _applied(spark, settings):
+            return self.start_batches(aggregate(stream), process, "update")
+
     def start_files(self, stream: DataFrame, name: str, *partition_by: str) -> LiveTable:
         """Append a stream to the output table `name` with Spark's exactly-once file sink."""
         path = f"{self.output}/{name}"
@@ -117,7 +154,7 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger)
         # A stream takes a copy of the session's settings as it starts.
-        with _defaults(spark, _STREAM_SETTINGS):
+        with _applied(spark, _left_unset(spark, _STREAM_SETTINGS)):
             return writer.start(checkpointLocation=f"{self.restart}/checkpoint")
 
 
@@ -134,14 +171,22 @@ class LiveTable:
         return self.read()
 
 
+def _left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings that the session has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment, and leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

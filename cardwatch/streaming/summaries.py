@@ -4,7 +4,7 @@ These are Spark's own streaming aggregations, which combine rows within each tas
 shuffle. They set no watermark: however late a payment is, it corrects the row it belongs to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,29 +16,31 @@ from cardwatch.streaming.sinks import KeyedTable
 
 def keep_card_activity(payments: DataFrame, job: StreamJob) -> LiveTable:
     """Each card's count, time span, hourly histogram and map centre."""
-    activity = summaries.activity(valid_payments(payments)).select(
-        "card_id",
-        "n_payments",
-        "first_ts",
-        "last_ts",
-        "multi_day",
-        "hour_counts",
-        "centre_lat",
-        "centre_lon",
-    )
-    return _keep_current(activity, "card_activity", ["card_id"], job)
+
+    def activity(usable: DataFrame) -> DataFrame:
+        return summaries.activity(usable).select(
+            "card_id",
+            "n_payments",
+            "first_ts",
+            "last_ts",
+            "multi_day",
+            "hour_counts",
+            "centre_lat",
+            "centre_lon",
+        )
+
+    return _keep_current(payments, activity, "card_activity", ["card_id"], job)
 
 
 def keep_heat_map(payments: DataFrame, job: StreamJob) -> LiveTable:
     """Payments and labelled anomalies per map cell, over all cards."""
-    cells = summaries.heat_map(valid_payments(payments))
-    return _keep_current(cells, "heat_map", ["cell_lat", "cell_lon"], job)
+    return _keep_current(payments, summaries.heat_map, "heat_map", ["cell_lat", "cell_lon"], job)
 
 
 def keep_daily_spend(payments: DataFrame, job: StreamJob) -> LiveTable:
     """Each card's spending, refunds and closing limit per day."""
-    days = summaries.daily_spend(valid_payments(payments))
-    return _keep_current(days, "daily_spend", ["card_id", "payment_date"], job)
+    keys = ["card_id", "payment_date"]
+    return _keep_current(payments, summaries.daily_spend, "daily_spend", keys, job)
 
 
 def keep_busy_windows(
@@ -49,14 +51,29 @@ def keep_busy_windows(
     Every window stays open, so the state grows with the payments. If senders are known to be at
     most `max_lateness` behind, such as "10 days", pass that to have older windows forgotten.
     """
-    usable = valid_payments(payments)
-    if max_lateness is not None:
-        usable = usable.withWatermark("ts", max_lateness)
-    windows = summaries.busy_windows(usable)
-    return _keep_current(windows, "busy_windows", ["card_id", "window_start"], job)
 
+    def windows(usable: DataFrame) -> DataFrame:
+        if max_lateness is not None:
+            usable = usable.withWatermark("ts", max_lateness)
+        return summaries.busy_windows(usable)
+
+    keys, per_payment = ["card_id", "window_start"], summaries.BUSY_WINDOW_MINUTES
+    return _keep_current(payments, windows, "busy_windows", keys, job, per_payment)
 
-def _keep_current(summary: DataFrame, name: str, keys: Sequence[str], job: StreamJob) -> LiveTable:
-    table = KeyedTable(summary.sparkSession, f"{job.output}/{name}", keys)
-    query = job.start_batches(summary, lambda batch: table.upsert(batch.rows, batch.id), "update")
+
+def _keep_current(
+    payments: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    name: str,
+    keys: Sequence[str],
+    job: StreamJob,
+    groups_per_payment: int = 1,
+) -> LiveTable:
+    table = KeyedTable(payments.sparkSession, f"{job.output}/{name}", keys)
+    query = job.start_aggregation(
+        valid_payments(payments),
+        summarize,
+        lambda batch: table.upsert(batch.rows, batch.id),
+        groups_per_payment,
+    )
     return LiveTable(query, table.read)
